@@ -17,6 +17,8 @@ from cardsentry.sources.predictions import read_predictions, write_predictions
 from cardsentry.sources.storage import output_location
 from cardsentry.sources.transactions import (
     LOOKUP_REQUESTS_TABLE,
+    TRANSACTIONS_TABLE,
+    UPLOAD_LINES_TABLE,
     load_transactions_table,
     read_table,
 )
@@ -269,3 +271,67 @@ def transaction_lookup(spark, data_dir):
 
 def transaction_verdicts(spark, data_dir):
     return reports.transaction_verdicts(stand_in_predictions(spark, data_dir))
+
+
+# ------------------------------------------------------- uploads and ingest
+
+def load_transactions(spark, data_dir):
+    """Parse the uploaded CSV lines; write the typed table and the rejected lines."""
+    from cardsentry.sources.uploads import LOADED_COLUMNS, write_loaded_uploads
+
+    base = output_location(spark, "uploads", data_dir)
+    write_loaded_uploads(read_table(spark, data_dir, UPLOAD_LINES_TABLE), f"{base}/loaded", f"{base}/rejected")
+    return spark.read.parquet(f"{base}/loaded").select(*LOADED_COLUMNS)
+
+
+def export_file_audit(spark, data_dir):
+    from cardsentry.sources.uploads import export_file_audit as audit
+
+    return audit(read_table(spark, data_dir, UPLOAD_LINES_TABLE))
+
+
+def _ingest_tables(spark, data_dir):
+    from cardsentry.sources.ingest import write_ingest
+
+    base = output_location(spark, "ingest", data_dir)
+    write_ingest(read_table(spark, data_dir, TRANSACTIONS_TABLE), f"{base}/clean", f"{base}/quarantine")
+    return f"{base}/clean", f"{base}/quarantine"
+
+
+def ingest_card_txns(spark, data_dir):
+    """Validated, deduplicated transactions written partitioned by event date."""
+    from cardsentry.sources.ingest import CLEAN_COLUMNS
+
+    clean, _ = _ingest_tables(spark, data_dir)
+    return spark.read.parquet(clean).select(*CLEAN_COLUMNS)
+
+
+def quarantine_bad_rows(spark, data_dir):
+    """Every rejected delivery with the first check it failed."""
+    from cardsentry.sources.ingest import QUARANTINE_COLUMNS
+
+    _, quarantine = _ingest_tables(spark, data_dir)
+    return spark.read.parquet(quarantine).select(*QUARANTINE_COLUMNS)
+
+
+def incremental_ingest(spark, data_dir, max_files: int = 1000):
+    """File-by-file ingest over several runs; returns the clean table."""
+    from cardsentry.sources.ingest import CLEAN_COLUMNS, ingest_all
+
+    state = output_location(spark, "incremental", data_dir)
+    ingest_all(spark, read_table(spark, data_dir, TRANSACTIONS_TABLE), state, max_files)
+    return spark.read.parquet(f"{state}/clean").select(*CLEAN_COLUMNS)
+
+
+# ---------------------------------------------------------------- sketches
+
+def approx_amount_quantiles(spark, data_dir):
+    from cardsentry.operators.sketches import approx_amount_quantiles as quantiles
+
+    return quantiles(transactions(spark, data_dir))
+
+
+def approx_distinct_cards(spark, data_dir):
+    from cardsentry.operators.sketches import approx_distinct_cards as distinct_cards
+
+    return distinct_cards(transactions(spark, data_dir))

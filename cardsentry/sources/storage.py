@@ -48,3 +48,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors (once per application).
+
+    Python functions that run inside tasks (the streaming state function)
+    are pickled by reference, so the workers need the package itself.  It
+    is zipped into the shared folder and added with ``addPyFile``.
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    target_dir = output_location(spark, "pyfiles")
+    local = target_dir.startswith("/") or target_dir.startswith("file:")
+    folder = target_dir.replace("file:", "", 1) if local else tempfile.mkdtemp(prefix="cardsentry-zip-")
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, f"cardsentry-{app}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
