@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from cardsentry.operators import classifier as clf
 from cardsentry.operators import features as feat
 from cardsentry.operators import rules
+from cardsentry.operators.card_activity import with_card_activity
 from cardsentry.operators.events import SLOT_COLUMNS
 from cardsentry.operators.oversampling import class_balance, smote
 from cardsentry.operators.reports import PREDICTION_COLUMNS
@@ -70,7 +71,8 @@ def build_rows(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """
     key = _run_key(spark, data_dir) + (path,)
     if key not in _WRITTEN:
-        txns = load_transactions_table(spark, data_dir)
+        # Per-card statistics once, shared by the rule and feature stages.
+        txns = with_card_activity(load_transactions_table(spark, data_dir))
         enriched = feat.engineer_features(rules.apply_rules(txns))
         split = temporal_split(enriched)
         split.drop(*SLOT_COLUMNS).write.mode("overwrite").parquet(path)
