@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.operators.positions import global_positions, key_buckets
+from cardsentry.sources.storage import ensure_checkpoint_dir
 
 SAMPLING_RATIO = 0.3
 NEIGHBOURS = 5
@@ -87,10 +88,6 @@ def _distance(features: list, left: str, right: str) -> Column:
     )
 
 
-def _prefixed(df: DataFrame, prefix: str, cols: list) -> DataFrame:
-    return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in cols])
-
-
 def _run_candidates(points: DataFrame, features: list, proj: str) -> DataFrame:
     """(x_txn_id, y_txn_id, dist) for rows in the same or adjacent runs along ``proj``."""
     lo, hi = points.agg(F.min(proj), F.max(proj)).first()
@@ -124,7 +121,7 @@ def nearest_minority_neighbours(minority: DataFrame, features: list, exact: bool
     axes_wanted = 1 if exact else APPROX_AXES
     mean, axes = _principal_axes(minority, features, axes_wanted)
     points = minority.select("txn_id", *features)
-    points = points.withColumns({f"_p{i}": _projection(features, mean, a) for i, a in enumerate(axes)}).persist()
+    points = points.withColumns({f"_p{i}": _projection(features, mean, a) for i, a in enumerate(axes)})
     candidates = None
     for i in range(len(axes)):
         c = _run_candidates(points, features, f"_p{i}")
@@ -185,7 +182,10 @@ def smote(train: DataFrame, features: list, label: str = "is_fraud", ratio: floa
     if new == 0:
         return originals.select(*out_cols)
 
-    minority = train.filter(F.col(label) == 1).select("txn_id", *features)
+    # The minority rows are read by every neighbour pass: cut them to a
+    # reliable checkpoint once instead of rescanning the training rows.
+    ensure_checkpoint_dir(train.sparkSession)
+    minority = train.filter(F.col(label) == 1).select("txn_id", *features).checkpoint()
     neighbours = nearest_minority_neighbours(minority, features, exact=exact, k=k)
     indexed = global_positions(minority, key_buckets(F.col("txn_id")), [F.col("txn_id")], out="_idx")
 

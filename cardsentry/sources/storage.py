@@ -79,3 +79,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Register the shared folder as the context's checkpoint directory if needed."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir()
