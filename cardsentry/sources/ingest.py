@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions.columns import strict_date
 from cardsentry.operators.events import with_event_time
-from cardsentry.sources.storage import path_exists
+from cardsentry.sources.storage import clustered_by, path_exists
 
 CLEAN_COLUMNS = (
     "txn_id", "trans_num", "trans_datetime", "cc_num", "merchant", "category", "amt", "first", "last",
@@ -71,7 +71,8 @@ def write_ingest(deliveries: DataFrame, clean_path: str, quarantine_path: str) -
     """Write both tables from one pass over the deliveries, replacing earlier output."""
     checked = with_ingest_checks(distinct_deliveries(deliveries)).persist()
     try:
-        clean_rows(checked).write.mode("overwrite").partitionBy("event_date").parquet(clean_path)
+        clustered_by(clean_rows(checked), "event_date", "txn_id").write.mode("overwrite").partitionBy(
+            "event_date").parquet(clean_path)
         quarantine_rows(checked).write.mode("overwrite").parquet(quarantine_path)
     finally:
         checked.unpersist()
@@ -123,7 +124,7 @@ def ingest_increment(spark: SparkSession, deliveries: DataFrame, state_dir: str,
         seen_bad = spark.read.parquet(quarantine_path).select("txn_id")
         new_bad = new_bad.join(seen_bad, "txn_id", "left_anti")
     # Rows now valid but quarantined earlier cannot occur: copies are identical.
-    new_clean.write.mode("append").partitionBy("event_date").parquet(clean_path)
+    clustered_by(new_clean, "event_date", "txn_id").write.mode("append").partitionBy("event_date").parquet(clean_path)
     new_bad.write.mode("append").parquet(quarantine_path)
     if commit:
         spark.createDataFrame([(f,) for f in batch], "export_file string").withColumn(

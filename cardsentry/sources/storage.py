@@ -90,3 +90,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir()
+
+
+def clustered_by(df, partition_col: str, tie_col: str):
+    """Rows range-partitioned on (partition_col, tie_col) before a partitioned write.
+
+    Each task then holds a contiguous run of partition values, so a write
+    partitioned by ``partition_col`` makes about one file per task instead
+    of one per task and value; large values still spread over several
+    tasks because ``tie_col`` splits them.
+    """
+    return df.repartitionByRange(partition_col, tie_col)
