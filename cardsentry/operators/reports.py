@@ -288,3 +288,43 @@ def transaction_lookup(requests: DataFrame, pred: DataFrame) -> DataFrame:
     return parsed.join(matched, parsed["_idx"] == matched["row_idx"], "left").select(
         "request_id", "status", "row_idx", *LOOKUP_DETAIL_COLUMNS
     )
+
+
+# Probability cut-offs of the model-verdict sweep.
+PROBABILITY_CUTS = tuple(round(0.1 * k, 1) for k in range(1, 10))
+
+
+def probability_threshold_sweep(pred: DataFrame, cuts=PROBABILITY_CUTS) -> DataFrame:
+    """Model-verdict quality if a transaction were flagged above each cut-off.
+
+    Labelled rows only; one aggregate pass for all cut-offs.
+    """
+    labelled = pred.filter(F.col("is_fraud").isNotNull())
+    y = F.col("is_fraud") == 1
+    cells = []
+    for i, c in enumerate(cuts):
+        hit = F.col("ml_probability") > F.lit(float(c))
+        missed = F.coalesce(~hit, F.lit(True)) & y
+        cells += [_count_if(hit).alias(f"f{i}"), _count_if(hit & y).alias(f"t{i}"), _count_if(missed).alias(f"n{i}")]
+    wide = labelled.agg(*cells)
+    rows = F.inline(F.array(*[
+        F.struct(F.lit(float(c)).alias("threshold"), F.col(f"f{i}").alias("flagged"),
+                 F.col(f"t{i}").alias("tp"), F.col(f"n{i}").alias("fn"))
+        for i, c in enumerate(cuts)
+    ]))
+    flagged, tp, fn = F.col("flagged"), F.col("tp"), F.col("fn")
+    return wide.select(rows).select(
+        "threshold", "flagged", "tp", "fn",
+        ratio_or_zero(tp, flagged).alias("precision"),
+        ratio_or_zero(tp, tp + fn).alias("recall"),
+        ratio_or_zero(2 * tp, flagged + tp + fn).alias("f1"),
+    )
+
+
+def verdict_disagreements(pred: DataFrame) -> DataFrame:
+    """Prediction rows where the rule verdict and the model verdict differ."""
+    return pred.filter(F.col("rule_based_prediction") != F.col("ml_prediction")).select(
+        "txn_id", "row_idx", "is_fraud", "rules_triggered", "rule_based_prediction",
+        "ml_probability", "ml_prediction",
+        F.when(F.col("ml_prediction") == 1, F.lit("model_only")).otherwise(F.lit("rules_only")).alias("flagged_by"),
+    )

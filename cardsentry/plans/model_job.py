@@ -226,3 +226,24 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         "txn_id", "ml_probability",
         F.coalesce(F.col("ml_probability") == F.col("_fitted"), F.lit(False)).alias("same_as_fitted"),
     )
+
+
+def _batch_prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = fit_batch(spark, data_dir)
+    path = run.path("predictions")
+    write_predictions(batch_predictions(spark, run), path)
+    return read_predictions(spark, path)
+
+
+def model_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-verdict precision, recall and F1 at probability cut-offs 0.1 to 0.9."""
+    from cardsentry.operators.reports import probability_threshold_sweep
+
+    return probability_threshold_sweep(_batch_prediction_table(spark, data_dir))
+
+
+def rule_model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test transactions on which the rules and the model disagree."""
+    from cardsentry.operators.reports import verdict_disagreements
+
+    return verdict_disagreements(_batch_prediction_table(spark, data_dir))
