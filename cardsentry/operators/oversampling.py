@@ -33,7 +33,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.operators.positions import global_positions, key_buckets
-from cardsentry.sources.storage import ensure_checkpoint_dir
 
 SAMPLING_RATIO = 0.3
 NEIGHBOURS = 5
@@ -121,12 +120,15 @@ def nearest_minority_neighbours(minority: DataFrame, features: list, exact: bool
     axes_wanted = 1 if exact else APPROX_AXES
     mean, axes = _principal_axes(minority, features, axes_wanted)
     points = minority.select("txn_id", *features)
-    points = points.withColumns({f"_p{i}": _projection(features, mean, a) for i, a in enumerate(axes)})
+    # Keep the projected points: every later pass filters, sorts and joins
+    # on them, and a cached leaf keeps those plans small.  They are the
+    # minority rows only; a lost block is recomputed from its lineage.
+    points = points.withColumns({f"_p{i}": _projection(features, mean, a) for i, a in enumerate(axes)}).persist()
     candidates = None
     for i in range(len(axes)):
         c = _run_candidates(points, features, f"_p{i}")
         candidates = c if candidates is None else candidates.unionByName(c)
-    first = _top_neighbours(candidates, k)
+    first = _top_neighbours(candidates, k).persist()
     if not exact:
         return first.select("x_txn_id", "nn_rank", "y_txn_id", "dist")
 
@@ -182,10 +184,9 @@ def smote(train: DataFrame, features: list, label: str = "is_fraud", ratio: floa
     if new == 0:
         return originals.select(*out_cols)
 
-    # The minority rows are read by every neighbour pass: cut them to a
-    # reliable checkpoint once instead of rescanning the training rows.
-    ensure_checkpoint_dir(train.sparkSession)
-    minority = train.filter(F.col(label) == 1).select("txn_id", *features).checkpoint()
+    # The minority rows are read by every neighbour pass: keep them once
+    # instead of rescanning the training rows.
+    minority = train.filter(F.col(label) == 1).select("txn_id", *features).persist()
     neighbours = nearest_minority_neighbours(minority, features, exact=exact, k=k)
     indexed = global_positions(minority, key_buckets(F.col("txn_id")), [F.col("txn_id")], out="_idx")
 

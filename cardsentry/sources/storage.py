@@ -81,17 +81,6 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Register the shared folder as the context's checkpoint directory if needed."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    folder = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir()
-
-
 def clustered_by(df, partition_col: str, tie_col: str):
     """Rows range-partitioned on (partition_col, tie_col) before a partitioned write.
 
