@@ -140,6 +140,7 @@ def fraud_detection_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smote_oversample(spark: SparkSession, data_dir: str, exact: bool = True) -> DataFrame:
+    """Labelled training rows plus synthetic fraud rows, exact 5-nearest-neighbour SMOTE."""
     base = output_location(spark, "oversampling", data_dir)
     rows = build_rows(spark, data_dir, f"{base}/rows")
     features = feat.select_features(rows.columns)
@@ -147,10 +148,12 @@ def smote_oversample(spark: SparkSession, data_dir: str, exact: bool = True) ->
 
 
 def smote_oversample_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As smote_oversample, with neighbours from a bounded approximate search."""
     return smote_oversample(spark, data_dir, exact=False)
 
 
 def class_balance_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud share of the training split before and after oversampling."""
     base = output_location(spark, "oversampling", data_dir)
     rows = build_rows(spark, data_dir, f"{base}/rows")
     return class_balance(rows.filter(F.col("split") == "train"))
@@ -172,11 +175,13 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature: mean and population deviation of the oversampled training rows."""
     run = fit_batch(spark, data_dir)
     return spark.read.parquet(run.path("scaler"))
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row describing the fitted boosted-tree model and its training rows."""
     run = fit_batch(spark, data_dir)
     trees = clf.tree_model(run.model)
     balanced = spark.read.parquet(run.path("balanced"))
@@ -189,6 +194,7 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logloss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-split log loss after each boosting round."""
     run = fit_batch(spark, data_dir)
     labelled = test_input(spark, run).filter(F.col("is_fraud").isNotNull())
     losses = clf.logloss_per_round(run.model, labelled)
@@ -196,11 +202,13 @@ def logloss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud probability and verdict of every test transaction."""
     run = fit_batch(spark, data_dir)
     return clf.score(run.model, test_input(spark, run), ["txn_id"]).select("txn_id", "ml_probability", "ml_prediction")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's share of the model's total split gain."""
     run = fit_batch(spark, data_dir)
     return spark.createDataFrame(clf.feature_importances(run.model, run.features), "feature string, importance double")
 

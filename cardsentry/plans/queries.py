@@ -27,14 +27,17 @@ from cardsentry.sources.transactions import (
 # ------------------------------------------------------------ building blocks
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered transactions, each once, with parsed event time."""
     return load_transactions_table(spark, data_dir)
 
 
 def scored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions with every rule column."""
     return rules.apply_rules(transactions(spark, data_dir))
 
 
 def featured_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions with every model feature."""
     return feat.engineer_features(transactions(spark, data_dir))
 
 
@@ -61,10 +64,12 @@ def predictions_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- rules
 
 def parse_event_time(spark, data_dir):
+    """Each transaction's strictly parsed zone-less event time and its hour."""
     return transactions(spark, data_dir).select("txn_id", "trans_datetime", "hour")
 
 
 def card_hour_counts(spark, data_dir):
+    """Per transaction: rows of the same card in the same calendar date and clock hour."""
     return scored_transactions(spark, data_dir).select("txn_id", "cc_num", "txn_count_1h")
 
 
@@ -87,54 +92,67 @@ rule_based_prediction = _rule_column("rule_based_prediction")
 
 
 def apply_rules(spark, data_dir):
+    """Every transaction with time, hourly count, the five rule flags, their sum and the verdict."""
     return scored_transactions(spark, data_dir).select("txn_id", *rules.RULE_OUTPUT_COLUMNS)
 
 
 def rule_hit_summary(spark, data_dir):
+    """How many transactions each rule fired on, and how many the vote flagged."""
     return rules.rule_hit_summary(scored_transactions(spark, data_dir))
 
 
 def rule_explanations(spark, data_dir):
+    """One reason row per transaction and fired rule, with the rule's description."""
     return rules.rule_explanations(scored_transactions(spark, data_dir))
 
 
 def rule_precision_check(spark, data_dir):
+    """Flagged transactions, frauds among them and their ratio, over the whole table."""
     return reports.rule_precision_check(scored_transactions(spark, data_dir))
 
 
 def fraud_stats(spark, data_dir):
+    """Total, fraud count, fraud rate (unlabelled rows in the divisor) and legitimate count."""
     return reports.fraud_stats(transactions(spark, data_dir))
 
 
 def daily_rule_kpis(spark, data_dir):
+    """Per event date: transactions, frauds, rule-flagged and flagged frauds."""
     return profiles.daily_rule_kpis(scored_transactions(spark, data_dir))
 
 
 def card_rule_profile(spark, data_dir):
+    """Per card: activity, frauds, flags, busiest clock hour and mean amount."""
     return profiles.card_rule_profile(scored_transactions(spark, data_dir))
 
 
 def category_fraud_report(spark, data_dir):
+    """Per exact category text: volume, fraud rate, flags and rule precision."""
     return profiles.category_fraud_report(scored_transactions(spark, data_dir))
 
 
 def hour_of_day_profile(spark, data_dir):
+    """Per hour of day: transactions, frauds and fraud rate, to check both night windows."""
     return profiles.hour_of_day_profile(transactions(spark, data_dir))
 
 
 def vote_threshold_sweep(spark, data_dir):
+    """Rule-verdict quality if flagging at one to five fired rules."""
     return profiles.vote_threshold_sweep(scored_transactions(spark, data_dir))
 
 
 def rule_cooccurrence(spark, data_dir):
+    """How often each pair of rules fires on the same transaction."""
     return profiles.rule_cooccurrence(scored_transactions(spark, data_dir))
 
 
 def flagged_alerts(spark, data_dir):
+    """The alert queue: every flagged transaction with the names of the rules that fired."""
     return profiles.flagged_alerts(scored_transactions(spark, data_dir))
 
 
 def late_arrival_profile(spark, data_dir):
+    """Arrival delays in buckets, to size how long streaming jobs wait for late rows."""
     return profiles.late_arrival_profile(transactions(spark, data_dir))
 
 
@@ -173,16 +191,19 @@ ENGINEERED_COLUMNS = (
 
 
 def engineer_features(spark, data_dir):
+    """Every transaction with all time, per-card running and categorical features."""
     return featured_transactions(spark, data_dir).select("txn_id", *ENGINEERED_COLUMNS)
 
 
 def select_features(spark, data_dir):
+    """The ordered model input features present after feature engineering."""
     cols = featured_transactions(spark, data_dir).columns
     names = feat.select_features(cols)
     return spark.createDataFrame(list(enumerate(names)), "position int, feature string")
 
 
 def prepare_for_ml(spark, data_dir):
+    """Model input rows: features as doubles with missing values filled by 0, label unfilled."""
     featured = featured_transactions(spark, data_dir)
     return feat.prepare_for_ml(featured, feat.select_features(featured.columns))
 
@@ -190,10 +211,12 @@ def prepare_for_ml(spark, data_dir):
 # ------------------------------------------------------------------- split
 
 def temporal_split_query(spark, data_dir):
+    """Train/test assignment by time (first 70%) and each test row's position."""
     return temporal_split(transactions(spark, data_dir)).select("txn_id", "split", "row_idx")
 
 
 def split_profile_query(spark, data_dir):
+    """Size, fraud count, labelled count and fraud rate of each split."""
     return split_profile(temporal_split(transactions(spark, data_dir)))
 
 
@@ -215,30 +238,37 @@ def load_predictions(spark, data_dir):
 
 
 def risk_level(spark, data_dir):
+    """Per test transaction: the stand-in score and its High / Medium / Low level."""
     return stand_in_predictions(spark, data_dir).select("txn_id", "ml_probability", "ml_risk_level")
 
 
 def risk_level_summary(spark, data_dir):
+    """Prediction rows, frauds and fraud rate per risk level (all three present)."""
     return reports.risk_level_summary(stand_in_predictions(spark, data_dir))
 
 
 def overview_kpis(spark, data_dir):
+    """Headline figures of the predictions table."""
     return reports.overview_kpis(stand_in_predictions(spark, data_dir))
 
 
 def label_distribution(spark, data_dir):
+    """Prediction rows per label value, most frequent first."""
     return reports.label_distribution(stand_in_predictions(spark, data_dir))
 
 
 def confusion_matrix(spark, data_dir):
+    """TN, FP, FN, TP of the rule verdict and of the model verdict."""
     return reports.confusion_matrix(stand_in_predictions(spark, data_dir))
 
 
 def classification_metrics(spark, data_dir):
+    """Precision, recall and F1 of the fraud class per approach."""
     return reports.classification_metrics(reports.confusion_matrix(stand_in_predictions(spark, data_dir)))
 
 
 def approach_comparison(spark, data_dir):
+    """Metrics side by side, with the model's relative F1 gain over the rules."""
     return reports.approach_comparison(classification_metrics(spark, data_dir))
 
 
@@ -261,15 +291,18 @@ def run_summary(spark, data_dir):
 
 
 def sample_transactions(spark, data_dir, seed: int | None = None):
+    """Five distinct test positions drawn uniformly, for users to look up."""
     return reports.sample_positions(stand_in_predictions(spark, data_dir), 5, seed)
 
 
 def transaction_lookup(spark, data_dir):
+    """Typed lookup requests validated and answered from the predictions table."""
     requests = read_table(spark, data_dir, LOOKUP_REQUESTS_TABLE)
     return reports.transaction_lookup(requests, predictions_table(spark, data_dir))
 
 
 def transaction_verdicts(spark, data_dir):
+    """Per prediction row: each approach's verdict and whether it matches the label."""
     return reports.transaction_verdicts(stand_in_predictions(spark, data_dir))
 
 
@@ -285,6 +318,7 @@ def load_transactions(spark, data_dir):
 
 
 def export_file_audit(spark, data_dir):
+    """Per upload file: header layout and valid, invalid and blank line counts."""
     from cardsentry.sources.uploads import export_file_audit as audit
 
     return audit(read_table(spark, data_dir, UPLOAD_LINES_TABLE))
@@ -326,12 +360,14 @@ def incremental_ingest(spark, data_dir, max_files: int = 1000):
 # ---------------------------------------------------------------- sketches
 
 def approx_amount_quantiles(spark, data_dir):
+    """Approximate median, 90th and 99th percentile amount per category."""
     from cardsentry.operators.sketches import approx_amount_quantiles as quantiles
 
     return quantiles(transactions(spark, data_dir))
 
 
 def approx_distinct_cards(spark, data_dir):
+    """Approximate distinct cards per cardholder state."""
     from cardsentry.operators.sketches import approx_distinct_cards as distinct_cards
 
     return distinct_cards(transactions(spark, data_dir))
