@@ -114,7 +114,8 @@ def fit_batch(spark: SparkSession, data_dir: str, trees: int = clf.TREES) -> Bat
     return run
 
 
-def test_input(spark: SparkSession, run: BatchRun) -> DataFrame:
+def held_out_input(spark: SparkSession, run: BatchRun) -> DataFrame:
+    """Model input of the test split's rows."""
     rows = spark.read.parquet(run.path("rows")).filter(F.col("split") == "test")
     return model_input(rows, run.features)
 
@@ -196,7 +197,7 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def logloss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-split log loss after each boosting round."""
     run = fit_batch(spark, data_dir)
-    labelled = test_input(spark, run).filter(F.col("is_fraud").isNotNull())
+    labelled = held_out_input(spark, run).filter(F.col("is_fraud").isNotNull())
     losses = clf.logloss_per_round(run.model, labelled)
     return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(losses)], "round int, test_logloss double")
 
@@ -204,7 +205,7 @@ def logloss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud probability and verdict of every test transaction."""
     run = fit_batch(spark, data_dir)
-    return clf.score(run.model, test_input(spark, run), ["txn_id"]).select("txn_id", "ml_probability", "ml_prediction")
+    return clf.score(run.model, held_out_input(spark, run), ["txn_id"]).select("txn_id", "ml_probability", "ml_prediction")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +228,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     model, features, _ = load_saved_model(spark, run.base)
     if features != run.features:
         raise ValueError(f"saved feature order {features} differs from {run.features}")
-    rows = test_input(spark, run)
+    rows = held_out_input(spark, run)
     reloaded = clf.score(model, rows, ["txn_id"]).select("txn_id", "ml_probability")
     fitted = clf.score(run.model, rows, ["txn_id"]).select("txn_id", F.col("ml_probability").alias("_fitted"))
     return reloaded.join(fitted, "txn_id").select(

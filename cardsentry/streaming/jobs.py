@@ -47,6 +47,7 @@ RULE_STREAM_COLUMNS = (
 
 
 def card_bucket(col: str = "cc_num"):
+    """Bucket of a card number; a card's rows always share one bucket."""
     return F.pmod(F.xxhash64(F.col(col)), F.lit(CARD_BUCKETS)).cast("int")
 
 
@@ -170,10 +171,12 @@ def run_rule_scoring(stream: DataFrame, state_dir: str, checkpoint: str, availab
 
 
 def read_scored(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The current rule-scored transaction table."""
     return spark.read.parquet(RuleStateTables(state_dir).scored)
 
 
 def read_daily_kpis(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Current daily counters: the per-bucket parts summed per event date."""
     parts = spark.read.parquet(RuleStateTables(state_dir).kpi_parts)
     return parts.groupBy("event_date").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("transactions", "frauds", "flagged", "flagged_frauds")]
@@ -211,6 +214,7 @@ def model_scoring_batch(model, features: list, state_dir: str):
 
 def run_model_scoring(stream: DataFrame, model, features: list, state_dir: str, checkpoint: str,
                       available_now: bool = True):
+    """Score arriving transactions with a loaded model; returns the query."""
     writer = stream.writeStream.foreachBatch(model_scoring_batch(model, features, state_dir)).option(
         "checkpointLocation", checkpoint)
     if available_now:
@@ -219,6 +223,7 @@ def run_model_scoring(stream: DataFrame, model, features: list, state_dir: str,
 
 
 def read_model_scores(spark: SparkSession, state_dir: str) -> DataFrame:
+    """One score per scored transaction (its first, if a batch was replayed)."""
     scores = spark.read.parquet(f"{state_dir}/scores")
     # A transaction scored in a replayed batch keeps its first score.
     first = scores.groupBy("txn_id").agg(F.min("batch_id").alias("batch_id"))
