@@ -250,3 +250,20 @@ def test_scaling_uses_population_deviation(spark):
     assert scaled == pytest.approx([-1.2247449, 0.0, 1.2247449])
     through_stage = clf.scaling_stage(stats).transform(df).collect()
     assert [r["a__z"] for r in through_stage] == pytest.approx(scaled) and all(r["b__z"] == 0 for r in through_stage)
+
+
+def test_report_page_has_every_section(spark, sf001):
+    from cardsentry.plans import jobs
+    from cardsentry.plans import queries as q
+
+    rows = jobs.dashboard_reports(spark, sf001, seed=3).collect()
+    sections = {}
+    for r in rows:
+        sections.setdefault(r["section"], {})[r["item"]] = r["value"]
+    assert set(sections) == {"kpi", "comparison", "confusion", "sample", "lookup"}
+    kpi = q.overview_kpis(spark, sf001).first()
+    assert sections["kpi"]["total"] == kpi["total"]
+    assert set(sections["confusion"]) == {f"{a}.{c}" for a in ("rules", "ml") for c in ("tn", "fp", "fn", "tp")}
+    assert "f1.gain_pct" in sections["comparison"] and "precision.gain_pct" not in sections["comparison"]
+    assert sum(1 for r in rows if r["section"] == "sample") == 5
+    assert sum(sections["lookup"].values()) == q.read_table(spark, sf001, "lookup_requests").count()
