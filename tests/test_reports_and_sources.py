@@ -229,6 +229,12 @@ def test_approximate_neighbours_are_mostly_exact(spark):
     approx = [(r["x_txn_id"], r["y_txn_id"]) for r in nearest_minority_neighbours(minority, FEATS, exact=False).collect()]
     hits = sum(p in exact for p in approx)
     assert hits >= 0.9 * len(approx)
+    rows = minority.collect()
+    pts = {r["txn_id"]: np.array([r[f] for f in FEATS]) for r in rows}
+    ids = list(pts)
+    for x, y in approx:
+        d = sorted(np.linalg.norm(pts[x] - pts[o]) for o in ids if o != x)
+        assert np.linalg.norm(pts[x] - pts[y]) <= d[19] + 1e-12
 
 
 def test_smote_needs_six_minority_rows(spark):
