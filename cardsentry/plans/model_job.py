@@ -100,7 +100,10 @@ def fit_batch(spark: SparkSession, data_dir: str, trees: int = clf.TREES) -> Bat
     rows = build_rows(spark, data_dir, f"{base}/rows")
     features = feat.select_features(rows.columns)
     balanced = smote(training_rows(rows, features), features)
-    balanced.write.mode("overwrite").parquet(f"{base}/balanced")
+    # A fixed total order (a distributed sort) makes the written training
+    # rows, and so the fitted trees, the same on every run over the same data.
+    ordered = balanced.orderBy(F.col("txn_id").asc_nulls_last(), *features)
+    ordered.write.mode("overwrite").parquet(f"{base}/balanced")
     balanced = spark.read.parquet(f"{base}/balanced")
     stats = clf.scaler_statistics(balanced, features)
     model = clf.fit_classifier(balanced, features, stats, trees=trees)
