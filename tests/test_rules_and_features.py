@@ -234,3 +234,28 @@ def test_running_stats_match_brute_force_on_odd_rows(spark, odd):
         ok = ok and math.isclose(std, r.std, rel_tol=1e-7, abs_tol=1e-6)
         bad += not ok
     assert bad == 0
+
+
+def test_frequencies_can_be_fitted_on_another_frame(spark):
+    train_rows = [txn(state=s, card=i, txn_id=i) for i, s in enumerate(["CA", "CA", "NY", "TX"])]
+    test_rows = [txn(state=s, card=10 + i, txn_id=10 + i) for i, s in enumerate(["CA", "WA", None])]
+    fit_on = distinct_transactions(frame(spark, train_rows))
+    out = by_id(feat.engineer_features(distinct_transactions(frame(spark, test_rows)), fit_on=fit_on),
+                "state_frequency")
+    assert out == {10: (0.5,), 11: (None,), 12: (None,)}
+
+
+def test_time_features_ignore_the_session_time_zone(spark):
+    rows = [txn("2025-03-09 02:30:00", dob="2000-03-09", card=1, txn_id=1),
+            txn("2025-11-02 01:30:00", dob="2000-11-02", card=2, txn_id=2)]
+    cols = ("hour", "day_of_week", "is_night", "age", "txn_count_total")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = by_id(featured(spark, rows), *cols)
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        ny = by_id(featured(spark, rows), *cols)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert utc == ny
+    assert utc[1][0] == 2 and utc[2][0] == 1
