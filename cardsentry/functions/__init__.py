@@ -4,6 +4,7 @@ from cardsentry.functions.columns import (
     STRICT_DATE_PATTERN,
     STRICT_TIME_PATTERN,
     flag,
+    ratio_or_null,
     ratio_or_zero,
     risk_level,
     strict_date,
@@ -14,6 +15,7 @@ __all__ = [
     "STRICT_DATE_PATTERN",
     "STRICT_TIME_PATTERN",
     "flag",
+    "ratio_or_null",
     "ratio_or_zero",
     "risk_level",
     "strict_date",

@@ -1,0 +1 @@
+"""Jobs and one (spark, data_dir) function per query, with reference SQL."""

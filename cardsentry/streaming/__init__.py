@@ -1,0 +1 @@
+"""Structured Streaming jobs: card-hour alerts, rule scoring, model scoring."""
