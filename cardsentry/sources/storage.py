@@ -20,9 +20,12 @@ APP_FOLDER = "cardsentry"
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, created only when none is set."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not current:
+            # Set after start-up: the context does not know it yet, and checkpoints need it.
+            spark.sparkContext.setCheckpointDir(configured)
         return configured
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     local = tempfile.mkdtemp(prefix="cardsentry-")
