@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,3 +28,14 @@ def saved(df: DataFrame) -> DataFrame:
 def whole_text(column: str = "text"):
     """The text column with null read as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet under the shared folder and read back.
+
+    Smaller than a checkpoint and readable by column.  Each call has its own
+    folder, which stays until the shared folder is cleared.
+    """
+    path = f"{shared_dir(df.sparkSession).rstrip('/')}/cardsentry/corpus/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
