@@ -1,0 +1,51 @@
+"""Connected components of a link table, in rounds of distributed joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardsentry.llm.tables import saved
+
+
+def _distinct(edges: DataFrame) -> DataFrame:
+    return edges.filter("u <> v").distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return _distinct(both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+    least = down.groupBy("u").agg(F.min("v").alias("m"))
+    near = down.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return _distinct(near.unionByName(least.withColumnRenamed("m", "v")))
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """``(node, root)`` for every linked node that is not itself the smallest of its component.
+
+    ``links`` has two columns of one ordered type; nulls are not links.
+    Alternating star steps shrink every component to a star around its
+    smallest node in a logarithmic number of rounds.  A node's links are
+    never gathered in one place: they are joined with its minimum.
+    """
+    first, second = links.columns
+    edges = saved(_distinct(links.select(F.col(first).alias("u"), F.col(second).alias("v")).dropna()))
+    before = _state(edges)
+    while before[0]:
+        edges = saved(_small_star(_large_star(edges)))
+        after = _state(edges)
+        if after == before:
+            break
+        before = after
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
