@@ -2,8 +2,7 @@
 
 A byte-level tokenizer first splits text into pre-tokens and encodes each on
 its own, so the ids of a text are the ids of its pre-tokens one after the
-other.  Splitting here, and encoding every distinct pre-token once, gives the
-library's ids at several times its speed.
+other.  Knowing the pre-tokens lets a count encode each distinct one once.
 """
 
 from __future__ import annotations
@@ -11,14 +10,12 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
 import unicodedata
+from array import array
 from functools import lru_cache
 
-import numpy as np
-
 VOCABULARY = "byte_bpe_50k.json"
-#: Encoded pre-tokens that one Python process remembers.
-REMEMBERED = 400_000
 #: Below this code point, letters, digits and spaces are the same in every Unicode version.
 SETTLED = 0x250
 
@@ -59,7 +56,22 @@ class PreTokenizer:
         self._added = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
         self._runs = _split_pattern()
         self._unsettled = re.compile(f"[^\x00-{chr(SETTLED - 1)}]")
-        self._ids: dict[str, bytes] = {}
+        self._merges = self._fast_merges(parts["model"]["vocab"], set(added))
+
+    def _fast_merges(self, vocabulary: dict[str, int], added: set[str]):
+        """The same vocabulary in a faster library.
+
+        Ids of a byte-level vocabulary rise with the order of its merges, so
+        they serve as ranks, and the same merges follow.
+        """
+        import tiktoken
+
+        # The vocabulary writes a printable byte as that character and the others as those from U+0100 on.
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in printable]
+        byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+        ranks = {bytes(map(byte_of.__getitem__, word)): i for word, i in vocabulary.items() if word not in added}
+        return tiktoken.Encoding("merges", pat_str=self._runs.pattern, mergeable_ranks=ranks, special_tokens={})
 
     def split(self, text: str) -> list[str]:
         """The text's pre-tokens in order; added tokens of the vocabulary stand alone."""
@@ -79,17 +91,15 @@ class PreTokenizer:
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        known = self._ids
-        found = []
-        for piece in self.split(text):
-            coded = known.get(piece)
-            if coded is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-                coded = known[piece] = np.array(ids, "<u4").tobytes()
-            found.append(coded)
-        return b"".join(found)
+        found = array("I")
+        for i, part in enumerate(self._added.split(text)):
+            if i % 2 or self._unsettled.search(part):
+                found.extend(self.tokenizer.encode(part, add_special_tokens=False).ids)
+            else:
+                found.extend(self._merges.encode_ordinary(part))
+        if sys.byteorder == "big":
+            found.byteswap()
+        return found.tobytes()
 
 
 @lru_cache(maxsize=2)
