@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm.tables import saved, table, whole_text
+from cardsentry.llm.tables import checked_broadcast, saved, table, whole_text
 
 WINDOW = 10
 #: Benchmark windows broadcast at once (about 100 bytes each); more take further scans, one per block.
@@ -113,12 +113,10 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, key: str = "doc_i
 def without_contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                          window: int = WINDOW) -> DataFrame:
     """The documents that share no window with the benchmark, all columns kept."""
-    bad = (
-        benchmark_hits(documents, benchmark, key, text, window).filter("n_hit > 0")
-        .select(F.col(key).alias("_bad_key"), F.col("digest").alias("_bad_digest")).distinct()
-    )
-    same = F.col("_bad_key").eqNullSafe(documents[key]) & (F.col("_bad_digest") == F.xxhash64(documents[text]))
-    return documents.join(bad, same, "left_anti")
+    hits = benchmark_hits(documents, benchmark, key, text, window).filter("n_hit > 0")
+    bad = checked_broadcast(hits.select(F.struct(F.col(key).alias("key"), "digest").alias("_id")).distinct())
+    rows = documents.select(F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("digest")).alias("_id"), F.struct("*").alias("row"))
+    return rows.join(bad, "_id", "left_anti").select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

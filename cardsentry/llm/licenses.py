@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.llm.license_texts import PHRASES, TEMPLATES
-from cardsentry.llm.tables import table, whole_text
+from cardsentry.llm.tables import keyed, table, whole_text
 from cardsentry.sources.storage import ship_package
 
 #: Words of a run that counts as a long match.
@@ -190,10 +190,9 @@ def license_matches(documents: DataFrame, key: str = "doc_id", text: str = "text
                 ["key", "n_words", "phrases", "spans"])
 
     narrow = documents.select(F.col(key).alias("key"), whole_text(text))
-    return narrow.mapInArrow(matched, f"""
-        key {narrow.schema['key'].dataType.simpleString()}, n_words long,
-        phrases array<struct<label:string,word:long>>,
-        spans array<struct<label:string,first:long,last:long,covered:double>>""").withColumnRenamed("key", key)
+    return narrow.mapInArrow(matched, keyed(narrow, """
+        n_words long, phrases array<struct<label:string,word:long>>,
+        spans array<struct<label:string,first:long,last:long,covered:double>>""")).withColumnRenamed("key", key)
 
 
 def scan_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsentry.llm.pretokens import pre_tokenizer, tokenizer_json
-from cardsentry.llm.tables import table, whole_text, written
+from cardsentry.llm.tables import keyed, table, whole_text, written
 from cardsentry.sources.storage import ship_package
 
 CAPACITY = 2048
@@ -75,9 +75,8 @@ def token_pieces(documents: DataFrame, source: str, key: str = "doc_id", text: s
                 [batch.column(0).take(pa.array(rows, pa.int64())), *map(pa.array, columns, kinds)], names)
 
     narrow = documents.select(F.col(key).alias("key"), whole_text(text))
-    kind = narrow.schema["key"].dataType.simpleString()
-    return narrow.mapInArrow(
-        pieces, f"key {kind}, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids)
+    return narrow.mapInArrow(pieces, keyed(
+        narrow, "start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids))
 
 
 def _first_fit(capacity: int):

@@ -26,13 +26,14 @@ def tokenizer_json(path: str | None = None) -> str:
         return f.read()
 
 
-def _class(kind: str) -> str:
+def settled(kind: str) -> str:
+    """Characters below ``SETTLED`` of a major category, escaped for a character class."""
     return "".join(re.escape(chr(c)) for c in range(SETTLED) if unicodedata.category(chr(c))[0] == kind)
 
 
 def _split_pattern() -> re.Pattern:
     """The byte-level split rule: contractions, then runs of letters, digits, other marks and spaces."""
-    letters, digits, spaces = _class("L"), _class("N"), r"\t-\r \x85\xa0"
+    letters, digits, spaces = settled("L"), settled("N"), r"\t-\r \x85\xa0"
     return re.compile(
         rf"'(?:s|t|re|ve|m|ll|d)| ?[{letters}]+| ?[{digits}]+| ?[^{spaces}{letters}{digits}]+"
         rf"|[{spaces}]+(?![^{spaces}])|[{spaces}]+")

@@ -21,7 +21,7 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm.tables import table, whole_text
+from cardsentry.llm.tables import keyed, table, whole_text
 from cardsentry.sources.storage import ship_package
 
 BUCKETS = 1 << 16
@@ -180,8 +180,7 @@ def judge_quality(documents: DataFrame, model: QualityModel | None, key: str = "
                 ["key", *names, "probability"])
 
     narrow = documents.select(F.col(key).alias("key"), whole_text(text))
-    kind = narrow.schema["key"].dataType.simpleString()
-    counts = narrow.mapInArrow(judged, f"key {kind}, {', '.join(n + ' long' for n in names)}, probability double")
+    counts = narrow.mapInArrow(judged, keyed(narrow, ", ".join(f"{n} long" for n in names) + ", probability double"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > round(100 * MOST_REPEATED) * F.col("n_words"))
     likely = F.coalesce(F.col("probability") >= LEAST_PROBABILITY, F.lit(True))
     return counts.withColumnRenamed("key", key).withColumn("base_failed", failed).withColumn("kept", ~failed & likely)

@@ -22,11 +22,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsentry.llm.components import smallest_reachable
-from cardsentry.llm.tables import saved, table, whole_text, written
+from cardsentry.llm.tables import keyed, saved, table, whole_text, written
 from cardsentry.sources.storage import ship_package
 
 SHINGLE = 4
@@ -56,16 +56,16 @@ def fingerprint(text: str, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE) -> DataFrame:
-    """``key`` and ``fp`` of every row; null and wordless texts have fingerprint zero."""
+    """``key``, ``digest`` of the text and ``fp`` of every row; null and wordless texts have fingerprint zero."""
     ship_package(documents.sparkSession)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(value.as_py(), shingle) for value in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["key", "fp"])
+            found = [fingerprint(value.as_py(), shingle) for value in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found, pa.int64())], ["key", "digest", "fp"])
 
-    narrow = documents.select(F.col(key).alias("key"), whole_text(text))
-    return narrow.mapInArrow(hashed, f"key {narrow.schema['key'].dataType.simpleString()}, fp long")
+    narrow = documents.select(whole_text(text), F.col(key).alias("key"), F.xxhash64(text).alias("digest"))
+    return narrow.mapInArrow(hashed, keyed(narrow, "digest long, fp long"))
 
 
 def index_positions(size: int) -> list[tuple[int, ...]]:
@@ -131,6 +131,15 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return pairs.unionByName(through.distinct())
 
 
+def _grouped(hashed: DataFrame, max_bits: int) -> DataFrame:
+    """For each fingerprint the ``first`` row of its group: smallest key, nulls last, then smallest digest."""
+    first = F.struct(F.col("key").isNull().alias("unnamed"), "key", "digest")
+    copies = saved(hashed.groupBy("fp").agg(F.min(first).alias("first")))
+    roots = smallest_reachable(near_links(copies.select("fp"), max_bits))
+    rooted = copies.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    return rooted.select("fp", "root").join(rooted.groupBy("root").agg(F.min("first").alias("first")), "root")
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
                     max_bits: int = MAX_BITS) -> DataFrame:
     """One row per input row: key, ``fingerprint`` (16 hex digits) and ``component_id``.
@@ -142,13 +151,20 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     empty result.  Only the key and the text are read.
     """
     hashed = written(fingerprints(documents, key, text, shingle))
-    copies = saved(hashed.groupBy("fp").agg(F.min("key").alias("first")))
-    roots = smallest_reachable(near_links(copies.select("fp"), max_bits))
-    grouped = copies.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    named = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    by_print = grouped.join(named, "root").select("fp", "component_id")
-    return hashed.join(by_print, "fp").select(
-        F.col("key").alias(key), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    return hashed.join(_grouped(hashed, max_bits), "fp").select(
+        F.col("key").alias(key), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
+        F.col("first.key").alias("component_id"))
+
+
+def without_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
+                            max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of every near-duplicate group, that with the smallest key, with all its columns."""
+    hashed = written(fingerprints(documents, key, text, shingle))
+    chosen = _grouped(hashed, max_bits).select(F.struct("first.key", "first.digest").alias("_id")).distinct()
+    rows = documents.select(F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("digest")).alias("_id"), F.struct("*").alias("row"))
+    # Rows repeated in full share an id, of which one stays.
+    one = Window.partitionBy("_id").orderBy("_id")
+    return rows.join(chosen, "_id").withColumn("_n", F.row_number().over(one)).filter("_n = 1").select("row.*")
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardsentry.sources.storage import shared_dir
 
@@ -14,6 +15,22 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def keyed(frame: DataFrame, rest: str) -> StructType:
+    """The type of ``frame``'s ``key`` column, whatever it is, followed by the columns in ``rest``."""
+    return StructType([frame.schema["key"], *StructType.fromDDL(rest)])
+
+
+def with_row(df: DataFrame, text: str = "text") -> DataFrame:
+    """The text beside the whole row as ``row``, so that an operator keyed by ``row`` carries all columns along."""
+    return df.select(F.struct("*").alias("row"), F.col(text))
+
+
+def checked_broadcast(df: DataFrame, most: int = 500_000) -> DataFrame:
+    """A table of a few numbers per row, computed now and broadcast if it has at most ``most`` rows."""
+    kept = saved(df)
+    return F.broadcast(kept) if kept.count() <= most else kept
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the session's shared checkpoint folder.
 

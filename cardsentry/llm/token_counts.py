@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.llm.pretokens import pre_tokenizer, tokenizer_json
-from cardsentry.llm.tables import table, whole_text, written
+from cardsentry.llm.tables import keyed, table, whole_text, written
 from cardsentry.sources.storage import ship_package
 
 TOKEN_LIMIT = 512
@@ -109,8 +109,7 @@ def token_counts(documents: DataFrame, source: str, key: str = "doc_id", text: s
     whole = whole_text(text)
     narrow = documents.select(
         F.col(key).alias("key"), F.xxhash64(text).alias("digest"), F.octet_length(whole).cast("long").alias("n_bytes"), whole)
-    kind = narrow.schema["key"].dataType.simpleString()
-    parts = narrow.mapInArrow(summed, f"key {kind}, digest long, n_bytes long, piece string, n long")
+    parts = narrow.mapInArrow(summed, keyed(narrow, "digest long, n_bytes long, piece string, n long"))
     # Rows without a rare pre-token meet no piece; their digest spreads them over the join's tasks.
     rest = pieces.filter(~often).select(F.col("piece").alias("_at"), "ids")
     joined = parts.withColumn("_at", F.coalesce("piece", F.col("digest").cast("string"))).join(rest, "_at", "left")

@@ -11,8 +11,9 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardsentry.llm.tables import table
+from cardsentry.llm.tables import keyed, table
 from cardsentry.sources.storage import ship_package
 
 #: (verdict, host, path): a rule holds for the host and its subdomains, on paths that start with its path.
@@ -102,11 +103,11 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]] = RULES,
             columns = [[p[0] for p in places], [p[1] for p in places], [f[0] for f in found], [f[1] for f in found]]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *[pa.array(c, pa.string()) for c in columns]],
-                [key, "host", "path", "rule", "verdict"])
+                ["key", "host", "path", "rule", "verdict"])
 
-    narrow = pages.select(key, pages[url].cast("string").alias("address"))
-    kind = narrow.schema[key].dataType.simpleString()
-    return narrow.mapInArrow(judged, f"`{key}` {kind}, host string, path string, rule string, verdict string")
+    narrow = pages.select(F.col(key).alias("key"), F.col(url).cast("string"))
+    found = narrow.mapInArrow(judged, keyed(narrow, "host string, path string, rule string, verdict string"))
+    return found.withColumnRenamed("key", key)
 
 
 def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
