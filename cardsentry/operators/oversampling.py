@@ -5,20 +5,9 @@ synthetic minority rows (m majority, k minority rows), each
 ``x + u * (y - x)`` for a minority row x, one of its 5 nearest other
 minority rows y (Euclidean, ties by ``txn_id``) and ``u`` in [0, 1).
 
-Nearest neighbours without comparing all pairs:
-
-1. every minority row is projected onto the principal axis of the
-   minority features: ``p = (x - mean) . a`` with ``|a| = 1``, so
-   ``|p(x) - p(y)| <= |x - y|``;
-2. rows are numbered along ``p`` (``operators.positions``) and cut into
-   runs of ``RUN`` rows; the rows of a row's own and the two adjacent runs
-   are candidates, which bounds each row's 5th-nearest distance ``r``;
-3. exact pass: every ``y`` with ``|p(y) - p(x)| <= r`` is reached through
-   fixed-width buckets of ``p`` (an equi-join on bucket ids), so the true
-   5 nearest are always among the compared rows.
-
-The approximate variant stops after step 2, with candidates from several
-principal axes; its work per row is bounded.
+Nearest neighbours come from ``operators.neighbours``, which compares a row
+only with the rows around it.  The approximate variant lets it skip leaves
+near the edge of the search (``APPROXIMATE_SLACK``).
 
 Random choices come from hashes of (seed, synthetic row number), never
 from ``rand()``, so the output does not depend on partitioning.
@@ -28,20 +17,17 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsentry.operators.neighbours import nearest_neighbours
 from cardsentry.operators.positions import global_positions, key_buckets
+from cardsentry.sources.storage import shared_dir
 
 SAMPLING_RATIO = 0.3
 NEIGHBOURS = 5
 SEED = 42
-RUN = 64
-# Range buckets used to number rows along a projection; the bucket table
-# (at most this many rows) is the only thing scanned in one task.
-RANGE_BUCKETS = 4096
-APPROX_AXES = 3
+APPROXIMATE_SLACK = 0.5
 
 
 class NotEnoughMinorityRows(ValueError):
@@ -53,113 +39,6 @@ def synthetic_count(majority: int, minority: int, ratio: float = SAMPLING_RATIO)
     return max(0, int(math.floor(float(ratio) * float(majority) - float(minority))))
 
 
-def _principal_axes(minority: DataFrame, features: list, count: int):
-    """Mean and the ``count`` leading principal axes of the features."""
-    n = len(features)
-    exprs = [F.avg(f).alias(f"m{i}") for i, f in enumerate(features)]
-    for i in range(n):
-        for j in range(i, n):
-            exprs.append(F.covar_pop(features[i], features[j]).alias(f"c{i}_{j}"))
-    row = minority.agg(*exprs).first()
-    mean = np.array([row[f"m{i}"] or 0.0 for i in range(n)])
-    cov = np.zeros((n, n))
-    for i in range(n):
-        for j in range(i, n):
-            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] or 0.0
-    vals, vecs = np.linalg.eigh(cov)
-    order = np.argsort(vals)[::-1][:count]
-    return mean, [vecs[:, k] for k in order]
-
-
-def _projection(features: list, mean, axis) -> Column:
-    return sum(
-        ((F.col(f) - F.lit(float(mu))) * F.lit(float(a)) for f, mu, a in zip(features, mean, axis)),
-        F.lit(0.0),
-    )
-
-
-def _distance(features: list, left: str, right: str) -> Column:
-    return F.sqrt(
-        sum(
-            ((F.col(f"{left}{f}") - F.col(f"{right}{f}")) ** 2 for f in features),
-            F.lit(0.0),
-        )
-    )
-
-
-def _run_candidates(points: DataFrame, features: list, proj: str) -> DataFrame:
-    """(x_txn_id, y_txn_id, dist) for rows in the same or adjacent runs along ``proj``."""
-    lo, hi = points.agg(F.min(proj), F.max(proj)).first()
-    step = max((float(hi) - float(lo)) / RANGE_BUCKETS, 1e-12)
-    ranked = global_positions(
-        points,
-        bucket=[F.floor((F.col(proj) - F.lit(float(lo))) / F.lit(step)).cast("bigint")],
-        order=[F.col(proj), F.col("txn_id")],
-        out="_rank",
-    ).withColumn("_run", F.floor(F.col("_rank") / RUN).cast("bigint"))
-    cols = ["txn_id", *features]
-    left = ranked.select(*[F.col(c).alias(f"x_{c}") for c in cols], F.explode(
-        F.array(F.col("_run") - 1, F.col("_run"), F.col("_run") + 1)).alias("_run"))
-    right = ranked.select(*[F.col(c).alias(f"y_{c}") for c in cols], "_run")
-    pairs = left.join(right, "_run").filter(F.col("x_txn_id") != F.col("y_txn_id"))
-    return pairs.select("x_txn_id", "y_txn_id", _distance(features, "x_", "y_").alias("dist"))
-
-
-def _top_neighbours(pairs: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    best = Window.partitionBy("x_txn_id").orderBy("dist", "y_txn_id")
-    return (
-        pairs.dropDuplicates(["x_txn_id", "y_txn_id"])
-        .withColumn("nn_rank", F.row_number().over(best))
-        .filter(F.col("nn_rank") <= k)
-    )
-
-
-def nearest_minority_neighbours(minority: DataFrame, features: list, exact: bool = True,
-                                k: int = NEIGHBOURS) -> DataFrame:
-    """(x_txn_id, nn_rank 1..k, y_txn_id, dist) for every minority row."""
-    axes_wanted = 1 if exact else APPROX_AXES
-    mean, axes = _principal_axes(minority, features, axes_wanted)
-    points = minority.select("txn_id", *features)
-    # Keep the projected points: every later pass filters, sorts and joins
-    # on them, and a cached leaf keeps those plans small.  They are the
-    # minority rows only; a lost block is recomputed from its lineage.
-    points = points.withColumns({f"_p{i}": _projection(features, mean, a) for i, a in enumerate(axes)}).persist()
-    candidates = None
-    for i in range(len(axes)):
-        c = _run_candidates(points, features, f"_p{i}")
-        candidates = c if candidates is None else candidates.unionByName(c)
-    first = _top_neighbours(candidates, k).persist()
-    if not exact:
-        return first.select("x_txn_id", "nn_rank", "y_txn_id", "dist")
-
-    # Upper bound on each row's k-th distance, then the exact band pass.
-    radius = first.groupBy("x_txn_id").agg(F.max("dist").alias("radius"))
-    width = radius.agg(F.percentile_approx("radius", 0.5).alias("w")).first()["w"] or 1.0
-    width = max(float(width), 1e-9)
-    bucket = F.floor(F.col("_p0") / F.lit(width)).cast("bigint")
-    cols = ["txn_id", *features]
-    left = points.join(radius, points["txn_id"] == radius["x_txn_id"]).select(
-        *[F.col(c).alias(f"x_{c}") for c in cols],
-        F.col("_p0").alias("x_p"),
-        F.col("radius"),
-        F.explode(
-            F.sequence(
-                F.floor((F.col("_p0") - F.col("radius")) / F.lit(width)).cast("bigint"),
-                F.floor((F.col("_p0") + F.col("radius")) / F.lit(width)).cast("bigint"),
-            )
-        ).alias("_bucket"),
-    )
-    right = points.select(*[F.col(c).alias(f"y_{c}") for c in cols], F.col("_p0").alias("y_p"), bucket.alias("_bucket"))
-    band = (
-        left.join(right, "_bucket")
-        .filter((F.col("x_txn_id") != F.col("y_txn_id")) & (F.abs(F.col("x_p") - F.col("y_p")) <= F.col("radius")))
-        .select("x_txn_id", "y_txn_id", "radius", _distance(features, "x_", "y_").alias("dist"))
-        .filter(F.col("dist") <= F.col("radius"))
-        .drop("radius")
-    )
-    return _top_neighbours(band, k).select("x_txn_id", "nn_rank", "y_txn_id", "dist")
-
-
 def _unit_hash(seed: int, salt: int, key: Column) -> Column:
     """Uniform double in [0, 1) from a 64-bit hash of (seed, salt, key)."""
     h = F.xxhash64(F.lit(int(seed)), F.lit(int(salt)), key)
@@ -184,10 +63,11 @@ def smote(train: DataFrame, features: list, label: str = "is_fraud", ratio: floa
     if new == 0:
         return originals.select(*out_cols)
 
-    # The minority rows are read by every neighbour pass: keep them once
-    # instead of rescanning the training rows.
-    minority = train.filter(F.col(label) == 1).select("txn_id", *features).persist()
-    neighbours = nearest_minority_neighbours(minority, features, exact=exact, k=k)
+    # The minority rows are read several times; a checkpoint keeps them on shared
+    # storage until the result is no longer used.
+    shared_dir(train.sparkSession)
+    minority = train.filter(F.col(label) == 1).select("txn_id", *features).checkpoint()
+    neighbours = nearest_neighbours(minority, features, k, slack=0.0 if exact else APPROXIMATE_SLACK)
     indexed = global_positions(minority, key_buckets(F.col("txn_id")), [F.col("txn_id")], out="_idx")
 
     spark = train.sparkSession

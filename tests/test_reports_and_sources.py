@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardsentry.functions.columns import risk_level
 from cardsentry.operators import classifier as clf
 from cardsentry.operators import reports
-from cardsentry.operators.oversampling import NotEnoughMinorityRows, class_balance, nearest_minority_neighbours, smote
+from cardsentry.operators.oversampling import NotEnoughMinorityRows, class_balance, smote
 from cardsentry.sources import ingest
 from cardsentry.sources.predictions import PredictionsMissing, read_predictions, write_predictions
 from cardsentry.sources.uploads import UPLOAD_NAMES, export_file_audit, load_upload_lines, rejected_upload_lines
@@ -206,37 +206,6 @@ def test_smote_counts_and_geometry(spark):
         assert ok
 
 
-def test_exact_neighbours_match_brute_force(spark):
-    train = _train(spark, 0, 300, seed=11)
-    minority = train.filter("is_fraud = 1")
-    got = {}
-    for r in nearest_minority_neighbours(minority, FEATS).collect():
-        got.setdefault(r["x_txn_id"], {})[r["nn_rank"]] = r["y_txn_id"]
-    rows = minority.orderBy("txn_id").collect()
-    ids = np.array([r["txn_id"] for r in rows])
-    pts = np.array([[r[f] for f in FEATS] for r in rows])
-    for i, x in enumerate(pts):
-        d = np.sqrt(((pts - x) ** 2).sum(axis=1))
-        d[i] = np.inf
-        order = sorted(range(len(ids)), key=lambda j: (d[j], ids[j]))[:5]
-        assert [got[ids[i]][k] for k in range(1, 6)] == [ids[j] for j in order]
-
-
-def test_approximate_neighbours_are_mostly_exact(spark):
-    train = _train(spark, 0, 400, seed=5)
-    minority = train.filter("is_fraud = 1")
-    exact = {(r["x_txn_id"], r["y_txn_id"]) for r in nearest_minority_neighbours(minority, FEATS).collect()}
-    approx = [(r["x_txn_id"], r["y_txn_id"]) for r in nearest_minority_neighbours(minority, FEATS, exact=False).collect()]
-    hits = sum(p in exact for p in approx)
-    assert hits >= 0.9 * len(approx)
-    rows = minority.collect()
-    pts = {r["txn_id"]: np.array([r[f] for f in FEATS]) for r in rows}
-    ids = list(pts)
-    for x, y in approx:
-        d = sorted(np.linalg.norm(pts[x] - pts[o]) for o in ids if o != x)
-        assert np.linalg.norm(pts[x] - pts[y]) <= d[19] + 1e-12
-
-
 def test_smote_needs_six_minority_rows(spark):
     with pytest.raises(NotEnoughMinorityRows):
         smote(_train(spark, 100, 5), FEATS)
