@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions.columns import flag, strict_date
 from cardsentry.operators.card_activity import with_card_activity
-from cardsentry.operators.events import with_event_time
+from cardsentry.operators.events import SLOT_COLUMNS, with_event_time
 from cardsentry.operators.lookup import bounded_rows
 
 # Model inputs in model order; rule flags are never features.
@@ -84,60 +84,46 @@ def frequency_counts(fit_on: DataFrame, columns=FREQUENCY_ENCODED) -> DataFrame:
     )
 
 
-def with_frequency_features(df: DataFrame, fit_on: DataFrame | None = None) -> DataFrame:
-    """Add ``state_frequency`` and ``category_frequency``.
+def with_frequency_features(df: DataFrame, fit_on: DataFrame | None = None, columns=FREQUENCY_ENCODED) -> DataFrame:
+    """Add ``state_frequency`` and ``category_frequency`` (or those of ``columns``).
 
     ``fit_on`` defaults to ``df``; passing the training split keeps test
     rows out of the encoding.  The count table has one row per distinct
     state and category; when it is provably small it is fetched once and
-    broadcast, otherwise it is joined by shuffle with the total taken from
-    a separate count.
+    broadcast, otherwise it is joined by shuffle.
     """
-    counts = frequency_counts(fit_on if fit_on is not None else df)
+    counts = frequency_counts(fit_on if fit_on is not None else df, columns)
     rows = bounded_rows(counts)
-    spark = df.sparkSession
     if rows is not None:
-        total = next(r["n"] for r in rows if r["column"] == TOTAL_MARK)
-        for c in FREQUENCY_ENCODED:
-            local = [(r["value"], r["n"] / total) for r in rows if r["column"] == c]
-            lookup = F.broadcast(
-                spark.createDataFrame(local, f"_{c}_key string, {c}_frequency double")
-            )
-            df = df.join(lookup, F.col(c).cast("string") == lookup[f"_{c}_key"], "left").drop(
-                f"_{c}_key"
-            )
-        return df
-    total = counts.filter(F.col("column") == TOTAL_MARK).first()["n"]
-    for c in FREQUENCY_ENCODED:
+        counts = df.sparkSession.createDataFrame(rows, counts.schema)
+    total = next((r["n"] for r in rows or counts.filter(F.col("column") == TOTAL_MARK).collect()
+                  if r["column"] == TOTAL_MARK), 0)
+    for c in columns:
         lookup = counts.filter(F.col("column") == c).select(
-            F.col("value").alias(f"_{c}_key"), (F.col("n") / F.lit(total)).alias(f"{c}_frequency")
-        )
-        df = df.join(lookup, F.col(c).cast("string") == lookup[f"_{c}_key"], "left").drop(
-            f"_{c}_key"
-        )
+            F.col("value").alias(f"_{c}_key"), (F.col("n") / F.lit(total)).alias(f"{c}_frequency"))
+        lookup = F.broadcast(lookup) if rows is not None else lookup
+        df = df.join(lookup, F.col(c).cast("string") == lookup[f"_{c}_key"], "left").drop(f"_{c}_key")
     return df
 
 
-def with_categorical_features(df: DataFrame, fit_on: DataFrame | None = None) -> DataFrame:
-    df = df.withColumn("gender_M", flag(F.col("gender") == "M"))
-    df = with_frequency_features(df, fit_on)
-    df = df.withColumn(
-        "city_pop_log", F.when(F.col("city_pop") >= 0, F.log1p(F.col("city_pop").cast("double")))
-    )
+def with_holder_features(df: DataFrame) -> DataFrame:
+    """Add ``gender_M``, ``city_pop_log`` and, where ``dob`` exists, ``age``."""
+    df = with_event_time(df).withColumns({
+        "gender_M": flag(F.col("gender") == "M"),
+        "city_pop_log": F.when(F.col("city_pop") >= 0, F.log1p(F.col("city_pop").cast("double"))),
+    })
     if "dob" in df.columns:
         dob = F.col("dob")
         dob_date = dob if dict(df.dtypes)["dob"] == "date" else strict_date(dob)
-        df = df.withColumn(
-            "age", F.datediff(F.to_date("trans_datetime"), dob_date) / F.lit(365.25)
-        )
+        df = df.withColumn("age", F.datediff(F.to_date("trans_datetime"), dob_date) / F.lit(365.25))
     return df
 
 
 def engineer_features(df: DataFrame, fit_on: DataFrame | None = None) -> DataFrame:
     """Add all model features to every row (see module doc)."""
-    df = with_time_features(df)
-    df = with_card_features(df)
-    return with_categorical_features(df, fit_on)
+    had = set(df.columns)
+    df = with_frequency_features(with_holder_features(with_card_features(with_time_features(df))), fit_on)
+    return df.drop(*[c for c in SLOT_COLUMNS if c not in had])
 
 
 def select_features(columns) -> list:
@@ -146,6 +132,11 @@ def select_features(columns) -> list:
     return [f for f in dict.fromkeys(MODEL_FEATURES) if f in present]
 
 
+def engineered_features(columns) -> list:
+    """Model features that ``engineer_features`` gives for a table with ``columns``."""
+    return [f for f in MODEL_FEATURES if f != "age" or "dob" in columns]
+
+
 def prepare_for_ml(df: DataFrame, features=None, label: str = "is_fraud", keys=("txn_id",)) -> DataFrame:
     """Keys, the unfilled label and the features as doubles with NULL -> 0.0."""
     features = list(features) if features is not None else select_features(df.columns)

@@ -2,8 +2,8 @@
 
 A broadcast join avoids shuffling the large side, but it is only safe for
 a table whose size is known.  ``join_lookup`` fetches at most
-``max_rows + 1`` rows of the key table: if that proves the table small it
-is broadcast from those rows (which also cuts its lineage); otherwise the
+``max_rows + 1`` rows of the key table: if they prove the table small, in rows
+and in characters, it is broadcast from those rows (which also cuts its lineage); otherwise the
 join is left to a shuffle join, where adaptive execution can still split
 skewed keys.
 """
@@ -13,13 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_ROWS = 20_000
+BROADCAST_MAX_CHARS = 16_000_000
 
 
 def bounded_rows(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS):
-    """Rows of ``table`` when it has at most ``max_rows`` of them, else None."""
+    """Rows of ``table`` when it has at most ``max_rows`` of them and they are short, else None."""
     rows = table.limit(max_rows + 1).collect()
-    return rows if len(rows) <= max_rows else None
+    small = len(rows) <= max_rows and sum(len(str(r)) for r in rows) <= BROADCAST_MAX_CHARS
+    return rows if small else None
 
 
 def small_or_none(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:

@@ -14,14 +14,14 @@ hot card does not pile up in one task.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions.columns import flag
 from cardsentry.operators.card_activity import ACTIVITY_COLUMNS, with_card_activity
-from cardsentry.operators.events import with_event_time
+from cardsentry.operators.events import SLOT_COLUMNS, with_event_time
 
 # Merchant categories with historically high fraud rates (exact text).
 RISKY_CATEGORIES = ("shopping_net", "misc_net", "grocery_pos", "shopping_pos", "gas_transport")
@@ -37,15 +37,6 @@ RULE_NAMES = (
     "rule_risky_category",
 )
 
-# Readable description of each rule, for reason rows and alert queues.
-RULE_DESCRIPTIONS = {
-    "rule_high_frequency": "More than 5 transactions per hour",
-    "rule_night_transaction": "Transaction between 2-5 AM",
-    "rule_high_amount": "Amount >3x user average",
-    "rule_round_amount": "Suspicious round amount (50, 100, 200, 250, 500, 750, 1000, 1500, 2000, 2500, 5000)",
-    "rule_risky_category": "High-risk category (shopping_net, misc_net, grocery_pos, shopping_pos, gas_transport)",
-}
-
 RULE_OUTPUT_COLUMNS = (
     "trans_datetime",
     "hour",
@@ -67,7 +58,17 @@ class RuleConfig:
     round_amounts: tuple = SUSPICIOUS_AMOUNTS
     risky_categories: tuple = RISKY_CATEGORIES
     min_rules_for_fraud: int = 2
-    descriptions: dict = field(default_factory=lambda: dict(RULE_DESCRIPTIONS))
+
+    def descriptions(self) -> dict:
+        """What each rule means, for reason rows and alert queues, with these thresholds."""
+        listed = lambda values: ", ".join(map(str, values))
+        return {
+            "rule_high_frequency": f"The card was used over {self.max_per_hour} times in this clock hour",
+            "rule_night_transaction": f"Made at night, from {self.night_from_hour}:00 until before {self.night_to_hour}:00",
+            "rule_high_amount": f"The amount is over {self.amount_over_card_mean:g} times what the card spends on average",
+            "rule_round_amount": f"The amount is exactly one of {listed(self.round_amounts)} dollars",
+            "rule_risky_category": f"The merchant belongs to a category with much fraud: {listed(self.risky_categories)}",
+        }
 
 
 DEFAULT_RULES = RuleConfig()
@@ -99,7 +100,7 @@ def apply_rules(df: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
     df = df.withColumn(
         "rule_based_prediction", flag(F.col("rules_triggered") >= cfg.min_rules_for_fraud)
     )
-    added_helpers = [c for c in ACTIVITY_COLUMNS if c not in had and c != "txn_count_1h"]
+    added_helpers = [c for c in (*ACTIVITY_COLUMNS, *SLOT_COLUMNS) if c not in had and c != "txn_count_1h"]
     return df.drop(*added_helpers)
 
 
@@ -118,7 +119,8 @@ def rule_explanations(scored: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> Dat
     The description table has five rows, so it is a literal map lookup
     rather than a join.
     """
-    desc = F.create_map(*[x for name in RULE_NAMES for x in (F.lit(name), F.lit(cfg.descriptions[name]))])
+    described = cfg.descriptions()
+    desc = F.create_map(*[x for name in RULE_NAMES for x in (F.lit(name), F.lit(described[name]))])
     reasons = scored.select(
         "txn_id",
         F.explode(

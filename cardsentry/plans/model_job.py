@@ -5,22 +5,20 @@ whole table (as the production job does, so the whole-table encodings see
 test rows), the time split, zero-filled model input, SMOTE on the
 labelled training rows, standardisation with the oversampled rows'
 statistics, a 300-tree boosted model, and the predictions table of the
-test split.  It writes:
+test split.  Each step writes its result to a folder of its own run:
 
-* ``rows``        every transaction with rules, features and split (a
-                  written table, which also cuts the lineage)
+* ``rows``        every transaction with rules, features and split
 * ``balanced``    the oversampled training rows
-* ``model``       the fitted ``PipelineModel`` (scaler, assembler, trees)
-* ``scaler``      (feature, mean, scale) and ``features`` (position, feature)
-* ``predictions`` every test row and column, overwriting earlier output
+* ``model``       the fitted ``PipelineModel`` (scaler, assembler, trees), with
+                  ``scaler`` (feature, mean, scale) and ``features`` (position, feature)
+* ``predictions`` every test row with every rule flag, feature and verdict
 
-A fitted run is kept per Spark application and data folder, so the
-queries that inspect the model reuse one fit.
+Within a Spark application a step is reused as long as the transaction files
+are the same in name, size and time, and so are the settings of the fit.
 """
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -33,18 +31,19 @@ from cardsentry.operators import rules
 from cardsentry.operators.card_activity import with_card_activity
 from cardsentry.operators.events import SLOT_COLUMNS
 from cardsentry.operators.oversampling import class_balance, smote
-from cardsentry.operators.reports import PREDICTION_COLUMNS
+from cardsentry.operators.reports import probability_threshold_sweep, verdict_disagreements
 from cardsentry.operators.split import temporal_split
 from cardsentry.sources.predictions import read_predictions, write_predictions
-from cardsentry.sources.storage import output_location
-from cardsentry.sources.transactions import load_transactions_table
+from cardsentry.sources.storage import input_version, new_output
+from cardsentry.sources.transactions import TRANSACTIONS_TABLE, load_transactions_table, table_path
 
 ROW_KEYS = ("txn_id", "split", "row_idx")
 
 
 @dataclass
 class BatchRun:
-    data_dir: str
+    """A fitted model and the folder where it is saved."""
+
     base: str
     features: list
     stats: list
@@ -54,30 +53,29 @@ class BatchRun:
         return f"{self.base}/{name}"
 
 
-_RUNS: dict = {}
-
-
-def _run_key(spark: SparkSession, data_dir: str):
-    return (spark.sparkContext.applicationId, os.path.abspath(data_dir))
-
+_KEPT: dict = {}
 
-_WRITTEN: set = set()
 
+def _once(spark: SparkSession, data_dir: str, step: tuple, make):
+    """``make()``, or its earlier result for the same application, transaction files and step."""
+    version = input_version(spark, table_path(data_dir, TRANSACTIONS_TABLE))
+    key = (spark.sparkContext.applicationId, version, *step)
+    if key not in _KEPT:
+        _KEPT[key] = make()
+    return _KEPT[key]
 
-def build_rows(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Rules, features and split on every transaction, written to ``path``.
 
-    Written once per Spark application; later calls read the table.
-    """
-    key = _run_key(spark, data_dir) + (path,)
-    if key not in _WRITTEN:
+def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction with its rule columns, features and split, read from a written table."""
+    def write() -> str:
+        path = f"{new_output(spark, 'batch', data_dir)}/rows"
         # Per-card statistics once, shared by the rule and feature stages.
         txns = with_card_activity(load_transactions_table(spark, data_dir))
-        enriched = feat.engineer_features(rules.apply_rules(txns))
-        split = temporal_split(enriched)
-        split.drop(*SLOT_COLUMNS).write.mode("overwrite").parquet(path)
-        _WRITTEN.add(key)
-    return spark.read.parquet(path)
+        split = temporal_split(feat.engineer_features(rules.apply_rules(txns)))
+        split.drop(*SLOT_COLUMNS, "card_mean_amt").write.parquet(path)
+        return path
+
+    return spark.read.parquet(_once(spark, data_dir, ("rows",), write))
 
 
 def model_input(rows: DataFrame, features: list) -> DataFrame:
@@ -91,82 +89,91 @@ def training_rows(rows: DataFrame, features: list) -> DataFrame:
     return prepared.filter(F.col("is_fraud").isNotNull()).select("txn_id", "is_fraud", *features)
 
 
+def balanced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled training rows and the synthetic fraud rows, read from a written table."""
+    def write() -> str:
+        path = f"{new_output(spark, 'batch', data_dir)}/balanced"
+        rows = split_rows(spark, data_dir)
+        features = feat.select_features(rows.columns)
+        balanced = smote(training_rows(rows, features), features)
+        # A fixed total order (a distributed sort) makes the written training
+        # rows, and so the fitted trees, the same on every run over the same data.
+        balanced.orderBy(F.col("txn_id").asc_nulls_last(), *features).write.parquet(path)
+        return path
+
+    return spark.read.parquet(_once(spark, data_dir, ("balanced",), write))
+
+
+def scaling(spark: SparkSession, data_dir: str) -> list:
+    """(feature, mean, scale) over the oversampled training rows."""
+    balanced = balanced_rows(spark, data_dir)
+    return _once(spark, data_dir, ("scaler",), lambda: clf.scaler_statistics(balanced, feat.select_features(balanced.columns)))
+
+
 def fit_batch(spark: SparkSession, data_dir: str, trees: int = clf.TREES) -> BatchRun:
-    """Run (or reuse) the batch fit for ``data_dir``."""
-    key = _run_key(spark, data_dir) + (trees,)
-    if key in _RUNS:
-        return _RUNS[key]
-    base = output_location(spark, "batch", data_dir)
-    rows = build_rows(spark, data_dir, f"{base}/rows")
-    features = feat.select_features(rows.columns)
-    balanced = smote(training_rows(rows, features), features)
-    # A fixed total order (a distributed sort) makes the written training
-    # rows, and so the fitted trees, the same on every run over the same data.
-    ordered = balanced.orderBy(F.col("txn_id").asc_nulls_last(), *features)
-    ordered.write.mode("overwrite").parquet(f"{base}/balanced")
-    balanced = spark.read.parquet(f"{base}/balanced")
-    stats = clf.scaler_statistics(balanced, features)
-    model = clf.fit_classifier(balanced, features, stats, trees=trees)
-    model.write().overwrite().save(f"{base}/model")
-    spark.createDataFrame(stats, "feature string, mean double, scale double").coalesce(1).write.mode(
-        "overwrite").parquet(f"{base}/scaler")
-    spark.createDataFrame(list(enumerate(features)), "position int, feature string").coalesce(1).write.mode(
-        "overwrite").parquet(f"{base}/features")
-    run = BatchRun(data_dir=data_dir, base=base, features=features, stats=stats, model=model)
-    _RUNS[key] = run
-    return run
-
-
-def held_out_input(spark: SparkSession, run: BatchRun) -> DataFrame:
+    """Fit the classifier and save it with its scaling and feature order."""
+    def fit() -> BatchRun:
+        balanced, stats = balanced_rows(spark, data_dir), scaling(spark, data_dir)
+        features = [feature for feature, _, _ in stats]
+        run = BatchRun(new_output(spark, "batch", data_dir), features, stats, clf.fit_classifier(balanced, features, stats, trees=trees))
+        run.model.write().save(run.path("model"))
+        spark.createDataFrame(stats, "feature string, mean double, scale double").coalesce(1).write.parquet(run.path("scaler"))
+        spark.createDataFrame(list(enumerate(features)), "position int, feature string").coalesce(1).write.parquet(
+            run.path("features"))
+        return run
+
+    return _once(spark, data_dir, ("fit", trees), fit)
+
+
+def held_out_input(spark: SparkSession, data_dir: str, run: BatchRun) -> DataFrame:
     """Model input of the test split's rows."""
-    rows = spark.read.parquet(run.path("rows")).filter(F.col("split") == "test")
-    return model_input(rows, run.features)
+    return model_input(split_rows(spark, data_dir).filter(F.col("split") == "test"), run.features)
 
 
-def batch_predictions(spark: SparkSession, run: BatchRun) -> DataFrame:
-    """Every test row with every predictions-table column."""
-    rows = spark.read.parquet(run.path("rows")).filter(F.col("split") == "test")
-    prepared = model_input(rows, run.features)
-    scored = clf.score(run.model, prepared, ["txn_id"])
-    detail = rows.select(*[c for c in PREDICTION_COLUMNS if c in rows.columns and not c.startswith("ml_")])
-    return detail.join(scored, "txn_id").select(*PREDICTION_COLUMNS)
+def scored_rows(rows: DataFrame, model: PipelineModel, features: list) -> DataFrame:
+    """``rows`` with all their columns and the model's probability, verdict and risk level."""
+    carried = rows.withColumn("_row", F.struct("*"))
+    scored = clf.score(model, feat.prepare_for_ml(carried, features, keys=("_row",)), ["_row"])
+    return scored.select("_row.*", "ml_probability", "ml_prediction", "ml_risk_level")
+
+
+def batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predictions table: written with every column of every test row, and read back."""
+    run = fit_batch(spark, data_dir)
+    path = f"{new_output(spark, 'predictions', data_dir)}"
+    test = split_rows(spark, data_dir).filter(F.col("split") == "test")
+    write_predictions(scored_rows(test, run.model, run.features), path)
+    return read_predictions(spark, path)
 
 
 def fraud_detection_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch job; returns the test split's verdicts."""
-    run = fit_batch(spark, data_dir)
-    write_predictions(batch_predictions(spark, run), run.path("predictions"))
-    pred = read_predictions(spark, run.path("predictions"))
-    return pred.select(
+    return batch_predictions(spark, data_dir).select(
         "txn_id", "row_idx", "is_fraud", "rules_triggered", "rule_based_prediction",
         "ml_prediction", "ml_probability", "ml_risk_level",
     )
 
 
-def smote_oversample(spark: SparkSession, data_dir: str, exact: bool = True) -> DataFrame:
+def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled training rows plus synthetic fraud rows, exact 5-nearest-neighbour SMOTE."""
-    base = output_location(spark, "oversampling", data_dir)
-    rows = build_rows(spark, data_dir, f"{base}/rows")
-    features = feat.select_features(rows.columns)
-    return smote(training_rows(rows, features), features, exact=exact)
+    return balanced_rows(spark, data_dir)
 
 
 def smote_oversample_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As smote_oversample, with neighbours from a bounded approximate search."""
-    return smote_oversample(spark, data_dir, exact=False)
+    """As smote_oversample, with neighbours from an approximate search."""
+    rows = split_rows(spark, data_dir)
+    features = feat.select_features(rows.columns)
+    return smote(training_rows(rows, features), features, exact=False)
 
 
 def class_balance_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud share of the training split before and after oversampling."""
-    base = output_location(spark, "oversampling", data_dir)
-    rows = build_rows(spark, data_dir, f"{base}/rows")
-    return class_balance(rows.filter(F.col("split") == "train"))
+    return class_balance(temporal_split(load_transactions_table(spark, data_dir)).filter(F.col("split") == "train"))
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature on the training split: values filled, then mean, std, min, max."""
-    base = output_location(spark, "oversampling", data_dir)
-    rows = build_rows(spark, data_dir, f"{base}/rows").filter(F.col("split") == "train")
+    rows = split_rows(spark, data_dir).filter(F.col("split") == "train")
     features = feat.select_features(rows.columns)
     filled = feat.prepare_for_ml(rows, features, keys=())
     raw = rows.agg(*[F.count(F.when(F.col(f).isNull() | F.isnan(F.col(f).cast("double")), 1)).alias(f) for f in features]).first()
@@ -180,15 +187,14 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature: mean and population deviation of the oversampled training rows."""
-    run = fit_batch(spark, data_dir)
-    return spark.read.parquet(run.path("scaler"))
+    return spark.createDataFrame(scaling(spark, data_dir), "feature string, mean double, scale double")
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row describing the fitted boosted-tree model and its training rows."""
     run = fit_batch(spark, data_dir)
     trees = clf.tree_model(run.model)
-    balanced = spark.read.parquet(run.path("balanced"))
+    balanced = balanced_rows(spark, data_dir)
     counts = balanced.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("is_fraud") == 1, 1)).alias("f")).first()
     return spark.createDataFrame(
         [(trees.getNumTrees, trees.getOrDefault("maxDepth"), float(trees.getOrDefault("stepSize")),
@@ -200,7 +206,7 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def logloss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-split log loss after each boosting round."""
     run = fit_batch(spark, data_dir)
-    labelled = held_out_input(spark, run).filter(F.col("is_fraud").isNotNull())
+    labelled = held_out_input(spark, data_dir, run).filter(F.col("is_fraud").isNotNull())
     losses = clf.logloss_per_round(run.model, labelled)
     return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(losses)], "round int, test_logloss double")
 
@@ -208,7 +214,7 @@ def logloss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud probability and verdict of every test transaction."""
     run = fit_batch(spark, data_dir)
-    return clf.score(run.model, held_out_input(spark, run), ["txn_id"]).select("txn_id", "ml_probability", "ml_prediction")
+    return clf.score(run.model, held_out_input(spark, data_dir, run), ["txn_id"]).select("txn_id", "ml_probability", "ml_prediction")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +237,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     model, features, _ = load_saved_model(spark, run.base)
     if features != run.features:
         raise ValueError(f"saved feature order {features} differs from {run.features}")
-    rows = held_out_input(spark, run)
+    rows = held_out_input(spark, data_dir, run)
     reloaded = clf.score(model, rows, ["txn_id"]).select("txn_id", "ml_probability")
     fitted = clf.score(run.model, rows, ["txn_id"]).select("txn_id", F.col("ml_probability").alias("_fitted"))
     return reloaded.join(fitted, "txn_id").select(
@@ -240,22 +246,11 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _batch_prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = fit_batch(spark, data_dir)
-    path = run.path("predictions")
-    write_predictions(batch_predictions(spark, run), path)
-    return read_predictions(spark, path)
-
-
 def model_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-verdict precision, recall and F1 at probability cut-offs 0.1 to 0.9."""
-    from cardsentry.operators.reports import probability_threshold_sweep
-
-    return probability_threshold_sweep(_batch_prediction_table(spark, data_dir))
+    return probability_threshold_sweep(batch_predictions(spark, data_dir))
 
 
 def rule_model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test transactions on which the rules and the model disagree."""
-    from cardsentry.operators.reports import verdict_disagreements
-
-    return verdict_disagreements(_batch_prediction_table(spark, data_dir))
+    return verdict_disagreements(batch_predictions(spark, data_dir))

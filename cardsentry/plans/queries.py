@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from cardsentry.operators import features as feat
 from cardsentry.operators import profiles, reports, rules
 from cardsentry.operators.split import split_profile, temporal_split
-from cardsentry.sources.predictions import read_predictions, write_predictions
-from cardsentry.sources.storage import output_location
+from cardsentry.sources.predictions import PredictionsMissing, read_predictions, write_predictions
+from cardsentry.sources.storage import new_output, newest_output
 from cardsentry.sources.transactions import (
     LOOKUP_REQUESTS_TABLE,
     TRANSACTIONS_TABLE,
@@ -41,22 +41,20 @@ def featured_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.engineer_features(transactions(spark, data_dir))
 
 
+def with_stand_in_verdicts(rows: DataFrame) -> DataFrame:
+    """Rows with the stand-in score and the verdict and risk level it gives."""
+    return reports.with_verdict_columns(rows.withColumn("ml_probability", reports.stand_in_probability()))
+
+
 def stand_in_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-split rows with rule verdicts and the stand-in score."""
     scored = temporal_split(scored_transactions(spark, data_dir))
-    test = scored.filter(F.col("split") == "test")
-    test = test.withColumn("ml_probability", reports.stand_in_probability())
-    test = reports.with_verdict_columns(test)
-    return test.select(*reports.PREDICTION_COLUMNS)
-
-
-def _stand_in_location(spark: SparkSession, data_dir: str) -> str:
-    return output_location(spark, "predictions_stand_in", data_dir)
+    return with_stand_in_verdicts(scored.filter(F.col("split") == "test")).select(*reports.PREDICTION_COLUMNS)
 
 
 def predictions_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored stand-in predictions table, written first if absent."""
-    path = _stand_in_location(spark, data_dir)
+    """The stand-in predictions, written as a new table and read back."""
+    path = new_output(spark, "predictions_stand_in", data_dir)
     write_predictions(stand_in_predictions(spark, data_dir), path)
     return read_predictions(spark, path)
 
@@ -158,30 +156,29 @@ def late_arrival_profile(spark, data_dir):
 
 # ---------------------------------------------------------------- features
 
-def _feature_column(name, out=None):
-    out = out or name
-
+def _feature_column(name, stage):
     def query(spark, data_dir):
-        return featured_transactions(spark, data_dir).select("txn_id", out)
+        return stage(transactions(spark, data_dir)).select("txn_id", name)
 
-    query.__name__ = name
-    query.__doc__ = f"Per transaction: ``{out}``."
+    query.__name__ = name.lower()
+    query.__doc__ = f"Per transaction: ``{name}``."
     return query
 
 
-day_of_week = _feature_column("day_of_week")
-is_weekend = _feature_column("is_weekend")
-is_night = _feature_column("is_night")
-is_morning = _feature_column("is_morning")
-txn_count_total = _feature_column("txn_count_total")
-avg_amount_expanding = _feature_column("avg_amount_expanding")
-std_amount_expanding = _feature_column("std_amount_expanding")
-amount_vs_avg_ratio = _feature_column("amount_vs_avg_ratio")
-gender_m = _feature_column("gender_m", "gender_M")
-state_frequency = _feature_column("state_frequency")
-category_frequency = _feature_column("category_frequency")
-city_pop_log = _feature_column("city_pop_log")
-age = _feature_column("age")
+day_of_week = _feature_column("day_of_week", feat.with_time_features)
+is_weekend = _feature_column("is_weekend", feat.with_time_features)
+is_night = _feature_column("is_night", feat.with_time_features)
+is_morning = _feature_column("is_morning", feat.with_time_features)
+txn_count_total = _feature_column("txn_count_total", feat.with_card_features)
+avg_amount_expanding = _feature_column("avg_amount_expanding", feat.with_card_features)
+std_amount_expanding = _feature_column("std_amount_expanding", feat.with_card_features)
+amount_vs_avg_ratio = _feature_column("amount_vs_avg_ratio", feat.with_card_features)
+gender_m = _feature_column("gender_M", feat.with_holder_features)
+state_frequency = _feature_column("state_frequency", lambda txns: feat.with_frequency_features(txns, columns=("state",)))
+category_frequency = _feature_column(
+    "category_frequency", lambda txns: feat.with_frequency_features(txns, columns=("category",)))
+city_pop_log = _feature_column("city_pop_log", feat.with_holder_features)
+age = _feature_column("age", feat.with_holder_features)
 
 ENGINEERED_COLUMNS = (
     "trans_datetime", "hour", "day_of_week", "is_weekend", "is_night", "is_morning",
@@ -197,8 +194,7 @@ def engineer_features(spark, data_dir):
 
 def select_features(spark, data_dir):
     """The ordered model input features present after feature engineering."""
-    cols = featured_transactions(spark, data_dir).columns
-    names = feat.select_features(cols)
+    names = feat.engineered_features(read_table(spark, data_dir, TRANSACTIONS_TABLE).columns)
     return spark.createDataFrame(list(enumerate(names)), "position int, feature string")
 
 
@@ -228,13 +224,12 @@ def export_predictions(spark, data_dir):
 
 
 def load_predictions(spark, data_dir):
-    """Read the predictions table back, writing it first when absent."""
-    path = _stand_in_location(spark, data_dir)
-    try:
-        return read_predictions(spark, path)
-    except FileNotFoundError:
-        write_predictions(stand_in_predictions(spark, data_dir), path)
-        return read_predictions(spark, path)
+    """Export the predictions, then read the newest exported table back."""
+    export_predictions(spark, data_dir)
+    path = newest_output(spark, "predictions_stand_in", data_dir)
+    if path is None:
+        raise PredictionsMissing(f"no predictions were exported for {data_dir}")
+    return read_predictions(spark, path)
 
 
 def risk_level(spark, data_dir):
@@ -274,16 +269,20 @@ def approach_comparison(spark, data_dir):
 
 def run_summary(spark, data_dir):
     """Dataset size and fraud rate, split sizes, both F1 scores and the gain."""
-    txns = transactions(spark, data_dir)
-    data = txns.agg(
-        F.count(F.lit(1)).cast("bigint").alias("dataset_rows"),
-        F.avg(F.col("is_fraud").cast("double")).alias("dataset_fraud_rate"),
+    rows = with_stand_in_verdicts(temporal_split(scored_transactions(spark, data_dir)))
+    test, labelled = F.col("split") == "test", F.col("is_fraud").isNotNull()
+    right = {a: test & labelled & (F.col(c) == 1) & (F.col("is_fraud") == 1) for a, c in reports.APPROACHES}
+    flagged = {a: test & labelled & (F.col(c) == 1) for a, c in reports.APPROACHES}
+    count = lambda condition, name: F.count(F.when(condition, 1)).alias(name)
+    data = rows.agg(
+        F.count(F.lit(1)).alias("dataset_rows"), F.avg(F.col("is_fraud").cast("double")).alias("dataset_fraud_rate"),
+        count(~test, "train"), count(test, "test"), count(test & (F.col("is_fraud") == 1), "frauds"),
+        *[count(c, f"right_{a}") for a, c in right.items()], *[count(c, f"flagged_{a}") for a, c in flagged.items()],
     ).first()
-    sizes = {r["split"]: r["rows"] for r in split_profile(temporal_split(txns)).collect()}
-    f1 = {r["approach"]: r["f1"] for r in classification_metrics(spark, data_dir).collect()}
+    f1 = {a: 2 * data[f"right_{a}"] / max(data["frauds"] + data[f"flagged_{a}"], 1) for a, _ in reports.APPROACHES}
     gain = 0.0 if f1["rules"] == 0 else (f1["ml"] - f1["rules"]) / f1["rules"] * 100.0
     return spark.createDataFrame(
-        [(data["dataset_rows"], data["dataset_fraud_rate"], sizes.get("train", 0), sizes.get("test", 0),
+        [(data["dataset_rows"], data["dataset_fraud_rate"], data["train"], data["test"],
           f1["rules"], f1["ml"], gain)],
         "dataset_rows bigint, dataset_fraud_rate double, train_rows bigint, test_rows bigint, "
         "f1_rules double, f1_ml double, f1_gain_pct double",
@@ -312,7 +311,7 @@ def load_transactions(spark, data_dir):
     """Parse the uploaded CSV lines; write the typed table and the rejected lines."""
     from cardsentry.sources.uploads import LOADED_COLUMNS, write_loaded_uploads
 
-    base = output_location(spark, "uploads", data_dir)
+    base = new_output(spark, "uploads", data_dir)
     write_loaded_uploads(read_table(spark, data_dir, UPLOAD_LINES_TABLE), f"{base}/loaded", f"{base}/rejected")
     return spark.read.parquet(f"{base}/loaded").select(*LOADED_COLUMNS)
 
@@ -327,7 +326,7 @@ def export_file_audit(spark, data_dir):
 def _ingest_tables(spark, data_dir):
     from cardsentry.sources.ingest import write_ingest
 
-    base = output_location(spark, "ingest", data_dir)
+    base = new_output(spark, "ingest", data_dir)
     write_ingest(read_table(spark, data_dir, TRANSACTIONS_TABLE), f"{base}/clean", f"{base}/quarantine")
     return f"{base}/clean", f"{base}/quarantine"
 
@@ -352,7 +351,7 @@ def incremental_ingest(spark, data_dir, max_files: int = 1000):
     """File-by-file ingest over several runs; returns the clean table."""
     from cardsentry.sources.ingest import CLEAN_COLUMNS, ingest_all
 
-    state = output_location(spark, "incremental", data_dir)
+    state = new_output(spark, "incremental", data_dir)
     ingest_all(spark, read_table(spark, data_dir, TRANSACTIONS_TABLE), state, max_files)
     return spark.read.parquet(f"{state}/clean").select(*CLEAN_COLUMNS)
 

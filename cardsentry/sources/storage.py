@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -45,12 +47,46 @@ def output_location(spark: SparkSession, kind: str, source: str | None = None) -
     return "/".join(p.rstrip("/") for p in parts)
 
 
+def new_output(spark: SparkSession, kind: str, source: str | None = None) -> str:
+    """A folder for one run's output.
+
+    Every run has its own, named by its start, so nothing that an earlier
+    result still reads is ever replaced.
+    """
+    started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{output_location(spark, kind, source)}/{started}-{uuid.uuid4().hex[:8]}"
+
+
+def newest_output(spark: SparkSession, kind: str, source: str | None = None, table: str = "") -> str | None:
+    """The latest run's finished ``table`` under ``output_location``, None if there is none."""
+    folder = output_location(spark, kind, source)
+    if not path_exists(spark, folder):
+        return None
+    files, path = _file_system(spark, folder)
+    runs = sorted((s.getPath().toString() for s in files.listStatus(path)), reverse=True)
+    tables = (f"{run}/{table}".rstrip("/") for run in runs)
+    return next((t for t in tables if path_exists(spark, f"{t}/_SUCCESS")), None)
+
+
+def input_version(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of all files at ``path``; it changes when the data does."""
+    files, root = _file_system(spark, path)
+    found, seen = files.listFiles(root, True), []
+    while found.hasNext():
+        status = found.next()
+        seen.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(seen)).encode()).hexdigest()
+
+
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    files, hpath = _file_system(spark, path)
+    return bool(files.exists(hpath))
 
 
 _SHIPPED: set = set()

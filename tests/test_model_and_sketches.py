@@ -38,7 +38,7 @@ def test_scaled_training_rows_have_zero_mean_unit_deviation(spark, sf001, run):
 
     from cardsentry.operators.classifier import scale_rows
 
-    balanced = spark.read.parquet(run.path("balanced"))
+    balanced = mj.balanced_rows(spark, sf001)
     scaled = scale_rows(balanced, run.stats)
     agg = scaled.agg(*[F.avg(f).alias(f"m_{f}") for f in run.features],
                      *[F.stddev_pop(f).alias(f"s_{f}") for f in run.features]).first()
