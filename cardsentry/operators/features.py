@@ -106,6 +106,18 @@ def with_frequency_features(df: DataFrame, fit_on: DataFrame | None = None, colu
     return df
 
 
+def with_frequencies_within(df: DataFrame, group: str, columns=FREQUENCY_ENCODED) -> DataFrame:
+    """As ``with_frequency_features``, with the shares taken among the rows of the same ``group``."""
+    totals = df.groupBy(F.col(group).alias("_group")).agg(F.count(F.lit(1)).alias("_total"))
+    for c in columns:
+        shares = df.filter(F.col(c).isNotNull()).groupBy(F.col(group).alias("_group"), F.col(c).alias("_value")).agg(
+            F.count(F.lit(1)).alias("_n"))
+        shares = shares.join(totals, "_group").select("_group", "_value", (F.col("_n") / F.col("_total")).alias(f"{c}_frequency"))
+        same = (F.col(group) == F.col("_group")) & (F.col(c) == F.col("_value"))
+        df = df.join(shares, same, "left").drop("_group", "_value")
+    return df
+
+
 def with_holder_features(df: DataFrame) -> DataFrame:
     """Add ``gender_M``, ``city_pop_log`` and, where ``dob`` exists, ``age``."""
     df = with_event_time(df).withColumns({

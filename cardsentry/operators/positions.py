@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsentry.sources.storage import shared_dir
+
 
 def global_positions(
     df: DataFrame,
@@ -62,3 +64,20 @@ def time_buckets(ts: Column, tie: Column) -> list:
 def key_buckets(key: Column, bits: int = 16) -> list:
     """Buckets of consecutive ``key`` values, for ordering by one key."""
     return [F.shiftright(key, bits)]
+
+
+def running_sums(table: DataFrame, group: str, order: str, values: list) -> DataFrame:
+    """Add ``<value>_so_far``: sums within ``group`` up to and including the row, by ``order``.
+
+    ``table`` has one row per (group, order).  Rows are range-partitioned and
+    kept on shared storage, each partition is summed, and the few partition
+    sums give every partition its start, so no group is scanned by one task.
+    """
+    shared_dir(table.sparkSession)
+    ranged = table.repartitionByRange(group, order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy(group, "_part").agg(*[F.sum(v).alias(v) for v in values]).select(
+        group, "_part", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_before_{v}") for v in values])
+    within = Window.partitionBy(group, "_part").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.join(starts, [group, "_part"])
+    return summed.select(*table.columns, *[(F.col(f"_before_{v}") + F.sum(v).over(within)).alias(f"{v}_so_far") for v in values])

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 import math
 import os
 
@@ -235,7 +236,11 @@ def test_report_page_has_every_section(spark, sf001):
     sections = {}
     for r in rows:
         sections.setdefault(r["section"], {})[r["item"]] = r["value"]
-    assert set(sections) == {"kpi", "comparison", "confusion", "sample", "lookup"}
+    assert set(sections) == {"kpi", "label", "comparison", "confusion", "sample", "lookup", "transaction"}
+    assert sections["label"]["1"] == sections["kpi"]["fraud_count"]
+    shown = [json.loads(r["details"]) for r in rows if r["section"] == "transaction"]
+    assert len(shown) == sections["lookup"]["ok"]
+    assert all({"txn_id", "amt", "rule_verdict", "ml_verdict"} <= set(d) for d in shown)
     kpi = q.overview_kpis(spark, sf001).first()
     assert sections["kpi"]["total"] == kpi["total"]
     assert set(sections["confusion"]) == {f"{a}.{c}" for a in ("rules", "ml") for c in ("tn", "fp", "fn", "tp")}
