@@ -37,7 +37,7 @@ PER_LANGUAGE, PASSAGE = 400, 1_500
 SEQUENCES, SEQUENCE_WORDS, STRETCH = 2_000, 64, 16
 STEPS, RATE = 80, 0.3
 #: Words labelled together, and word types whose scores a Python process remembers.
-BLOCK_WORDS, REMEMBERED = 1_000_000, 400_000
+BLOCK_WORDS, REMEMBERED = 250_000, 150_000
 
 
 _WORD, _SETTLED_WORD = re.compile(r"[^\W\d_]+"), re.compile(f"[{settled('L')}]+")
