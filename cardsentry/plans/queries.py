@@ -323,37 +323,29 @@ def export_file_audit(spark, data_dir):
     return audit(read_table(spark, data_dir, UPLOAD_LINES_TABLE))
 
 
-def _ingest_tables(spark, data_dir):
-    from cardsentry.sources.ingest import write_ingest
+def ingest_card_txns(spark, data_dir):
+    """Validated, deduplicated transactions written partitioned by event date; rejects are set aside."""
+    from cardsentry.sources.ingest import CLEAN_COLUMNS, write_ingest
 
     base = new_output(spark, "ingest", data_dir)
     write_ingest(read_table(spark, data_dir, TRANSACTIONS_TABLE), f"{base}/clean", f"{base}/quarantine")
-    return f"{base}/clean", f"{base}/quarantine"
-
-
-def ingest_card_txns(spark, data_dir):
-    """Validated, deduplicated transactions written partitioned by event date."""
-    from cardsentry.sources.ingest import CLEAN_COLUMNS
-
-    clean, _ = _ingest_tables(spark, data_dir)
-    return spark.read.parquet(clean).select(*CLEAN_COLUMNS)
+    return spark.read.parquet(f"{base}/clean").select(*CLEAN_COLUMNS)
 
 
 def quarantine_bad_rows(spark, data_dir):
     """Every rejected delivery with the first check it failed."""
-    from cardsentry.sources.ingest import QUARANTINE_COLUMNS
+    from cardsentry.sources.ingest import ingest
 
-    _, quarantine = _ingest_tables(spark, data_dir)
-    return spark.read.parquet(quarantine).select(*QUARANTINE_COLUMNS)
+    return ingest(read_table(spark, data_dir, TRANSACTIONS_TABLE))[1]
 
 
 def incremental_ingest(spark, data_dir, max_files: int = 1000):
     """File-by-file ingest over several runs; returns the clean table."""
-    from cardsentry.sources.ingest import CLEAN_COLUMNS, ingest_all
+    from cardsentry.sources.ingest import CLEAN_COLUMNS, ingest_all, read_clean
 
-    state = new_output(spark, "incremental", data_dir)
-    ingest_all(spark, read_table(spark, data_dir, TRANSACTIONS_TABLE), state, max_files)
-    return spark.read.parquet(f"{state}/clean").select(*CLEAN_COLUMNS)
+    deliveries, state = read_table(spark, data_dir, TRANSACTIONS_TABLE), new_output(spark, "incremental", data_dir)
+    ingest_all(spark, deliveries, state, max_files)
+    return read_clean(spark, deliveries, state).select(*CLEAN_COLUMNS)
 
 
 # ---------------------------------------------------------------- sketches

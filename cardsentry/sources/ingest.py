@@ -11,9 +11,9 @@ transaction delivered more than once is kept once.
 export files not yet committed, in order of their earliest arrival,
 appends their new transactions and only then records the files as
 committed.  A run that stops before the commit is simply repeated: rows
-already in the clean or quarantine table are recognised by ``txn_id``
-(within their event dates, so only those partitions are read) and not
-added again.
+already in the clean or quarantine table are recognised by ``txn_id`` and not
+added again.  Only the clean table's partitions of the arriving event dates
+are read for that.
 """
 
 from __future__ import annotations
@@ -62,20 +62,20 @@ def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def ingest(deliveries: DataFrame) -> tuple:
-    """(clean, quarantine) DataFrames of all deliveries."""
-    checked = with_ingest_checks(distinct_deliveries(deliveries))
-    return clean_rows(checked), quarantine_rows(checked)
+    """(clean, quarantine) DataFrames of all deliveries.
+
+    Copies of a delivery pass or fail alike, so each side removes its own.
+    """
+    checked = with_ingest_checks(deliveries)
+    return (clean_rows(distinct_deliveries(checked.filter(F.col("reason").isNull()))),
+            quarantine_rows(distinct_deliveries(checked.filter(F.col("reason").isNotNull()))))
 
 
 def write_ingest(deliveries: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write both tables from one pass over the deliveries, replacing earlier output."""
-    checked = with_ingest_checks(distinct_deliveries(deliveries)).persist()
-    try:
-        clustered_by(clean_rows(checked), "event_date", "txn_id").write.mode("overwrite").partitionBy(
-            "event_date").parquet(clean_path)
-        quarantine_rows(checked).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        checked.unpersist()
+    """Write both tables."""
+    clean, quarantine = ingest(deliveries)
+    clustered_by(clean, "event_date", "txn_id").write.partitionBy("event_date").parquet(clean_path)
+    quarantine.write.parquet(quarantine_path)
 
 
 # ------------------------------------------------------------ incremental
@@ -112,16 +112,14 @@ def ingest_increment(spark: SparkSession, deliveries: DataFrame, state_dir: str,
     ]
     if not batch:
         return 0
-    picked = F.broadcast(spark.createDataFrame([(f,) for f in batch], "export_file string"))
-    arriving = deliveries.join(picked, "export_file", "left_semi")
-    checked = with_ingest_checks(distinct_deliveries(arriving))
-    new_clean = clean_rows(checked)
-    new_bad = quarantine_rows(checked)
+    # Literal names reach the scan, which skips row groups of other files.
+    new_clean, new_bad = ingest(deliveries.filter(F.col("export_file").isin(batch)))
     if path_exists(spark, clean_path):
-        seen = spark.read.parquet(clean_path).select("event_date", "txn_id")
-        new_clean = new_clean.join(seen, ["event_date", "txn_id"], "left_anti")
+        dates = [r["event_date"] for r in new_clean.select("event_date").distinct().collect()]
+        seen = spark.read.schema(new_clean.schema).parquet(clean_path).filter(F.col("event_date").isin(dates))
+        new_clean = new_clean.join(seen.select("event_date", "txn_id"), ["event_date", "txn_id"], "left_anti")
     if path_exists(spark, quarantine_path):
-        seen_bad = spark.read.parquet(quarantine_path).select("txn_id")
+        seen_bad = spark.read.schema(new_bad.schema).parquet(quarantine_path).select("txn_id")
         new_bad = new_bad.join(seen_bad, "txn_id", "left_anti")
     # Rows now valid but quarantined earlier cannot occur: copies are identical.
     clustered_by(new_clean, "event_date", "txn_id").write.mode("append").partitionBy("event_date").parquet(clean_path)
@@ -137,3 +135,8 @@ def ingest_all(spark: SparkSession, deliveries: DataFrame, state_dir: str, max_f
     """Run increments until every file is committed."""
     while ingest_increment(spark, deliveries, state_dir, max_files):
         pass
+
+
+def read_clean(spark: SparkSession, deliveries: DataFrame, state_dir: str) -> DataFrame:
+    """The clean table of an incremental ingest, typed as its deliveries make it even when no row is in it."""
+    return spark.read.schema(ingest(deliveries)[0].schema).parquet(f"{state_dir}/clean")

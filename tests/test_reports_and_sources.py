@@ -1,6 +1,7 @@
 """Reports, lookups, CSV uploads, predictions storage, ingest and SMOTE."""
 
 import csv
+import datetime
 import io
 import json
 import math
@@ -173,6 +174,21 @@ def test_incremental_ingest_survives_a_stop(spark, tmp_path):
     assert sorted(r["txn_id"] for r in spark.read.parquet(f"{state}/quarantine").collect()) == [99]
 
 
+def test_incremental_ingest_may_begin_with_a_file_of_rejects(spark, tmp_path, capsys):
+    rows = [txn("bad", txn_id=1, export_file="a.csv", ingested_at=datetime.datetime(2025, 1, 1))]
+    rows += [txn(f"2025-01-0{i} 10:00:00", txn_id=i, export_file=f"f{i}.csv", ingested_at=datetime.datetime(2025, 1, i)) for i in (2, 3, 4)]
+    rows += [dict(rows[1], export_file="g.csv", ingested_at=datetime.datetime(2025, 1, 9))]
+    deliveries, state = frame(spark, rows), str(tmp_path / "state")
+    runs = 0
+    while ingest.ingest_increment(spark, deliveries, state, max_files=1):
+        runs += 1
+    assert runs == 5
+    clean = ingest.read_clean(spark, deliveries, state)
+    assert sorted(r["txn_id"] for r in clean.collect()) == [2, 3, 4]
+    clean.filter(F.col("event_date").isin([datetime.date(2025, 1, 2)])).explain()
+    assert "PartitionFilters: [isnotnull(event_date" in capsys.readouterr().out
+
+
 # ------------------------------------------------------- SMOTE and scaling
 
 FEATS = ["f1", "f2", "f3"]
