@@ -16,8 +16,10 @@ from __future__ import annotations
 import re
 import sys
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -84,11 +86,21 @@ class _Types(dict):
         return number
 
 
-def _type_scores(weights: np.ndarray, features: list[list[int]]) -> np.ndarray:
-    """Mean feature weight per language for each word type."""
-    sizes = np.array([len(f) for f in features])
-    flat = np.fromiter((b for f in features for b in f), np.int64, sizes.sum())
-    return np.add.reduceat(weights[flat], np.cumsum(sizes) - sizes) / sizes[:, None]
+class _Features:
+    """Feature buckets of many word types, end to end."""
+
+    def __init__(self, types: Iterable[str]):
+        buckets, sizes = array("H"), array("l")
+        for word in types:
+            found = word_features(word)
+            buckets.extend(found)
+            sizes.append(len(found))
+        self.buckets, self.sizes = np.frombuffer(buckets, np.uint16), np.frombuffer(sizes, np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """Mean feature weight per language for each word type."""
+        return np.add.reduceat(weights[self.buckets], self.starts) / self.sizes[:, None].astype(weights.dtype)
 
 
 def _likelihoods(scores: np.ndarray) -> np.ndarray:
@@ -148,17 +160,14 @@ def fit(languages: list[str], passages: list[list[list[str]]], seed: int = 7) ->
     sequences, truth = _switching_sequences(passages, np.random.default_rng(seed))
     types = _Types()
     words = np.array([[types[w] for w in s] for s in sequences])
-    features = [word_features(w) for w in types]
-    sizes = np.array([len(f) for f in features])
-    flat = np.fromiter((b for f in features for b in f), np.int64, sizes.sum())
-    owner = np.repeat(np.arange(len(types)), sizes)
+    features = _Features(types)
     count = len(languages)
     weights, moves = np.zeros((BUCKETS, count)), np.zeros((count, count))
     squares = [np.full_like(weights, 1e-8), np.full_like(moves, 1e-8)]
     right = np.eye(count)[truth]
     right_moves = np.einsum("sti,stj->ij", right[:, :-1], right[:, 1:])
     for _ in range(STEPS):
-        likelihood = _likelihoods(_type_scores(weights, features)[words])
+        likelihood = _likelihoods(features.scores(weights)[words])
         step = np.exp(moves)
         forward, backward = np.empty_like(likelihood), np.ones_like(likelihood)
         state = likelihood[:, 0]
@@ -173,9 +182,9 @@ def fit(languages: list[str], passages: list[list[list[str]]], seed: int = 7) ->
         pairs = forward[:, :-1, :, None] * step * (likelihood * backward)[:, 1:, None, :]
         pairs /= pairs.sum((2, 3), keepdims=True)
         per_type = np.stack([np.bincount(words.ravel(), (right - chance)[..., k].ravel(), len(types)) for k in range(count)], 1)
-        per_type /= sizes[:, None]
+        per_type /= features.sizes[:, None]
         slopes = [
-            np.stack([np.bincount(flat, per_type[owner, k], BUCKETS) for k in range(count)], 1),
+            np.stack([np.bincount(features.buckets, np.repeat(per_type[:, k], features.sizes), BUCKETS) for k in range(count)], 1),
             right_moves - pairs.sum((0, 1)),
         ]
         for values, slope, square in zip((weights, moves), slopes, squares):
@@ -228,8 +237,8 @@ class _Labeller:
         known = len(self.types)
         numbers = np.fromiter((n for words in texts for n in map(self.types.__getitem__, words)), np.int64, sizes.sum())
         if len(self.types) > known:
-            new = [word_features(w) for w in list(self.types)[known:]]
-            self.scores = np.concatenate([self.scores, _type_scores(self.model.weights, new)])
+            new = _Features(islice(self.types, known, None))
+            self.scores = np.concatenate([self.scores, new.scores(self.model.weights)])
         return label_words(_likelihoods(self.scores[numbers]), sizes, self.model.moves), sizes
 
 

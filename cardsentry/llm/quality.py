@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,10 +139,10 @@ def learn_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
         return None
     fitted = LogisticRegression(maxIter=40, regParam=1e-3, labelCol="label").fit(learning)
     weights = fitted.coefficients.toArray()
-    held = examples.filter("held").select("label", "features").toPandas()
+    margin = vector_to_array("rawPrediction")[1] - fitted.intercept
+    held = fitted.transform(examples.filter("held")).select("label", margin.alias("score")).toPandas()
     examples.unpersist()
-    scores = np.array([v.dot(weights) for v in held["features"]])
-    good = held["label"].to_numpy() == 1
+    scores, good = held["score"].to_numpy(), held["label"].to_numpy() == 1
     slope, offset = (1.0, fitted.intercept) if good.all() or not good.any() else _calibrated(scores, good)
     return QualityModel(weights.astype(np.float32), slope, offset)
 
