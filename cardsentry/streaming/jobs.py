@@ -10,19 +10,18 @@ doubles anything.
   hour) a running count, watermarked on arrival time; an hour is final
   once arrivals are more than 24 hours past its end, and its alert is
   emitted then, exactly once.
-* ``rule_scoring``      keeps the rule-scored transaction table current.
-  State tables are partitioned by card bucket; a micro-batch appends its
-  new transactions and rescores only the buckets it touched (a card's
-  whole-table mean and hour counts can change any of its rows), which
-  replaces those rows by ``txn_id``.  Per (bucket, day) KPI parts are
-  rewritten with them, so the daily counters stay current, late rows
-  included.
-* ``model_scoring``     scores each arriving transaction with the saved
-  model; features use the card's rows that arrived so far.
-
-Replaying a micro-batch (after a failure) is harmless: rows already in the
-transaction table are recognised by ``txn_id`` and rescoring a bucket is a
-pure function of that table.
+* ``rule_scoring``      keeps the rule-scored transaction table current.  A
+  micro-batch rescores the cards it brings rows for and appends a new version
+  of each row whose values changed; a reader takes the newest version per
+  ``txn_id``.  What the changes add to or take from a day's counters is
+  appended with them, so late rows move the counters of their own day.
+* ``model_scoring``     scores each arriving transaction once with the saved
+  model, on features from the rows that arrived before it and itself.
+
+Redelivered transactions are dropped by the stream's own state (one id each;
+a RocksDB state store suits large streams).  Every micro-batch writes its own
+``batch_id`` partitions, so repeating one after a failure replaces what it
+wrote before.
 """
 
 from __future__ import annotations
@@ -31,14 +30,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cardsentry.operators import classifier as clf
 from cardsentry.operators import features as feat
 from cardsentry.operators import rules
-from cardsentry.operators.events import SLOT_COLUMNS, with_event_time
+from cardsentry.operators.events import with_event_time
+from cardsentry.operators.positions import running_sums
 from cardsentry.sources.storage import path_exists, ship_package
 
-CARD_BUCKETS = 64
 ARRIVAL_LIMIT_HOURS = 24
 ALERT_THRESHOLD = 5
 RULE_STREAM_COLUMNS = (
@@ -46,11 +46,6 @@ RULE_STREAM_COLUMNS = (
 )
 
 
-def card_bucket(col: str = "cc_num"):
-    """Bucket of a card number; a card's rows always share one bucket."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(CARD_BUCKETS)).cast("int")
-
-
 # ------------------------------------------------------------------ alerts
 
 _ALERT_OUT = "cc_num long, hour_start timestamp_ntz, transactions long"
@@ -116,98 +111,168 @@ class RuleStateTables:
     def __init__(self, state_dir: str):
         self.txns = f"{state_dir}/transactions"
         self.scored = f"{state_dir}/scored"
-        self.kpi_parts = f"{state_dir}/daily_parts"
+        self.kpi_changes = f"{state_dir}/daily_changes"
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Append the micro-batch's rows, or replace them if it is repeated."""
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def _before(spark: SparkSession, path: str, batch_id: int, schema) -> DataFrame:
+    """What earlier micro-batches wrote."""
+    known = StructType([*schema, StructField("batch_id", LongType())])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], known)
+    return spark.read.schema(known).option("basePath", path).parquet(path).filter(F.col("batch_id") < batch_id)
+
 
+def _newest(versions: DataFrame) -> DataFrame:
+    """The last version of every transaction."""
+    columns = [c for c in versions.columns if c not in ("txn_id", "batch_id")]
+    return versions.groupBy("txn_id").agg(F.max_by(F.struct(*columns), "batch_id").alias("_row")).select("txn_id", "_row.*")
 
-def _overwrite_buckets(df: DataFrame, path: str, partition: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
 
+_KPI_COLUMNS = ("transactions", "frauds", "flagged", "flagged_frauds")
+_VERSION_COLUMNS = ("cc_num", "trans_datetime", "is_fraud", *RULE_STREAM_COLUMNS[1:])
+_TXN_COLUMNS = ("txn_id", "cc_num", "trans_datetime", "hour", "amt", "category", "is_fraud")
 
-def rescore_buckets(spark: SparkSession, tables: RuleStateTables, buckets: DataFrame) -> None:
-    """Recompute rule columns and daily KPI parts for the given card buckets."""
-    txns = spark.read.parquet(tables.txns).join(F.broadcast(buckets), "bucket", "left_semi")
-    scored = rules.apply_rules(txns.drop("bucket")).withColumn("bucket", card_bucket())
-    scored = scored.drop(*SLOT_COLUMNS, "card_mean_amt").persist()
-    try:
-        _overwrite_buckets(scored, tables.scored, "bucket")
-        parts = scored.groupBy("bucket", F.to_date("trans_datetime").alias("event_date")).agg(
-            F.count(F.lit(1)).alias("transactions"),
-            F.count(F.when(F.col("is_fraud") == 1, 1)).alias("frauds"),
-            F.count(F.when(F.col("rule_based_prediction") == 1, 1)).alias("flagged"),
-            F.count(F.when((F.col("rule_based_prediction") == 1) & (F.col("is_fraud") == 1), 1)).alias(
-                "flagged_frauds"),
-        )
-        _overwrite_buckets(parts, tables.kpi_parts, "bucket")
-    finally:
-        scored.unpersist()
+
+def _counted(rows: DataFrame, sign: int) -> DataFrame:
+    fraud, flagged = F.col("is_fraud") == 1, F.col("rule_based_prediction") == 1
+    tests = (F.lit(True), fraud, flagged, fraud & flagged)
+    return rows.select(F.to_date("trans_datetime").alias("event_date"),
+                       *[F.when(t, sign).otherwise(0).alias(c) for c, t in zip(_KPI_COLUMNS, tests)])
 
 
 def rule_scoring_batch(tables: RuleStateTables):
-    """The foreachBatch function of the rule-scoring stream."""
+    """The foreachBatch function of the rule-scoring stream; its input holds no redeliveries."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        arrived = batch.dropDuplicates(["txn_id"]).withColumn("bucket", card_bucket())
-        if path_exists(spark, tables.txns):
-            known = spark.read.parquet(tables.txns).select("bucket", "txn_id")
-            new = arrived.join(known, ["bucket", "txn_id"], "left_anti")
-        else:
-            new = arrived
-        new.write.mode("append").partitionBy("bucket").parquet(tables.txns)
-        touched = arrived.select("bucket").distinct()
-        rescore_buckets(spark, tables, touched)
+        _write_batch(with_event_time(batch).select(*_TXN_COLUMNS).sortWithinPartitions("cc_num"), tables.txns, batch_id)
+        new = spark.read.parquet(f"{tables.txns}/batch_id={batch_id}")
+        cards = new.select("cc_num").distinct()
+        of_cards = lambda rows: rows.join(cards, rows["cc_num"].eqNullSafe(cards["cc_num"]), "left_semi")
+        # Rows without a card depend on no other row, so only the new ones are scored.
+        earlier = _before(spark, tables.txns, batch_id, new.schema).drop("batch_id").filter(F.col("cc_num").isNotNull())
+        current = rules.apply_rules(of_cards(earlier).unionByName(new)).select("txn_id", *_VERSION_COLUMNS)
+        versions = _before(spark, tables.scored, batch_id, current.schema).filter(F.col("cc_num").isNotNull())
+        known = _newest(of_cards(versions))
+        changed = current.join(
+            known.select("txn_id", F.struct(*_VERSION_COLUMNS).alias("_old")), "txn_id", "left"
+        ).filter(~F.struct(*_VERSION_COLUMNS).eqNullSafe(F.col("_old")))
+        _write_batch(changed.select("txn_id", *_VERSION_COLUMNS), tables.scored, batch_id)
+        written = spark.read.parquet(f"{tables.scored}/batch_id={batch_id}")
+        replaced = known.join(written.select("txn_id"), "txn_id", "left_semi")
+        days = _counted(written, 1).unionByName(_counted(replaced, -1)).groupBy("event_date").agg(
+            *[F.sum(c).alias(c) for c in _KPI_COLUMNS])
+        _write_batch(days, tables.kpi_changes, batch_id)
 
     return process
 
 
+def _run(stream: DataFrame, process, checkpoint: str, available_now: bool):
+    writer = stream.dropDuplicates(["txn_id"]).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def run_rule_scoring(stream: DataFrame, state_dir: str, checkpoint: str, available_now: bool = True):
-    """Keep the scored table and daily KPI parts current; returns the query."""
-    writer = stream.writeStream.foreachBatch(rule_scoring_batch(RuleStateTables(state_dir))).option(
-        "checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """Keep the scored table and the daily counters current; returns the query."""
+    return _run(stream, rule_scoring_batch(RuleStateTables(state_dir)), checkpoint, available_now)
 
 
 def read_scored(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current rule-scored transaction table."""
-    return spark.read.parquet(RuleStateTables(state_dir).scored)
+    return _newest(spark.read.parquet(RuleStateTables(state_dir).scored))
 
 
 def read_daily_kpis(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current daily counters: the per-bucket parts summed per event date."""
-    parts = spark.read.parquet(RuleStateTables(state_dir).kpi_parts)
-    return parts.groupBy("event_date").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("transactions", "frauds", "flagged", "flagged_frauds")]
-    )
+    """Current daily counters: all changes summed per event date."""
+    changes = spark.read.parquet(RuleStateTables(state_dir).kpi_changes)
+    return changes.groupBy("event_date").agg(*[F.sum(c).cast("bigint").alias(c) for c in _KPI_COLUMNS])
 
 
 # ---------------------------------------------------------- model scoring
 
+_SUMS = ("rows", "amounts", "sum", "squares")
+
+
+def _contributions(weight) -> list:
+    """What a row adds to its card's running statistics, if ``weight`` is 1."""
+    amount = F.coalesce(F.col("amt"), F.lit(0.0))
+    return [weight.alias("rows"), (weight * F.col("amt").isNotNull().cast("int")).alias("amounts"),
+            (weight * amount).alias("sum"), (weight * amount * amount).alias("squares")]
+
+
+def arrival_features(new: DataFrame, history: DataFrame) -> DataFrame:
+    """Model features of each new row, from the rows that arrived before it and itself.
+
+    A card's earlier arrivals count as far as they come earlier in event time.
+    The new rows of a card are halved by arrival again and again, and on each
+    level the later half looks up running sums over the earlier half in time
+    order; with one more such look-up in the history, every earlier arrival is
+    met exactly once.  The work grows with n log n, also for a very busy card.
+    """
+    timed = new.filter(F.col("trans_datetime").isNotNull())
+    arrival, moment = F.struct("ingested_at", "txn_id"), F.struct("trans_datetime", "txn_id")
+    carded = timed.filter(F.col("cc_num").isNotNull()).select(
+        "cc_num", "amt", "txn_id", moment.alias("moment"), arrival.alias("arrival"), F.lit(1).alias("one"))
+    ranked = running_sums(carded, "cc_num", "arrival", ["one"]).withColumn("rank", F.col("one_so_far") - 1)
+    levels = int(ranked.agg(F.max("rank")).first()[0] or 0).bit_length()
+    level = F.explode(F.expr(f"sequence(-1, {levels - 1})")).alias("level")
+    halves = ranked.select("cc_num", "amt", "moment", "txn_id", "rank", level)
+    earlier_half = (F.col("level") >= 0) & (F.expr("shiftright(rank, greatest(level, 0)) % 2") == 0)
+    block = F.when(F.col("level") < 0, F.lit(0)).otherwise(F.expr("shiftright(rank, greatest(level, 0) + 1)"))
+    known = history.filter(F.col("trans_datetime").isNotNull()).join(carded.select("cc_num").distinct(), "cc_num", "left_semi")
+    place = lambda level, block: F.struct("cc_num", level.alias("level"), block.cast("bigint").alias("block")).alias("place")
+    points = halves.select(
+        place(F.col("level"), block), "moment", *_contributions(earlier_half.cast("int")), (~earlier_half).alias("asks")
+    ).unionByName(known.select(
+        place(F.lit(-1), F.lit(0)), moment.alias("moment"), *_contributions(F.lit(1)), F.lit(False).alias("asks")))
+    met = running_sums(points, "place", "moment", list(_SUMS)).filter("asks").groupBy(F.col("moment.txn_id").alias("txn_id")).agg(
+        *[F.sum(f"{c}_so_far").alias(f"_{c}") for c in _SUMS])
+
+    rows = with_event_time(timed).join(met, "txn_id", "left")
+    has_card, amount = F.col("cc_num").isNotNull(), F.coalesce(F.col("amt"), F.lit(0.0))
+    count = F.col("_amounts") + F.col("amt").isNotNull().cast("int")
+    total, squares = F.col("_sum") + amount, F.col("_squares") + amount * amount
+    spread = F.sqrt(F.greatest(squares - total * total / count, F.lit(0.0)) / (count - 1))
+    rows = rows.withColumns({
+        "txn_count_total": F.when(has_card, F.col("_rows") + 1).cast("int"),
+        "avg_amount_expanding": F.when(has_card & (count > 0), total / count),
+        "std_amount_expanding": F.when(has_card & (count > 1), spread).otherwise(F.lit(0.0)),
+    }).drop(*[f"_{c}" for c in _SUMS])
+    rows = feat.with_holder_features(feat.with_card_features(feat.with_time_features(rows)))
+
+    # Shares of a row's state and category among all arrivals up to it, rows without a time included.
+    everything = new.select("txn_id", arrival.alias("arrival"), F.lit(1).alias("one"), *feat.FREQUENCY_ENCODED)
+    order = running_sums(everything.withColumn("all", F.lit(0)), "all", "arrival", ["one"]).select(
+        "txn_id", (F.col("one_so_far") + history.count()).alias("_arrived"))
+    rows = rows.join(order, "txn_id")
+    for c in feat.FREQUENCY_ENCODED:
+        seen = running_sums(everything.filter(F.col(c).isNotNull()), c, "arrival", ["one"])
+        before = history.groupBy(F.col(c).alias("_value")).agg(F.count(F.lit(1)).alias("_before"))
+        seen = seen.join(before, seen[c] == before["_value"], "left").select(
+            "txn_id", (F.col("one_so_far") + F.coalesce("_before", F.lit(0))).alias("_n"))
+        rows = rows.join(seen, "txn_id", "left").withColumn(f"{c}_frequency", F.col("_n") / F.col("_arrived")).drop("_n")
+    return rows.drop("_arrived")
+
+
+_HISTORY_COLUMNS = ("txn_id", "cc_num", "trans_datetime", "amt", *feat.FREQUENCY_ENCODED)
+
+
 def model_scoring_batch(model, features: list, state_dir: str):
-    """The foreachBatch function that scores arriving transactions."""
-    history_path = f"{state_dir}/history"
-    scores_path = f"{state_dir}/scores"
+    """The foreachBatch function that scores arriving transactions; its input holds no redeliveries."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        arrived = with_event_time(batch.dropDuplicates(["txn_id"]))
-        arrived = arrived.filter(F.col("trans_datetime").isNotNull()).withColumn("bucket", card_bucket())
-        if path_exists(spark, history_path):
-            known = spark.read.parquet(history_path).select("bucket", "txn_id")
-            new = arrived.join(known, ["bucket", "txn_id"], "left_anti")
-        else:
-            new = arrived
-        new.drop("trans_datetime", "hour").write.mode("append").partitionBy("bucket").parquet(history_path)
-        history = spark.read.parquet(history_path)
-        touched = arrived.select("bucket").distinct()
-        cards = history.join(F.broadcast(touched), "bucket", "left_semi").drop("bucket")
-        featured = feat.engineer_features(cards, fit_on=history.drop("bucket"))
-        mine = featured.join(arrived.select("txn_id"), "txn_id", "left_semi")
-        prepared = feat.prepare_for_ml(mine, features)
-        scored = clf.score(model, prepared, ["txn_id"]).withColumn("batch_id", F.lit(batch_id))
-        _overwrite_buckets(scored, scores_path, "batch_id")
+        arrived = f"{state_dir}/arrived"
+        _write_batch(with_event_time(batch), arrived, batch_id)
+        new = spark.read.parquet(f"{arrived}/batch_id={batch_id}")
+        history = _before(spark, arrived, batch_id, new.schema).select(*_HISTORY_COLUMNS)
+        prepared = feat.prepare_for_ml(arrival_features(new, history), features)
+        _write_batch(clf.score(model, prepared, ["txn_id"]), f"{state_dir}/scores", batch_id)
 
     return process
 
@@ -215,18 +280,9 @@ def model_scoring_batch(model, features: list, state_dir: str):
 def run_model_scoring(stream: DataFrame, model, features: list, state_dir: str, checkpoint: str,
                       available_now: bool = True):
     """Score arriving transactions with a loaded model; returns the query."""
-    writer = stream.writeStream.foreachBatch(model_scoring_batch(model, features, state_dir)).option(
-        "checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _run(stream, model_scoring_batch(model, features, state_dir), checkpoint, available_now)
 
 
 def read_model_scores(spark: SparkSession, state_dir: str) -> DataFrame:
-    """One score per scored transaction (its first, if a batch was replayed)."""
-    scores = spark.read.parquet(f"{state_dir}/scores")
-    # A transaction scored in a replayed batch keeps its first score.
-    first = scores.groupBy("txn_id").agg(F.min("batch_id").alias("batch_id"))
-    return scores.join(first, ["txn_id", "batch_id"]).select(
-        "txn_id", "ml_probability", "ml_prediction", "ml_risk_level"
-    )
+    """The score of every scored transaction."""
+    return spark.read.parquet(f"{state_dir}/scores").select("txn_id", "ml_probability", "ml_prediction", "ml_risk_level")
