@@ -20,16 +20,20 @@ from cardsentry.operators.positions import global_positions, time_buckets
 TRAIN_RATIO = 0.7
 
 
-def temporal_split(df: DataFrame, train_ratio: float = TRAIN_RATIO) -> DataFrame:
-    """Add ``split`` ('train' / 'test') and ``row_idx`` (test rows only)."""
-    df = with_event_time(df)
-    ranked = global_positions(
-        df,
+def time_positions(df: DataFrame) -> DataFrame:
+    """Add ``_position``, the 0-based place in time order, and ``_rows``, their number."""
+    return global_positions(
+        with_event_time(df),
         bucket=time_buckets(F.col("trans_datetime"), F.col("txn_id")),
         order=[F.col("trans_datetime").asc_nulls_last(), F.col("txn_id")],
         out="_position",
         total_out="_rows",
     )
+
+
+def temporal_split(df: DataFrame, train_ratio: float = TRAIN_RATIO) -> DataFrame:
+    """Add ``split`` ('train' / 'test') and ``row_idx`` (test rows only)."""
+    ranked = time_positions(df)
     # Double-precision cut: 90 rows * 0.7 gives 62, as in floating point.
     cut = F.floor(F.col("_rows").cast("double") * F.lit(float(train_ratio))).cast("bigint")
     is_train = F.col("_position") < cut

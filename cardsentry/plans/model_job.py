@@ -89,16 +89,23 @@ def training_rows(rows: DataFrame, features: list) -> DataFrame:
     return prepared.filter(F.col("is_fraud").isNotNull()).select("txn_id", "is_fraud", *features)
 
 
+def write_balanced(training: DataFrame, features: list, path: str) -> DataFrame:
+    """Training rows with their synthetic frauds, written to ``path`` and read back.
+
+    A fixed total order (a distributed sort) makes the written rows, and so the
+    trees fitted on them, the same on every run over the same data.
+    """
+    smote(training, features).orderBy(F.col("txn_id").asc_nulls_last(), *features).write.parquet(path)
+    return training.sparkSession.read.parquet(path)
+
+
 def balanced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled training rows and the synthetic fraud rows, read from a written table."""
     def write() -> str:
         path = f"{new_output(spark, 'batch', data_dir)}/balanced"
         rows = split_rows(spark, data_dir)
         features = feat.select_features(rows.columns)
-        balanced = smote(training_rows(rows, features), features)
-        # A fixed total order (a distributed sort) makes the written training
-        # rows, and so the fitted trees, the same on every run over the same data.
-        balanced.orderBy(F.col("txn_id").asc_nulls_last(), *features).write.parquet(path)
+        write_balanced(training_rows(rows, features), features, path)
         return path
 
     return spark.read.parquet(_once(spark, data_dir, ("balanced",), write))

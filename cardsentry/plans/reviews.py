@@ -1,14 +1,19 @@
-"""Queries that review the verdicts: errors, ranking, drift, leaks and case files."""
+"""Queries that review the verdicts: errors, ranking, drift, leaks, case files and a backtest."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsentry.operators import classifier as clf
 from cardsentry.operators import features as feat
-from cardsentry.operators import investigations, model_checks, rules
+from cardsentry.operators import investigations, model_checks, reports, rules
+from cardsentry.operators.oversampling import NEIGHBOURS
+from cardsentry.operators.split import time_positions
 from cardsentry.plans import queries
-from cardsentry.plans.model_job import split_rows
+from cardsentry.plans.model_job import scored_rows, split_rows, write_balanced
 from cardsentry.sources.predictions import read_predictions, write_predictions
 from cardsentry.sources.storage import new_output
 
@@ -51,3 +56,46 @@ def case_files(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rows.withColumns({c: F.when(tested, F.col(c)) for c in ("ml_probability", "ml_prediction")})
     found = queries.transaction_lookup(spark, data_dir).filter("status = 'ok'")
     return investigations.case_files(found.select("request_id", "txn_id"), rows)
+
+
+FOLDS = 4
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str, trees: int = clf.TREES) -> DataFrame:
+    """Rules and model on each next fifth of the time order, the model refitted on all fifths before it.
+
+    Every fold's training rows are oversampled, scaled and fitted as in the
+    batch job.  The folds are independent, so their fits share the cluster.
+    """
+    blocks = FOLDS + 1
+    ranked = time_positions(split_rows(spark, data_dir))
+    passed = sum((F.col("_position") >= F.expr(f"_rows * {b} div {blocks}")).cast("int") for b in range(1, blocks))
+    rows = ranked.filter(F.col("is_fraud").isNotNull()).withColumn("block", passed + 1).drop("_position", "_rows")
+    path = new_output(spark, "backtest", data_dir)
+    rows.write.parquet(f"{path}/rows")
+    rows = spark.read.parquet(f"{path}/rows")
+    features = feat.select_features(rows.columns)
+    sizes = {r["block"]: r for r in rows.groupBy("block").agg(F.count(F.lit(1)).alias("rows"), F.sum("is_fraud").alias("frauds")).collect()}
+    size = lambda block, what: sizes[block][what] if block in sizes else 0
+
+    def quality(pred: DataFrame, approach: tuple) -> tuple:
+        found = reports.classification_metrics(reports.confusion_matrix(pred, [approach])).first()
+        return found["precision"], found["recall"], found["f1"]
+
+    def fold(number: int) -> tuple:
+        trained = [size(b, "rows") for b in range(1, number + 1)]
+        frauds = sum(size(b, "frauds") for b in range(1, number + 1))
+        test = rows.filter(F.col("block") == number + 1)
+        ml = (None, None, None)
+        if NEIGHBOURS < frauds < sum(trained):
+            training = feat.prepare_for_ml(rows.filter(F.col("block") <= number), features)
+            balanced = write_balanced(training, features, f"{path}/balanced-{number}")
+            model = clf.fit_classifier(balanced, features, clf.scaler_statistics(balanced, features), trees=trees)
+            ml = quality(scored_rows(test, model, features), ("ml", "ml_prediction"))
+        return (number, sum(trained), size(number + 1, "rows"), size(number + 1, "frauds"),
+                *quality(test, ("rules", "rule_based_prediction")), *ml)
+
+    with ThreadPoolExecutor(FOLDS) as pool:
+        found = list(pool.map(fold, range(1, FOLDS + 1)))
+    scores = ", ".join(f"{a}_{m} double" for a in ("rules", "ml") for m in reports.METRICS)
+    return spark.createDataFrame(found, f"fold int, train_rows bigint, test_rows bigint, test_frauds bigint, {scores}")

@@ -6,6 +6,7 @@ import os
 import duckdb
 import pytest
 
+from cardsentry.operators import rules
 from cardsentry.plans import model_job as mj
 from cardsentry.plans import queries as q
 
@@ -59,12 +60,44 @@ def test_logloss_importance_and_roundtrip(spark, sf001, run):
 
 
 def test_model_reports(spark, sf001, run):
+    pred = mj.batch_predictions(spark, sf001).toPandas()
+    assert {*rules.RULE_NAMES, *run.features} <= set(pred.columns)
+    labelled = pred.dropna(subset=["is_fraud"])
     sweep = {r["threshold"]: r for r in mj.model_threshold_sweep(spark, sf001).collect()}
     assert sorted(sweep) == [round(0.1 * k, 1) for k in range(1, 10)]
-    flagged = [sweep[t]["flagged"] for t in sorted(sweep)]
-    assert flagged == sorted(flagged, reverse=True)
-    disagree = mj.rule_model_disagreement(spark, sf001).collect()
-    assert all(r["rule_based_prediction"] != r["ml_prediction"] for r in disagree)
+    for cut, row in sweep.items():
+        hit, fraud = labelled["ml_probability"] > cut, labelled["is_fraud"] == 1
+        tp = (hit & fraud).sum()
+        assert (row["flagged"], row["tp"], row["fn"]) == (hit.sum(), tp, (fraud & ~hit).sum())
+        assert row["precision"] == pytest.approx(tp / hit.sum() if hit.sum() else 0.0)
+        assert row["recall"] == pytest.approx(tp / fraud.sum())
+    disagree = {r["txn_id"]: r["flagged_by"] for r in mj.rule_model_disagreement(spark, sf001).collect()}
+    differ = pred[pred["rule_based_prediction"] != pred["ml_prediction"]]
+    assert disagree == {r.txn_id: "model_only" if r.ml_prediction else "rules_only" for r in differ.itertuples()}
+    scores = {r["txn_id"]: r["ml_probability"] for r in mj.score_transactions(spark, sf001).collect()}
+    assert scores == dict(zip(pred["txn_id"], pred["ml_probability"]))
+
+
+def test_profile_and_scaling_match_pandas(spark, sf001):
+    from cardsentry.operators import features as feat
+
+    rows = mj.split_rows(spark, sf001)
+    features = feat.select_features(rows.columns)
+    raw = rows.filter("split = 'train'").select(*features).toPandas().astype(float)
+    filled = raw.fillna(0.0)
+    for r in mj.feature_profile(spark, sf001).collect():
+        f = r["feature"]
+        assert r["filled"] == raw[f].isna().sum()
+        assert [r["mean"], r["std"], r["min"], r["max"]] == pytest.approx(
+            [filled[f].mean(), filled[f].std(ddof=0), filled[f].min(), filled[f].max()])
+    balanced = mj.smote_oversample(spark, sf001).toPandas()
+    counts = mj.class_balance_query(spark, sf001).first()
+    assert balanced["is_synthetic"].sum() == counts["synthetic_rows"] > 0 and len(balanced) == counts["rows_after"]
+    for r in mj.standard_scale(spark, sf001).collect():
+        assert [r["mean"], r["scale"]] == pytest.approx(
+            [balanced[r["feature"]].mean(), balanced[r["feature"]].std(ddof=0) or 1.0])
+    approx = mj.smote_oversample_approx(spark, sf001).filter("is_synthetic").count()
+    assert approx == counts["synthetic_rows"]
 
 
 def _exact(data_dir, sql):

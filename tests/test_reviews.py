@@ -93,3 +93,12 @@ def test_outputs_outlive_later_runs_and_follow_their_input(spark, tmp_path):
     assert (half, exported.count(), clean.count()) == (60, 18, 60)
     assert model_job.split_rows(spark, str(tmp_path)).count() == 100
     assert model_job.class_balance_query(spark, str(tmp_path)).first()["rows_before"] == 70
+
+
+def test_backtest_folds_grow(spark, sf001):
+    folds = reviews.walk_forward_backtest(spark, sf001, trees=1).orderBy("fold").toPandas()
+    blocks = [folds["train_rows"][0], *folds["test_rows"]]
+    assert folds["train_rows"].tolist() == [sum(blocks[:i]) for i in range(1, 5)]
+    labelled = queries.transactions(spark, sf001).filter("is_fraud is not null").count()
+    assert sum(blocks) == labelled and folds["ml_f1"].notna().all()
+    assert folds.filter(regex="_(precision|recall|f1)$").stack().between(0, 1).all()
