@@ -21,7 +21,7 @@ from cardsentry.llm.tables import table, whole_text
 SHARDS = 8
 SEED = 17
 #: Rows that one window group may hold on average.
-ROWS_PER_SLICE = 2_000
+ROWS_PER_SLICE = 500
 
 
 def _slice_bits(rows: int) -> int:
@@ -63,12 +63,17 @@ def interleaved_shards(rows: DataFrame, shards: int = SHARDS, key: str = "doc_id
         # floor of the fraction odd / (2 size), in slices
         .withColumn("band", F.expr(f"(odd * {slices}) div (2 * size)"))
     )
-    # Rows of a stratum before band b: those with odd * slices < 2 * size * b.
+    # Each stratum's rows per band, from its size: one row in each of size bands, or the
+    # difference between the rows before the next band and before this one.
+    before = lambda band: f"((2 * size * ({band}) + {slices - 1}) div {slices}) div 2"
     bands = (
         cells.groupBy("st").agg(F.sum("n").alias("size"))
-        .select("size", F.explode(F.expr(f"sequence(0L, {slices - 1}L)")).alias("band"))
-        .groupBy("band")
-        .agg(F.sum(F.expr(f"((2 * size * band + {slices - 1}) div {slices}) div 2")).alias("first"))
+        .select("size", F.explode(F.expr(f"sequence(0L, least(size, {slices}L) - 1)")).alias("i"))
+        .select(
+            F.expr(f"if(size <= {slices}, ((2 * i + 1) * {slices}) div (2 * size), i)").alias("band"),
+            F.expr(f"if(size <= {slices}, 1, {before('i + 1')} - {before('i')})").alias("n"))
+        .groupBy("band").agg(F.sum("n").alias("n"))
+        .select("band", F.coalesce(F.sum("n").over(Window.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("first"))
     )
     in_band = Window.partitionBy("band").orderBy(F.col("odd") / F.col("size"), "draw", "st", "odd")
     placed = ranked.join(bands, "band").withColumn(
