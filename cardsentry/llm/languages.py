@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.llm.pretokens import SETTLED, settled
-from cardsentry.llm.tables import keyed, table, whole_text
+from cardsentry.llm.tables import keyed, keyed_texts, table, texts_of, whole_text
 from cardsentry.sources.storage import ship_package
 
 UNKNOWN = "und"
@@ -283,8 +283,8 @@ def predict_languages(documents: DataFrame, model: LanguageModel | None, key: st
                     runs = _runs(languages, labels[start:start + size]) if with_runs else []
                     found[row] = (languages[best], min(float(share[best]), 1.0), runs)
 
-            for row, value in enumerate(batch.column(1)):
-                words = words_of(value.as_py()) if labeller else []
+            for row, value in enumerate(texts_of(batch, text)):
+                words = words_of(value) if labeller else []
                 if words:
                     rows.append(row)
                     texts.append(words)
@@ -298,7 +298,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel | None, key: st
                 columns.append(pa.array([f[2] for f in found], pa.list_(run)))
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
 
-    narrow = documents.select(F.col(key).alias("key"), whole_text(text))
+    narrow = keyed_texts(documents, key, text)
     runs = ", runs array<struct<lang:string,first:long,last:long>>" * with_runs
     return narrow.mapInArrow(predicted, keyed(narrow, "lang_pred string, score double" + runs)).withColumnRenamed("key", key)
 

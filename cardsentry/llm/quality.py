@@ -22,7 +22,7 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm.tables import keyed, table, whole_text
+from cardsentry.llm.tables import keyed, keyed_texts, table, texts_of, whole_text
 from cardsentry.sources.storage import ship_package
 
 BUCKETS = 1 << 16
@@ -165,22 +165,21 @@ def judge_quality(documents: DataFrame, model: QualityModel | None, key: str = "
         model = learned.value
         for batch in batches:
             rows, chances = [], []
-            for value in batch.column(1):
-                text = value.as_py()
-                data = text.encode("utf-8", "surrogatepass")
+            for value in texts_of(batch, text):
+                data = value.encode("utf-8", "surrogatepass")
                 words = word_hashes(data)
                 lines = [line for line in data.split(b"\n") if line and not line.isspace()]
                 spaces = len(data) - len(data.translate(None, b" \t\n\v\f\r"))
                 rows.append((
-                    len(words), len(text) - spaces, len(data) - len(data.translate(None, SYMBOLS)),
+                    len(words), len(value) - spaces, len(data) - len(data.translate(None, SYMBOLS)),
                     len(lines) - len(set(lines)), repeated_words(words)))
-                chances.append(model and model.probability(text, words))
+                chances.append(model and model.probability(value, words))
             columns = list(zip(*rows)) or [()] * len(names)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, pa.int64()) for c in columns), pa.array(chances, pa.float64())],
                 ["key", *names, "probability"])
 
-    narrow = documents.select(F.col(key).alias("key"), whole_text(text))
+    narrow = keyed_texts(documents, key, text)
     counts = narrow.mapInArrow(judged, keyed(narrow, ", ".join(f"{n} long" for n in names) + ", probability double"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > round(100 * MOST_REPEATED) * F.col("n_words"))
     likely = F.coalesce(F.col("probability") >= LEAST_PROBABILITY, F.lit(True))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,9 +22,21 @@ def keyed(frame: DataFrame, rest: str) -> StructType:
     return StructType([frame.schema["key"], *StructType.fromDDL(rest)])
 
 
-def with_row(df: DataFrame, text: str = "text") -> DataFrame:
-    """The text beside the whole row as ``row``, so that an operator keyed by ``row`` carries all columns along."""
-    return df.select(F.struct("*").alias("row"), F.col(text))
+def as_row(df: DataFrame) -> DataFrame:
+    """Each whole row as ``row``: an operator with key ``row`` and text ``row.text`` carries all columns along."""
+    return df.select(F.struct("*").alias("row"))
+
+
+def keyed_texts(df: DataFrame, key: str, text: str) -> DataFrame:
+    """``key`` and the text for a Python function; a text that is a field of the key is not sent twice."""
+    inside = text.startswith(f"{key}.")
+    return df.select(F.col(key).alias("key"), *([] if inside else [whole_text(text)]))
+
+
+def texts_of(batch: pa.RecordBatch, text: str) -> Iterator[str]:
+    """The texts in a batch of ``keyed_texts``, null as the empty text."""
+    column = batch.column(1) if batch.num_columns > 1 else batch.column(0).field(text.rpartition(".")[2])
+    return (value.as_py() or "" for value in column)
 
 
 def checked_broadcast(df: DataFrame, most: int = 500_000) -> DataFrame:

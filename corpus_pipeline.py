@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsentry.llm import decontamination, languages, packing, quality, simhash
 from cardsentry.llm.pretokens import tokenizer_json
-from cardsentry.llm.tables import table, with_row
+from cardsentry.llm.tables import as_row, table
 from cardsentry.sources.storage import shared_dir
 
 #: A document is in no recognised language if none has this share of its words.
@@ -23,14 +23,14 @@ LEAST_SHARE = 1 / 3
 def recognised_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents mostly in a language that the labelled ones teach."""
     model = languages.learn_languages(docs.filter(~languages.held_out()))
-    found = languages.predict_languages(with_row(docs), model, key="row")
+    found = languages.predict_languages(as_row(docs), model, key="row", text="row.text")
     return found.filter((found.lang_pred != languages.UNKNOWN) & (found.score >= LEAST_SHARE)).select("row.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality counts and the classifier."""
     model = quality.learn_quality(docs, table(spark, data_dir, "labels"))
-    return quality.judge_quality(with_row(docs), model, key="row").filter("kept").select("row.*")
+    return quality.judge_quality(as_row(docs), model, key="row", text="row.text").filter("kept").select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
