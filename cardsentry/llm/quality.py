@@ -28,6 +28,8 @@ from cardsentry.sources.storage import ship_package
 BUCKETS = 1 << 16
 #: Labelled documents that the classifier learns from, a quarter of them for the probabilities.
 LABELLED = 6_000
+#: Tasks of the fit; every step of it gathers one gradient from each.
+FIT_TASKS = 8
 #: A document is rejected if it is good with less than this probability.
 LEAST_PROBABILITY = 0.2
 LEAST_WORDS = 20
@@ -131,6 +133,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
 
     examples = (
         documents.select(F.col(key).alias("key"), whole_text(text).alias("text")).join(F.broadcast(drawn), "key")
+        .repartition(FIT_TASKS)  # the examples are few, whatever the number of input partitions
         .select("label", shares("text").alias("features"), (F.pmod("draw", F.lit(4)) == 0).alias("held")).cache()
     )
     learning = examples.filter("not held")
