@@ -13,7 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.llm.pretokens import pre_tokenizer, tokenizer_json
@@ -52,17 +52,20 @@ def piece_counts(documents: DataFrame, source: str, text: str = "text") -> DataF
     return distinct.mapInArrow(encoded, "piece string, total long, ids long")
 
 
-def _least_frequent_total(pieces: DataFrame) -> int:
-    """Smallest total with at most ``FREQUENT`` pieces at or above it, to a quarter of a power of two."""
-    step = F.floor(4 * F.log2("total")).cast("int")
-    left = FREQUENT
-    lowest = None
-    for row in pieces.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():  # at most 256 steps
+def _frequency_step() -> Column:
+    """Totals in steps of a quarter of a power of two."""
+    return F.floor(4 * F.log2("total")).cast("int")
+
+
+def _frequent_from(pieces: DataFrame) -> int:
+    """The lowest frequency step with at most ``FREQUENT`` pieces in it and above."""
+    left, lowest = FREQUENT, None
+    for row in pieces.groupBy(_frequency_step().alias("step")).count().orderBy(F.desc("step")).collect():  # at most 256 steps
         left -= row["count"]
         if left < 0:
             break
         lowest = row["step"]
-    return 1 << 62 if lowest is None else lowest
+    return 1 << 30 if lowest is None else lowest
 
 
 def token_counts(documents: DataFrame, source: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -77,8 +80,7 @@ def token_counts(documents: DataFrame, source: str, key: str = "doc_id", text: s
     spark = documents.sparkSession
     ship_package(spark)
     pieces = written(piece_counts(documents, source, text))
-    step = _least_frequent_total(pieces)
-    often = (F.floor(4 * F.log2("total")) >= step) & (F.length("piece") <= FREQUENT_CHARS)
+    often = (_frequency_step() >= _frequent_from(pieces)) & (F.length("piece") <= FREQUENT_CHARS)
     frequent = pieces.filter(often).select("piece", "ids").toArrow()
     head = spark.sparkContext.broadcast(dict(zip(frequent["piece"].to_pylist(), frequent["ids"].to_pylist())))
     coder = spark.sparkContext.broadcast(source)
