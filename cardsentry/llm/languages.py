@@ -111,32 +111,35 @@ def label_words(likelihood: np.ndarray, sizes: np.ndarray, moves: np.ndarray) ->
     """Language probabilities of every word by forward-backward over many texts at once.
 
     ``likelihood`` has a row for each word, text after text, ``sizes`` the
-    words of each text.  All texts advance by one word per step; longer texts
-    come first, so those still running are always a leading slice.
+    words of each text.  All texts advance by one word per step.  The words are
+    laid out step by step, longer texts first, so a step is one block of rows
+    and the texts still running are always its leading part.
     """
-    order = np.argsort(-sizes, kind="stable")
-    starts = (np.cumsum(sizes) - sizes)[order]
-    sizes = sizes[order]
-    steps = int(sizes[0]) if len(sizes) else 0
-    running = len(sizes) - np.searchsorted(sizes[::-1], np.arange(steps), side="right")
-    step = np.exp(moves).astype(likelihood.dtype)
-    forward = np.empty_like(likelihood)
+    rank = np.argsort(np.argsort(-sizes, kind="stable"), kind="stable")
+    running = len(sizes) - np.searchsorted(np.sort(sizes), np.arange(sizes.max(initial=0)), side="right")
+    firsts = np.cumsum(running) - running
+    step_of = np.arange(len(likelihood)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    place = firsts[step_of] + np.repeat(rank, sizes)
+    seen, chance = np.empty_like(likelihood), np.empty_like(likelihood)
+    seen[place] = likelihood
+    step, ones = np.exp(moves).astype(likelihood.dtype), np.ones(likelihood.shape[1], likelihood.dtype)
+    blocks = [slice(first, first + count) for first, count in zip(firsts.tolist(), running.tolist())]
     state = None
-    for t in range(steps):
-        at = starts[:running[t]] + t
-        state = likelihood[at] if state is None else (state[:running[t]] @ step) * likelihood[at]
-        state /= state.sum(1, keepdims=True)
-        forward[at] = state
-    after = np.ones((0, likelihood.shape[1]), likelihood.dtype)
-    for t in range(steps - 1, -1, -1):
-        at = starts[:running[t]] + t
-        ended = np.ones((running[t] - len(after), likelihood.shape[1]), likelihood.dtype)
-        after = np.concatenate([after, ended]) if len(ended) else after
-        seen = likelihood[at] * after
-        forward[at] *= after
-        after = seen @ step.T
-        after /= after.sum(1, keepdims=True)
-    return forward / forward.sum(1, keepdims=True)
+    for block in blocks:
+        here = seen[block]
+        state = here if state is None else (state[:len(here)] @ step) * here
+        state = state / (state @ ones)[:, None]
+        chance[block] = state
+    after = np.ones((0, len(ones)), likelihood.dtype)
+    for block in reversed(blocks):
+        here = seen[block]
+        if len(after) < len(here):
+            after = np.concatenate([after, np.ones((len(here) - len(after), len(ones)), likelihood.dtype)])
+        chance[block] *= after
+        after = (here * after) @ step.T
+        after /= (after @ ones)[:, None]
+    chance = chance[place]
+    return chance / (chance @ ones)[:, None]
 
 
 def _switching_sequences(passages: list[list[list[str]]], random: np.random.Generator) -> tuple[list[list[str]], np.ndarray]:
