@@ -9,7 +9,7 @@ Five per-row numbers depend on a transaction's card:
   sample deviation of the card's amounts, current row included
 
 A window partitioned by card alone would send a hot card to one task.
-Instead the work is a two-level prefix scan over card-hour slots
+Instead the work is a two-level prefix scan over card-minute slots
 (``operators.events``):
 
 1. rows are hash-partitioned by (card, slot) once;
@@ -31,7 +31,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsentry.operators.events import CARD_SLOT, with_card_slot
+from cardsentry.operators.events import CARD_SLOT, SLOTS_PER_HOUR, with_card_slot
 
 ACTIVITY_COLUMNS = [
     "txn_count_1h",
@@ -76,9 +76,11 @@ def card_slot_summary(df: DataFrame) -> DataFrame:
             ).otherwise(0.0),
         }
     )
+    hour = Window.partitionBy("cc_num", "slot_day", F.expr(f"card_slot div {SLOTS_PER_HOUR}"))
     return slots.select(
         *CARD_SLOT,
         "card_mean_amt",
+        F.sum("slot_rows").over(hour).alias("hour_rows"),
         F.coalesce(F.sum("slot_rows").over(before), F.lit(0)).alias("prior_rows"),
         F.coalesce(F.sum("slot_n").over(before), F.lit(0)).alias("prior_n"),
         F.coalesce(F.sum("slot_sum").over(before), F.lit(0.0)).alias("prior_sum"),
@@ -135,7 +137,6 @@ def with_card_activity(df: DataFrame) -> DataFrame:
     )
     joined = joined.withColumns(
         {
-            "_slot_rows": F.count(F.lit(1)).over(in_slot),
             "_b_rows": F.row_number().over(running),
             "_b_n": F.count("amt").over(running),
             "_b_sum": F.sum("amt").over(running),
@@ -151,7 +152,7 @@ def with_card_activity(df: DataFrame) -> DataFrame:
     out = joined.withColumns(
         {
             "txn_count_1h": F.when(
-                has_card & F.col("trans_datetime").isNotNull(), F.col("_slot_rows")
+                has_card & F.col("trans_datetime").isNotNull(), F.col("hour_rows")
             ).cast("bigint"),
             "txn_count_total": F.when(
                 has_card, F.coalesce(F.col("prior_rows"), F.lit(0)) + F.col("_b_rows")
@@ -174,6 +175,6 @@ def with_card_activity(df: DataFrame) -> DataFrame:
     )
     helpers = [
         "prior_rows", "prior_n", "prior_sum", "prior_dev", "prior_sq", "prior_min",
-        "prior_max", "_slot_rows", "_b_rows", "_b_n", "_b_sum", "_b_m2", "_b_min", "_b_max",
+        "prior_max", "hour_rows", "_b_rows", "_b_n", "_b_sum", "_b_m2", "_b_min", "_b_max",
     ]
     return out.drop(*helpers)

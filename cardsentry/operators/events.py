@@ -1,10 +1,10 @@
-"""Event time and the card-hour slot every per-card computation shares.
+"""Event time and the card-minute slot every per-card computation shares.
 
 Per-card work (hourly counts, whole-card means, running statistics) is
 partitioned by ``(cc_num, slot_day, card_slot)`` rather than by ``cc_num``
 alone.  A single card may hold a large share of all rows; keyed by card
-alone it would land in one task, keyed by card-hour it spreads over
-thousands of tasks.  Rows without a valid time get a slot from their
+alone it would land in one task, keyed by card-minute it spreads over all of
+them.  Rows without a valid time get a slot from their
 ``txn_id`` range, which keeps them in ``txn_id`` order and bounds every
 slot at 65,536 rows of one card.
 
@@ -23,6 +23,7 @@ from cardsentry.functions.columns import strict_timestamp_ntz
 NO_TIME_DAY = "9999-12-31"
 # Rows without a valid time are grouped by txn_id >> NO_TIME_SLOT_BITS.
 NO_TIME_SLOT_BITS = 16
+SLOTS_PER_HOUR = 60
 
 CARD_SLOT = ["cc_num", "slot_day", "card_slot"]
 SLOT_COLUMNS = ["slot_day", "card_slot"]
@@ -52,7 +53,7 @@ def with_card_slot(df: DataFrame) -> DataFrame:
             "card_slot",
             F.when(
                 F.col("trans_datetime").isNotNull(),
-                F.hour("trans_datetime").cast("bigint"),
+                (F.hour("trans_datetime") * SLOTS_PER_HOUR + F.minute("trans_datetime")).cast("bigint"),
             ).otherwise(F.shiftright(F.col("txn_id"), NO_TIME_SLOT_BITS)),
         )
     return df

@@ -8,7 +8,7 @@ input columns that start with ``rule_`` never join the vote, and applying
 the stage to its own output recomputes the same values.
 
 The per-card work (hourly counts and whole-card means) comes from
-``operators.card_activity``, which partitions by card-hour slot so that a
+``operators.card_activity``, which partitions by card-minute slot so that a
 hot card does not pile up in one task.
 """
 

@@ -26,7 +26,7 @@ def distinct_transactions(df: DataFrame) -> DataFrame:
     """One row per ``txn_id``.
 
     Redelivered rows are exact copies, so they share card and event time
-    and therefore the card-hour slot.  Deduplicating after hash
+    and therefore the card-minute slot.  Deduplicating after hash
     partitioning on the slot means the rule and feature windows, which
     partition on the same columns, need no second shuffle of the table.
     The event-time and slot columns are added on the way.
