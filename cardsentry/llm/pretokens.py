@@ -18,6 +18,10 @@ from functools import lru_cache
 VOCABULARY = "byte_bpe_50k.json"
 #: Below this code point, letters, digits and spaces are the same in every Unicode version.
 SETTLED = 0x250
+#: White space below ``SETTLED``, for a character class.
+SPACES = r"\t-\r \x85\xa0"
+#: The faster library fails on runs of about a million white-space characters; from this length on they avoid it.
+LONG_SPACE = 1 << 18
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -33,7 +37,7 @@ def settled(kind: str) -> str:
 
 def _split_pattern() -> re.Pattern:
     """The byte-level split rule: contractions, then runs of letters, digits, other marks and spaces."""
-    letters, digits, spaces = settled("L"), settled("N"), r"\t-\r \x85\xa0"
+    letters, digits, spaces = settled("L"), settled("N"), SPACES
     return re.compile(
         rf"'(?:s|t|re|ve|m|ll|d)| ?[{letters}]+| ?[{digits}]+| ?[^{spaces}{letters}{digits}]+"
         rf"|[{spaces}]+(?![^{spaces}])|[{spaces}]+")
@@ -57,6 +61,7 @@ class PreTokenizer:
         self._added = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
         self._runs = _split_pattern()
         self._unsettled = re.compile(f"[^\x00-{chr(SETTLED - 1)}]")
+        self._long_space = re.compile(f"(?<![{SPACES}])[{SPACES}]{{{LONG_SPACE}}}")
         self._merges = self._fast_merges(parts["model"]["vocab"], set(added))
 
     def _fast_merges(self, vocabulary: dict[str, int], added: set[str]):
@@ -94,7 +99,7 @@ class PreTokenizer:
         """The text's ids as little-endian unsigned 32-bit integers."""
         found = array("I")
         for i, part in enumerate(self._added.split(text)):
-            if i % 2 or self._unsettled.search(part):
+            if i % 2 or self._unsettled.search(part) or len(part) >= LONG_SPACE and self._long_space.search(part):
                 found.extend(self.tokenizer.encode(part, add_special_tokens=False).ids)
             else:
                 found.extend(self._merges.encode_ordinary(part))

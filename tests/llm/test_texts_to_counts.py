@@ -55,6 +55,15 @@ def test_ids_are_the_librarys_for_any_characters(library):
         assert sum(coder.lengths(coder.split(text))) == len(ids)
 
 
+@pytest.mark.parametrize("space", [" ", "\n", " \n\t"])
+def test_ids_of_very_long_white_space(library, space):
+    text = f"before{space * (1_200_000 // len(space))}after  it"
+    coder = pre_tokenizer(tokenizer_json())
+    ids = library.encode(text, add_special_tokens=False).ids
+    assert np.array_equal(np.frombuffer(coder.ids(text), "<u4"), ids)
+    assert sum(coder.lengths(coder.split(text))) == len(ids)
+
+
 def test_every_token_is_packed_once(spark, odd_rows, library):
     capacity = 256
     rows = packing.pack_documents(documents(spark, odd_rows), tokenizer_json(), capacity=capacity, with_ids=True).toPandas()
