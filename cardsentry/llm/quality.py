@@ -94,17 +94,20 @@ class QualityModel(NamedTuple):
         return float(1 / (1 + np.exp(-np.clip(self.slope * score + self.offset, -500, 500))))
 
 
-def _calibrated(scores: np.ndarray, good: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve through held-out scores, with smoothed targets."""
-    positives = good.sum()
-    target = np.where(good, (positives + 1) / (positives + 2), 1 / (len(good) - positives + 2))
+def _calibrated(scores: np.ndarray, good: np.ndarray, stands_for: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of a logistic curve through held-out scores, with smoothed targets.
+
+    Each score counts as the ``stands_for`` labelled documents it was drawn from.
+    """
+    positives, negatives = stands_for[good].sum(), stands_for[~good].sum()
+    target = np.where(good, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     spread = scores.std() or 1.0
     x = np.stack([(scores - scores.mean()) / spread, np.ones(len(scores))], 1)
     line = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ line, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + 1e-6 * np.eye(2)
-        line += np.clip(np.linalg.solve(hessian, x.T @ (target - p)), -5, 5)
+        hessian = (x * (stands_for * p * (1 - p))[:, None]).T @ x + 1e-6 * np.eye(2)
+        line += np.clip(np.linalg.solve(hessian, x.T @ (stands_for * (target - p))), -5, 5)
     return line[0] / spread, line[1] - line[0] * scores.mean() / spread
 
 
@@ -112,14 +115,22 @@ def learn_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
                   label: str = "quality", most: int = LABELLED) -> QualityModel | None:
     """A model from up to ``most`` labelled documents (1 good, 0 bad), drawn by a hash of their keys.
 
+    Half of them are of each class, or all that a rare class has; the
+    probabilities follow the shares of the classes among all labels.
     None if the labelled documents are all of one class: then nothing can be told apart.
     """
     ship_package(documents.sparkSession)
-    drawn = (
+    labelled = (
         labels.filter(F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(F.col(key).alias("key"))
         .agg(F.max(label).cast("double").alias("label")).withColumn("draw", F.xxhash64("key", F.lit("quality")))
-        .orderBy("draw", "key").limit(most)
     )
+    counts = dict(labelled.groupBy("label").count().collect())
+    if len(counts) < 2:
+        return None
+    bad, good = counts[0], counts[1]
+    taken = {0: min(bad, max(most // 2, most - good)), 1: min(good, max(most - most // 2, most - bad))}
+    few_bad, few_good = (labelled.filter(F.col("label") == c).orderBy("draw", "key").limit(n) for c, n in taken.items())
+    drawn = few_bad.union(few_good)
 
     @F.udf(VectorUDT())
     def shares(value):
@@ -145,8 +156,12 @@ def learn_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
     margin = vector_to_array("rawPrediction")[1] - fitted.intercept
     held = fitted.transform(examples.filter("held")).select("label", margin.alias("score")).toPandas()
     examples.unpersist()
-    scores, good = held["score"].to_numpy(), held["label"].to_numpy() == 1
-    slope, offset = (1.0, fitted.intercept) if good.all() or not good.any() else _calibrated(scores, good)
+    scores, is_good = held["score"].to_numpy(), held["label"].to_numpy() == 1
+    each_bad, each_good = bad / taken[0], good / taken[1]
+    if is_good.all() or not is_good.any():
+        slope, offset = 1.0, fitted.intercept + np.log(each_good / each_bad)
+    else:
+        slope, offset = _calibrated(scores, is_good, np.where(is_good, each_good, each_bad))
     return QualityModel(weights.astype(np.float32), slope, offset)
 
 

@@ -160,6 +160,16 @@ def test_quality_model_tells_held_out_documents_apart(spark):
     assert quality.learn_quality(docs, labels.limit(0)) is None
 
 
+def test_quality_model_learns_a_rare_class(spark):
+    r = random.Random(6)
+    rows = [(i, " ".join(w + "%%%" for w in sentence(r).split()) if i % 100 == 0 else sentence(r)) for i in range(5000)]
+    docs = documents(spark, rows)
+    labels = docs.selectExpr("doc_id", "if(doc_id % 100 = 0, 0, 1) as quality").filter("doc_id < 4000")
+    model = quality.learn_quality(docs, labels, most=40)
+    judged = quality.judge_quality(docs.filter("doc_id >= 4000"), model).collect()
+    assert all(x.kept == bool(x.doc_id % 100) for x in judged)
+
+
 def test_longest_url_rule_decides(spark):
     urls = [
         None, "", "no scheme", "http://example.com", "http://example.com/", "https://EXAMPLE.com/en/x?a=/y", "http://www.example.com/en/",
