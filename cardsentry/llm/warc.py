@@ -15,6 +15,7 @@ import uuid
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import islice
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -145,6 +146,33 @@ def read_record(package: ZipPackage, entry: dict) -> dict:
     return {"warc": warc, "payload": payload, "size": size, "digest": digest, "kind": kind}
 
 
+def index_entries(package: ZipPackage) -> Iterator[dict]:
+    """Entries of all indexes in a package, each record once, with the member that holds it as ``filename``.
+
+    Members ending in ``.idx`` only point into the compressed index beside them.
+    """
+    indexes = [name for name in package.members if name.startswith("indexes/") and not name.endswith(("/", ".idx"))]
+    if not indexes:
+        raise ValueError("the package has no index")
+    seen = set()
+    for name in indexes:
+        data = package.read(name)
+        for line in (gzip.decompress(data) if name.endswith(".gz") else data).splitlines():
+            if not line.strip():
+                continue
+            entry = json.loads(line.split(b" ", 2)[2])
+            if line.startswith(b"!meta ") and "offset" not in entry:
+                continue
+            # Some writers name the archive without its folder.
+            inside = f"archive/{entry['filename'].removeprefix('archive/')}"
+            if inside not in package.members:
+                raise ValueError(f"{name} lists records in {entry['filename']}, which the package does not hold")
+            place = inside, int(entry["offset"])
+            if place not in seen:
+                seen.add(place)
+                yield entry | {"filename": inside}
+
+
 def read_packages(packages: DataFrame, with_payload: bool = False) -> DataFrame:
     """Every record of the listed packages, read by range through their indexes.
 
@@ -166,11 +194,11 @@ def read_packages(packages: DataFrame, with_payload: bool = False) -> DataFrame:
             files, path = fs.FileSystem.from_uri(uri)
             with files.open_input_file(path) as file:
                 package = ZipPackage(file)
-                lines = package.read(INDEX).decode().splitlines()
-                for start in range(0, len(lines), 1000):
+                entries = index_entries(package)
+                while some := list(islice(entries, 1000)):
                     rows = []
-                    for line in lines[start:start + 1000]:
-                        found = read_record(package, json.loads(line.split(" ", 2)[2]))
+                    for entry in some:
+                        found = read_record(package, entry)
                         warc = found["warc"]
                         rows.append((
                             page_of(warc["warc-record-id"]), warc.get("warc-target-uri"), found["size"], found["digest"],
