@@ -10,8 +10,8 @@ and texts are not shuffled.
 
 The totals come from time-forward processing.  Nodes are sorted in reverse
 level order, deepest first, and each passes its totals to its parent through a
-priority queue that spills to disk.  Nodes with over ``CROWD`` conversations
-are few and form the top of the trie.  What hangs below them is dealt out in
+priority queue that spills to disk.  The few nodes with very many conversations
+form the top of the trie.  What hangs below them is dealt out in
 shards that are worked through at the same time; then the roots of the shards
 pass their totals on to the top.  Nodes of a single conversation need no queue.
 """
@@ -33,8 +33,9 @@ from pyspark.sql import functions as F
 from cardsentry.llm.tables import checked_broadcast, saved, whole_text, written
 from cardsentry.sources.storage import ship_package
 
-#: Nodes with more conversations than this belong to the top of the trie.
-CROWD = 1 << 16
+#: Nodes with more conversations than this belong to the top of the trie, and with more than this part of all:
+#: each level of the top then has at most ``LEVEL_NODES`` nodes, however many conversations there are.
+CROWD, LEVEL_NODES = 1_000, 20_000
 #: Messages that a queue holds in memory, and those it reads back at a time.
 QUEUED, READ_BACK = 1 << 18, 1 << 12
 #: Conversation ids hashed together: those that agree in all but this many low bits.
@@ -182,11 +183,14 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, key: s
     if conversations is not None:
         ids = ids.union(conversations.select(key))
     zero = lambda *names: [F.lit(0).cast("long").alias(name) for name in names]
-    roots = ids.filter("conv is not null").distinct().select("conv", *zero("depth", "a", "b", "pa", "pb", "bytes"))
+    ids = ids.filter("conv is not null").distinct()
+    roots = ids.select("conv", *zero("depth", "a", "b", "pa", "pb", "bytes"))
     steps = written(beginnings(turns, key, turn, role, text).withColumn("depth", F.col("depth").cast("long")).unionByName(roots))
     first = written(steps.groupBy(*NODE).agg(
         F.min("conv").alias("conv"), F.count("*").alias("n"), F.first("pa").alias("pa"), F.first("pb").alias("pb"),
         F.max("bytes").alias("bytes")).withColumn("up", F.col("depth") - 1))
+    everyone = first.filter("depth = 0").first()
+    crowd = max(crowd, everyone["n"] // LEVEL_NODES if everyone else 0)
     below = first.filter("depth > 0").groupBy(F.col("up").alias("depth"), F.col("pa").alias("a"), F.col("pb").alias("b")).agg(
         F.count("*").alias("children"), F.count_if(F.col("n") == 1).alias("single"))
     # A child with one conversation is one leaf below its parent and repeats nothing.
@@ -196,7 +200,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, key: s
         "in_top": (F.col("depth") == 0) | (F.col("n") > crowd)}).drop("single", "bytes"))
     single = nodes.filter("n = 1")
     top = checked_broadcast(nodes.filter("in_top and n > 1"))
-    top_nodes = lambda names: F.broadcast(top.select(*[F.col(c).alias(n) for c, n in zip(NODE, names)]))
+    top_nodes = lambda names: top.select(*[F.col(c).alias(n) for c, n in zip(NODE, names)])
 
     # The first node below the top on a conversation's way is the root of its shard.
     below_top = steps.withColumn("up", F.col("depth") - 1).join(top_nodes(PARENT), PARENT, "left_semi").join(top_nodes(NODE), NODE, "left_anti")
@@ -212,7 +216,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, key: s
     whole = reduce(DataFrame.unionByName, [part.select(*columns) for part in (single, shards, crown)])
     named = lambda some, name: some.select(*[F.col(c).alias(n) for c, n in zip(NODE, PARENT)], F.col("conv").alias(name))
     # Parents with very many children are in the top; a single conversation's parent may be its own.
-    whole = whole.join(F.broadcast(named(top, "t")), PARENT, "left").join(named(shards, "s"), PARENT, "left")
+    whole = whole.join(named(top, "t"), PARENT, "left").join(named(shards, "s"), PARENT, "left")
     ended = steps.groupBy("conv").agg(F.max(F.struct(*NODE)).alias("end")).select("conv", "end.*")
     ended = ended.join(nodes.select(*NODE, F.col("conv").alias("node")), NODE)
     return PrefixTrie(
