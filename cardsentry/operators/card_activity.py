@@ -8,20 +8,21 @@ Five per-row numbers depend on a transaction's card:
 * ``avg_amount_expanding`` / ``std_amount_expanding`` running mean and
   sample deviation of the card's amounts, current row included
 
-A window partitioned by card alone would send a hot card to one task.
-Instead the work is a two-level prefix scan over card-minute slots
-(``operators.events``):
-
-1. rows are hash-partitioned by (card, slot) once;
-2. each slot is summarised (rows, amount count, sum, second moment,
-   min, max) and the small slot table is scanned per card to get the
-   card totals and the exclusive prefix before each slot;
-3. the slot summary is joined back on (card, slot) - the row side is
-   already partitioned that way - and a running window inside each slot
-   finishes the per-row values.
+Rows are hash-partitioned once by (card, part) (``operators.events``).  An
+ordinary card is one part, and plain windows over it give all five.  A busy
+card, which alone could fill a task, is divided into minutes, and what its
+windows find is completed by a two-level scan:
+
+1. each minute of a busy card is summarised (rows, amount count, sum, second
+   moment, min, max), and the summaries are scanned per card for the card's
+   totals and for what came before each minute;
+2. they are joined back on (card, part), where the rows already lie, and merged
+   with the running values inside the minute.
+
+Without a busy card the second scan does not take place.
 
 Running second moments are merged with Chan et al.'s pairwise formula.
-The moment of the earlier slots is formed from deviations from the
+The moment of the earlier minutes is formed from deviations from the
 card's own mean, so it stays accurate, and a run of equal amounts gives a
 deviation of exactly 0 through an exact min/max check.
 """
@@ -31,7 +32,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsentry.operators.events import CARD_SLOT, SLOTS_PER_HOUR, with_card_slot
+from cardsentry.operators.events import CARD_PART, MINUTES_PER_HOUR, has_busy_cards, with_card_part
 
 ACTIVITY_COLUMNS = [
     "txn_count_1h",
@@ -40,14 +41,15 @@ ACTIVITY_COLUMNS = [
     "avg_amount_expanding",
     "std_amount_expanding",
 ]
+PRIOR_COLUMNS = (
+    "hour_rows", "prior_mean", "prior_rows", "prior_n", "prior_sum", "prior_dev", "prior_sq", "prior_min", "prior_max")
 
 
-def card_slot_summary(df: DataFrame) -> DataFrame:
-    """One row per (card, slot): slot totals, card totals, earlier-slot prefix."""
-    df = with_card_slot(df)
+def busy_card_summary(df: DataFrame) -> DataFrame:
+    """One row per part of every busy card: hour and card totals, and totals of its earlier parts."""
     slots = (
-        df.filter(F.col("cc_num").isNotNull())
-        .groupBy(*CARD_SLOT)
+        df.filter(F.col("cc_num").isNotNull() & (F.col("card_part") > 0))
+        .groupBy(*CARD_PART)
         .agg(
             F.count(F.lit(1)).alias("slot_rows"),
             F.count("amt").alias("slot_n"),
@@ -60,7 +62,7 @@ def card_slot_summary(df: DataFrame) -> DataFrame:
     card = Window.partitionBy("cc_num")
     before = (
         Window.partitionBy("cc_num")
-        .orderBy("slot_day", "card_slot")
+        .orderBy("card_part")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     card_mean = F.try_divide(F.sum("slot_sum").over(card), F.sum("slot_n").over(card))
@@ -76,10 +78,10 @@ def card_slot_summary(df: DataFrame) -> DataFrame:
             ).otherwise(0.0),
         }
     )
-    hour = Window.partitionBy("cc_num", "slot_day", F.expr(f"card_slot div {SLOTS_PER_HOUR}"))
+    hour = Window.partitionBy("cc_num", F.expr(f"(card_part - 1) div {MINUTES_PER_HOUR}"))
     return slots.select(
-        *CARD_SLOT,
-        "card_mean_amt",
+        *CARD_PART,
+        F.col("card_mean_amt").alias("prior_mean"),
         F.sum("slot_rows").over(hour).alias("hour_rows"),
         F.coalesce(F.sum("slot_rows").over(before), F.lit(0)).alias("prior_rows"),
         F.coalesce(F.sum("slot_n").over(before), F.lit(0)).alias("prior_n"),
@@ -127,16 +129,17 @@ def with_card_activity(df: DataFrame) -> DataFrame:
     rows without a valid time count in no hourly bucket and come last in
     their card's order, by ``txn_id``.
     """
-    df = with_card_slot(df).drop(*[c for c in ACTIVITY_COLUMNS if c in df.columns])
-    summary = card_slot_summary(df)
-    joined = df.join(summary, on=CARD_SLOT, how="left")
-
-    in_slot = Window.partitionBy(*CARD_SLOT)
-    running = in_slot.orderBy("trans_datetime", "txn_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    df = with_card_part(df).drop(*[c for c in ACTIVITY_COLUMNS if c in df.columns])
+    part = Window.partitionBy(*CARD_PART)
+    in_hour = Window.partitionBy(*CARD_PART, F.date_trunc("hour", "trans_datetime"))
+    running = part.orderBy(F.col("trans_datetime").asc_nulls_last(), "txn_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    busy = has_busy_cards(df)
+    joined = df.join(busy_card_summary(df), CARD_PART, "left") if busy else df
     joined = joined.withColumns(
         {
+            "_b_hour": F.count(F.lit(1)).over(in_hour),
+            "_b_mean": F.try_divide(F.sum("amt").over(part), F.count("amt").over(part)),
             "_b_rows": F.row_number().over(running),
             "_b_n": F.count("amt").over(running),
             "_b_sum": F.sum("amt").over(running),
@@ -145,36 +148,29 @@ def with_card_activity(df: DataFrame) -> DataFrame:
             "_b_max": F.max("amt").over(running),
         }
     )
+    return _merged(joined, busy).drop(*[c for c in joined.columns if c.startswith("_b_") or c in PRIOR_COLUMNS])
+
+
+def _merged(joined: DataFrame, busy: bool) -> DataFrame:
+    """The five columns from the values within a part and, for busy cards, those of the parts before it."""
+    prior = {c: F.col(c) if busy else F.lit(None).cast("double") for c in PRIOR_COLUMNS}
+    known = lambda name, zero: F.coalesce(prior[name], F.lit(zero))
     has_card = F.col("cc_num").isNotNull()
-    prior_n = F.coalesce(F.col("prior_n"), F.lit(0))
+    prior_n = known("prior_n", 0)
     n = prior_n + F.col("_b_n")
-    total = F.coalesce(F.col("prior_sum"), F.lit(0.0)) + F.coalesce(F.col("_b_sum"), F.lit(0.0))
-    out = joined.withColumns(
+    total = known("prior_sum", 0.0) + F.coalesce(F.col("_b_sum"), F.lit(0.0))
+    return joined.withColumns(
         {
             "txn_count_1h": F.when(
-                has_card & F.col("trans_datetime").isNotNull(), F.col("hour_rows")
+                has_card & F.col("trans_datetime").isNotNull(), F.coalesce(prior["hour_rows"], F.col("_b_hour"))
             ).cast("bigint"),
-            "txn_count_total": F.when(
-                has_card, F.coalesce(F.col("prior_rows"), F.lit(0)) + F.col("_b_rows")
-            ).cast("int"),
+            "card_mean_amt": F.when(has_card, F.coalesce(prior["prior_mean"], F.col("_b_mean"))),
+            "txn_count_total": F.when(has_card, known("prior_rows", 0) + F.col("_b_rows")).cast("int"),
             "avg_amount_expanding": F.when(has_card & (n > 0), total / n),
             "std_amount_expanding": _running_std(
-                has_card,
-                n,
-                prior_n,
-                F.coalesce(F.col("prior_sum"), F.lit(0.0)),
-                F.coalesce(F.col("prior_dev"), F.lit(0.0)),
-                F.coalesce(F.col("prior_sq"), F.lit(0.0)),
-                F.col("_b_n"),
-                F.coalesce(F.col("_b_sum"), F.lit(0.0)),
-                F.col("_b_m2"),
-                F.least(F.col("prior_min"), F.col("_b_min")),
-                F.greatest(F.col("prior_max"), F.col("_b_max")),
+                has_card, n, prior_n, known("prior_sum", 0.0), known("prior_dev", 0.0), known("prior_sq", 0.0),
+                F.col("_b_n"), F.col("_b_sum"), F.col("_b_m2"),
+                F.least(prior["prior_min"], F.col("_b_min")), F.greatest(prior["prior_max"], F.col("_b_max")),
             ),
         }
     )
-    helpers = [
-        "prior_rows", "prior_n", "prior_sum", "prior_dev", "prior_sq", "prior_min",
-        "prior_max", "hour_rows", "_b_rows", "_b_n", "_b_sum", "_b_m2", "_b_min", "_b_max",
-    ]
-    return out.drop(*helpers)

@@ -1,15 +1,11 @@
-"""Event time and the card-minute slot every per-card computation shares.
+"""Event time, and how the rows of one card are divided between tasks.
 
 Per-card work (hourly counts, whole-card means, running statistics) is
-partitioned by ``(cc_num, slot_day, card_slot)`` rather than by ``cc_num``
-alone.  A single card may hold a large share of all rows; keyed by card
-alone it would land in one task, keyed by card-minute it spreads over all of
-them.  Rows without a valid time get a slot from their
-``txn_id`` range, which keeps them in ``txn_id`` order and bounds every
-slot at 65,536 rows of one card.
-
-The two helper columns are non-null so that joins on them stay plain
-equi-joins and reuse the existing hash partitioning.
+partitioned by ``(cc_num, card_part)``.  An ordinary card is a single part.  A
+card with over ``BUSY_CARD_ROWS`` rows, which may hold a large share of the
+table, has one part for each minute; its rows without a valid time are divided
+by their ``txn_id``.  Rows without a card need no common place and are divided
+the same way.
 """
 
 from __future__ import annotations
@@ -18,15 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions.columns import strict_timestamp_ntz
+from cardsentry.operators.lookup import join_lookup
 
-# Date given to rows without a valid time; sorts after every real date.
-NO_TIME_DAY = "9999-12-31"
-# Rows without a valid time are grouped by txn_id >> NO_TIME_SLOT_BITS.
-NO_TIME_SLOT_BITS = 16
-SLOTS_PER_HOUR = 60
+#: Rows of a card from which it is divided; fewer are one window's work.
+BUSY_CARD_ROWS = 100_000
+#: Part numbers of rows without a valid time start here, after every minute's.
+NO_TIME_PART = 1 << 40
+#: Rows are divided by ``txn_id >> ID_BITS`` where there is no time.
+ID_BITS = 16
+MINUTES_PER_HOUR = 60
 
-CARD_SLOT = ["cc_num", "slot_day", "card_slot"]
-SLOT_COLUMNS = ["slot_day", "card_slot"]
+CARD_PART = ["cc_num", "card_part"]
+PART_COLUMNS = ["card_part"]
 
 
 def with_event_time(df: DataFrame) -> DataFrame:
@@ -40,24 +39,29 @@ def with_event_time(df: DataFrame) -> DataFrame:
     return df
 
 
-def with_card_slot(df: DataFrame) -> DataFrame:
-    """Add the non-null ``slot_day`` / ``card_slot`` partitioning columns."""
+def with_card_part(df: DataFrame, busy_rows: int | None = None) -> DataFrame:
+    """Add ``card_part`` (never null) unless present.
+
+    The cards are counted first.  Whether any is busy is kept with the column,
+    for later stages to know (``has_busy_cards``).
+    """
     df = with_event_time(df)
-    if "slot_day" not in df.columns:
-        df = df.withColumn(
-            "slot_day",
-            F.coalesce(F.to_date("trans_datetime"), F.lit(NO_TIME_DAY).cast("date")),
-        )
-    if "card_slot" not in df.columns:
-        df = df.withColumn(
-            "card_slot",
-            F.when(
-                F.col("trans_datetime").isNotNull(),
-                (F.hour("trans_datetime") * SLOTS_PER_HOUR + F.minute("trans_datetime")).cast("bigint"),
-            ).otherwise(F.shiftright(F.col("txn_id"), NO_TIME_SLOT_BITS)),
-        )
-    return df
+    if "card_part" in df.columns:
+        return df
+    busy_rows = BUSY_CARD_ROWS if busy_rows is None else busy_rows
+    counts = df.filter(F.col("cc_num").isNotNull()).groupBy(F.col("cc_num").alias("_busy")).agg(F.count(F.lit(1)).alias("_n"))
+    busy = counts.filter(F.col("_n") > busy_rows).select("_busy", F.lit(True).alias("_split"))
+    any_busy = not busy.isEmpty()
+    by_id = F.shiftright("txn_id", ID_BITS) + NO_TIME_PART
+    part = F.when(F.col("cc_num").isNull(), by_id)
+    if any_busy:
+        df = join_lookup(df, busy, F.col("cc_num"), "_busy")
+        minute = F.expr("timestampdiff(MINUTE, timestamp_ntz'0001-01-01 00:00:00', trans_datetime)") + 1
+        part = part.when(F.col("_split"), F.coalesce(minute, by_id))
+    return df.withColumn("card_part", part.otherwise(F.lit(0)).cast("bigint")).drop("_split").withMetadata(
+        "card_part", {"busy_cards": any_busy})
 
 
-def drop_slot_columns(df: DataFrame) -> DataFrame:
-    return df.drop(*SLOT_COLUMNS)
+def has_busy_cards(df: DataFrame) -> bool:
+    """Whether some card of a table with ``card_part`` has more than one part."""
+    return df.schema["card_part"].metadata.get("busy_cards", True)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions.columns import flag, strict_date
 from cardsentry.operators.card_activity import with_card_activity
-from cardsentry.operators.events import SLOT_COLUMNS, with_event_time
+from cardsentry.operators.events import PART_COLUMNS, with_event_time
 from cardsentry.operators.lookup import bounded_rows
 
 # Model inputs in model order; rule flags are never features.
@@ -135,7 +135,7 @@ def engineer_features(df: DataFrame, fit_on: DataFrame | None = None) -> DataFra
     """Add all model features to every row (see module doc)."""
     had = set(df.columns)
     df = with_frequency_features(with_holder_features(with_card_features(with_time_features(df))), fit_on)
-    return df.drop(*[c for c in SLOT_COLUMNS if c not in had])
+    return df.drop(*[c for c in PART_COLUMNS if c not in had])
 
 
 def select_features(columns) -> list:

@@ -9,7 +9,9 @@ leaves of about ``LEAF_ROWS`` rows.
    k over all visits are its neighbours.
 
 A row is compared with the rows of the leaves around it only, so the work per
-row hardly grows with the table.  With ``slack`` above 0, leaves beyond
+row hardly grows with the table.  The tree is broadcast and therefore bounded;
+in very large tables its leaves are crowded, and the task that compares a leaf's
+rows then splits it by a second tree and searches that in the same two steps.  With ``slack`` above 0, leaves beyond
 ``distance / (1 + slack)`` are skipped: far fewer visits, and a neighbour that
 is missed is replaced by one at most that much farther.
 """
@@ -25,8 +27,10 @@ from cardsentry.sources.storage import ship_package
 
 LEAF_ROWS = 64
 SAMPLED_PER_LEAF = 8
-#: The tree is broadcast; with more rows than this times ``LEAF_ROWS``, leaves grow.
+#: The tree is broadcast; with more rows than this times ``LEAF_ROWS``, leaves are crowded.
 MAX_LEAVES = 1 << 16
+#: Rows from which a leaf is split by a tree of its own.
+CROWDED = 4 * LEAF_ROWS
 #: Distances computed at a time.
 BLOCK = 1 << 21
 
@@ -107,6 +111,40 @@ def _best(x: np.ndarray, x_ids: np.ndarray, y: np.ndarray, y_ids: np.ndarray, k:
     return ids, far
 
 
+def _nearest(x: np.ndarray, x_ids: np.ndarray, y: np.ndarray, y_ids: np.ndarray, k: int, slack: float = 0.0):
+    """As ``_best``; a crowded ``y`` is split by a tree, and each x compared with the leaves around it."""
+    if len(y) <= CROWDED or not len(x):
+        return _best(x, x_ids, y, y_ids, k)
+    depth = (len(y) // LEAF_ROWS).bit_length() - 1
+    tree = SplitTree(y[np.argsort(y_ids, kind="stable")][::max(1, LEAF_ROWS // SAMPLED_PER_LEAF)], depth)
+    home = tree.leaf(y)
+    order = np.argsort(home, kind="stable")
+    edges = np.searchsorted(home[order], np.arange((1 << depth) + 1))
+    ids, far = np.full((len(x), k), -1, np.int64), np.full((len(x), k), np.inf)
+
+    def visit(rows: np.ndarray, leaves: np.ndarray) -> None:
+        by_leaf = np.argsort(leaves, kind="stable")
+        rows, leaves = rows[by_leaf], leaves[by_leaf]
+        starts = np.flatnonzero(np.diff(leaves, prepend=-1))
+        for start, end in zip(starts, [*starts[1:], len(rows)]):
+            some, living = rows[start:end], order[edges[leaves[start]]:edges[leaves[start] + 1]]
+            found = _best(x[some], x_ids[some], y[living], y_ids[living], k)
+            both = [np.concatenate([old[some], new], 1) for old, new in zip((ids, far), found)]
+            best = np.lexsort((both[0], both[1]))[:, :k]
+            ids[some], far[some] = (np.take_along_axis(values, best, 1) for values in both)
+
+    own = tree.leaf(x)
+    visit(np.arange(len(x)), own)
+    rows, leaves = tree.reached(x, _reach(far[:, -1], slack))
+    visit(rows[leaves != own[rows]], leaves[leaves != own[rows]])
+    return ids, far
+
+
+def _reach(radius: np.ndarray, slack: float) -> np.ndarray:
+    """How far to look, with a margin for rounding that keeps a neighbour at exactly the bound."""
+    return radius / (1 + slack) * (1 + 1e-9) + 1e-9
+
+
 def nearest_neighbours(points: DataFrame, features: list, k: int = 5, slack: float = 0.0) -> DataFrame:
     """``(x_txn_id, nn_rank 1..k, y_txn_id, dist)`` for every row of ``points``.
 
@@ -128,14 +166,12 @@ def nearest_neighbours(points: DataFrame, features: list, k: int = 5, slack: flo
 
     def bounded(frame: pd.DataFrame) -> pd.DataFrame:
         x, ids = frame[columns].to_numpy(float), frame["txn_id"].to_numpy()
-        return frame.drop(columns="leaf").assign(radius=_best(x, ids, x, ids, k)[1][:, -1])
+        return frame.drop(columns="leaf").assign(radius=_nearest(x, ids, x, ids, k, slack)[1][:, -1])
 
     def visits(frames):
         for frame in frames:
             x = frame[columns].to_numpy(float)
-            # A margin for rounding keeps a neighbour at exactly the bound.
-            radius = frame["radius"].to_numpy() / (1 + slack) * (1 + 1e-9) + 1e-9
-            rows, leaves = tree.value.reached(x, radius)
+            rows, leaves = tree.value.reached(x, _reach(frame["radius"].to_numpy(), slack))
             yield frame.drop(columns="radius").iloc[rows].assign(leaf=leaves)
 
     visitors = members.groupBy("leaf").applyInPandas(bounded, f"txn_id long, {numbers}, radius double").mapInPandas(
@@ -143,7 +179,8 @@ def nearest_neighbours(points: DataFrame, features: list, k: int = 5, slack: flo
 
     def compared(visiting: pd.DataFrame, living: pd.DataFrame) -> pd.DataFrame:
         x_ids = visiting["txn_id"].to_numpy()
-        ids, far = _best(visiting[columns].to_numpy(float), x_ids, living[columns].to_numpy(float), living["txn_id"].to_numpy(), k)
+        ids, far = _nearest(
+            visiting[columns].to_numpy(float), x_ids, living[columns].to_numpy(float), living["txn_id"].to_numpy(), k, slack)
         found = pd.DataFrame({"x_txn_id": np.repeat(x_ids, k), "y_txn_id": ids.ravel(), "dist": far.ravel()})
         return found[found["y_txn_id"] >= 0] if len(found) else found
 

@@ -8,8 +8,8 @@ input columns that start with ``rule_`` never join the vote, and applying
 the stage to its own output recomputes the same values.
 
 The per-card work (hourly counts and whole-card means) comes from
-``operators.card_activity``, which partitions by card-minute slot so that a
-hot card does not pile up in one task.
+``operators.card_activity``, which divides busy cards so that none piles up in
+one task.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions.columns import flag
 from cardsentry.operators.card_activity import ACTIVITY_COLUMNS, with_card_activity
-from cardsentry.operators.events import SLOT_COLUMNS, with_event_time
+from cardsentry.operators.events import PART_COLUMNS, with_event_time
 
 # Merchant categories with historically high fraud rates (exact text).
 RISKY_CATEGORIES = ("shopping_net", "misc_net", "grocery_pos", "shopping_pos", "gas_transport")
@@ -100,7 +100,7 @@ def apply_rules(df: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
     df = df.withColumn(
         "rule_based_prediction", flag(F.col("rules_triggered") >= cfg.min_rules_for_fraud)
     )
-    added_helpers = [c for c in (*ACTIVITY_COLUMNS, *SLOT_COLUMNS) if c not in had and c != "txn_count_1h"]
+    added_helpers = [c for c in (*ACTIVITY_COLUMNS, *PART_COLUMNS) if c not in had and c != "txn_count_1h"]
     return df.drop(*added_helpers)
 
 

@@ -29,7 +29,7 @@ from cardsentry.operators import classifier as clf
 from cardsentry.operators import features as feat
 from cardsentry.operators import rules
 from cardsentry.operators.card_activity import with_card_activity
-from cardsentry.operators.events import SLOT_COLUMNS
+from cardsentry.operators.events import PART_COLUMNS
 from cardsentry.operators.oversampling import class_balance, smote
 from cardsentry.operators.reports import probability_threshold_sweep, verdict_disagreements
 from cardsentry.operators.split import temporal_split
@@ -72,7 +72,7 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         # Per-card statistics once, shared by the rule and feature stages.
         txns = with_card_activity(load_transactions_table(spark, data_dir))
         split = temporal_split(feat.engineer_features(rules.apply_rules(txns)))
-        split.drop(*SLOT_COLUMNS, "card_mean_amt").write.parquet(path)
+        split.drop(*PART_COLUMNS, "card_mean_amt").write.parquet(path)
         return path
 
     return spark.read.parquet(_once(spark, data_dir, ("rows",), write))

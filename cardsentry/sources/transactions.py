@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsentry.operators.events import CARD_SLOT, with_card_slot
+from cardsentry.operators.events import CARD_PART, with_card_part
 
 TRANSACTIONS_TABLE = "card_txns"
 UPLOAD_LINES_TABLE = "export_lines"
@@ -25,14 +25,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def distinct_transactions(df: DataFrame) -> DataFrame:
     """One row per ``txn_id``.
 
-    Redelivered rows are exact copies, so they share card and event time
-    and therefore the card-minute slot.  Deduplicating after hash
-    partitioning on the slot means the rule and feature windows, which
-    partition on the same columns, need no second shuffle of the table.
-    The event-time and slot columns are added on the way.
+    Redelivered rows are exact copies, so they share card and event time and
+    therefore the part of the card (``operators.events``).  They are removed
+    where the rule and feature windows need the rows, so the table is shuffled
+    once.  The event-time and part columns are added on the way.
     """
-    keyed = with_card_slot(df)
-    return keyed.repartition(*CARD_SLOT).dropDuplicates([*CARD_SLOT, "txn_id"])
+    keyed = with_card_part(df)
+    return keyed.repartition(*CARD_PART).dropDuplicates([*CARD_PART, "txn_id"])
 
 
 def load_transactions_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from cardsentry.operators import neighbours
 from cardsentry.operators.neighbours import nearest_neighbours
 from cardsentry.operators.oversampling import APPROXIMATE_SLACK, class_balance, smote
 
@@ -42,6 +43,21 @@ def test_exact_neighbours_of_ten_thousand_rows(spark):
         assert mine[i].tolist() == _order(x, i)[0][:5].tolist()
 
 
+def test_crowded_leaves_are_split_again(spark, monkeypatch):
+    """With four leaves for 6,000 rows each task searches through a tree of its own, with the same result."""
+    compared = []
+    plain = neighbours._best
+    monkeypatch.setattr(neighbours, "_best", lambda x, i, y, j, k: (compared.append(len(x) * len(y)), plain(x, i, y, j, k))[1])
+    x, ids = _points(6_000, seed=3), np.arange(6_000) * 3
+    found, _ = neighbours._nearest(x, ids, x, ids, 5)
+    assert all(found[i].tolist() == (_order(x, i)[0][:5] * 3).tolist() for i in range(0, len(x), 11))
+    assert sum(compared) < len(x) * 1_500
+    monkeypatch.undo()
+    monkeypatch.setattr(neighbours, "MAX_LEAVES", 4)
+    pairs = nearest_neighbours(_frame(spark, x), FEATURES).toPandas().sort_values(["x_txn_id", "nn_rank"])
+    assert (pairs["y_txn_id"].to_numpy().reshape(-1, 5) == found).all()
+
+
 def test_approximate_neighbours_of_forty_thousand_rows(spark):
     x = _points(40_000, seed=1)
     found = nearest_neighbours(_frame(spark, x), FEATURES, slack=APPROXIMATE_SLACK).toPandas()

@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsentry.operators import features as feat
-from cardsentry.operators import rules
+from cardsentry.operators import events, rules
 from cardsentry.operators.split import temporal_split
+from cardsentry.plans import queries
+from cardsentry.plans import reference_sql as ref
 from cardsentry.sources.transactions import distinct_transactions
+from comparing import assert_same_rows
 from rows import frame, txn
 
 
@@ -259,3 +262,11 @@ def test_time_features_ignore_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert utc == ny
     assert utc[1][0] == 2 and utc[2][0] == 1
+
+
+@pytest.mark.parametrize("query, sql", [("apply_rules", ref.RULE_COLUMNS_SQL), ("engineer_features", ref.ENGINEER_FEATURES_SQL)])
+def test_busy_cards_are_divided_with_the_same_result(spark, odd, monkeypatch, query, sql):
+    monkeypatch.setattr(events, "BUSY_CARD_ROWS", 40)
+    txns = queries.transactions(spark, odd)
+    assert events.has_busy_cards(txns) and txns.select("cc_num", "card_part").distinct().count() > 1_000
+    assert_same_rows(getattr(queries, query)(spark, odd), odd, sql)
