@@ -131,7 +131,7 @@ def with_card_activity(df: DataFrame) -> DataFrame:
     """
     df = with_card_part(df).drop(*[c for c in ACTIVITY_COLUMNS if c in df.columns])
     part = Window.partitionBy(*CARD_PART)
-    in_hour = Window.partitionBy(*CARD_PART, F.date_trunc("hour", "trans_datetime"))
+    in_hour = Window.partitionBy(*CARD_PART, F.to_date("trans_datetime"), F.hour("trans_datetime"))
     running = part.orderBy(F.col("trans_datetime").asc_nulls_last(), "txn_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     busy = has_busy_cards(df)

@@ -23,6 +23,7 @@ NO_TIME_PART = 1 << 40
 #: Rows are divided by ``txn_id >> ID_BITS`` where there is no time.
 ID_BITS = 16
 MINUTES_PER_HOUR = 60
+DAYS_BEFORE_1970 = 719_162  # from 0001-01-01
 
 CARD_PART = ["cc_num", "card_part"]
 PART_COLUMNS = ["card_part"]
@@ -56,7 +57,9 @@ def with_card_part(df: DataFrame, busy_rows: int | None = None) -> DataFrame:
     part = F.when(F.col("cc_num").isNull(), by_id)
     if any_busy:
         df = join_lookup(df, busy, F.col("cc_num"), "_busy")
-        minute = F.expr("timestampdiff(MINUTE, timestamp_ntz'0001-01-01 00:00:00', trans_datetime)") + 1
+        # From the parts of the clock time, so that no session time zone moves it.
+        days = F.unix_date(F.to_date("trans_datetime")) + DAYS_BEFORE_1970
+        minute = (days.cast("bigint") * 24 + F.hour("trans_datetime")) * MINUTES_PER_HOUR + F.minute("trans_datetime") + 1
         part = part.when(F.col("_split"), F.coalesce(minute, by_id))
     return df.withColumn("card_part", part.otherwise(F.lit(0)).cast("bigint")).drop("_split").withMetadata(
         "card_part", {"busy_cards": any_busy})

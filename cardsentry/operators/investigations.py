@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsentry.operators.components import smallest_reachable
+
 
 def compromised_merchants(txns: DataFrame) -> DataFrame:
     """Per merchant: its customers' cards, and how many of them saw fraud later.
@@ -50,3 +52,37 @@ def case_files(subjects: DataFrame, rows: DataFrame, hours: int = 24) -> DataFra
         & (F.col("trans_datetime") <= F.col("_until")))
     both = itself.unionByName(others.select("request_id", F.lit(False).alias("is_subject"), *shown))
     return both.select("request_id", "txn_id", "is_subject", *[c for c in shown if c != "txn_id"])
+
+
+def incident_members(txns: DataFrame, hours: int = 24) -> DataFrame:
+    """Every fraud with ``incident_id``, the smallest ``txn_id`` among the frauds that hang together with it.
+
+    Two frauds are linked if they share the card or the merchant and lie at
+    most ``hours`` (24 or less) apart.  Frauds of a card within that time of
+    the next one hang together anyway, so links between neighbours in time are
+    enough: within each day, and from a day's last fraud to the next day's first.
+    """
+    frauds = txns.filter("is_fraud = 1").select("txn_id", "cc_num", "merchant", "amt", "trans_datetime")
+    moment = F.struct("trans_datetime", "txn_id").alias("moment")
+    timed = frauds.filter("trans_datetime is not null").withColumn("day", F.to_date("trans_datetime"))
+
+    def neighbours(key: str) -> DataFrame:
+        rows = timed.filter(F.col(key).isNotNull()).select(F.col(key).alias("key"), "day", moment)
+        within = rows.select("moment", F.lag("moment").over(Window.partitionBy("key", "day").orderBy("moment")).alias("before"))
+        ends = rows.groupBy("key", "day").agg(F.min("moment").alias("first"), F.max("moment").alias("last"))
+        next_day = ends.select("key", F.date_add("day", 1).alias("day"), F.col("last").alias("before"))
+        pairs = within.unionByName(ends.join(next_day, ["key", "day"]).select(F.col("first").alias("moment"), "before"))
+        near = F.col("before.trans_datetime") + F.expr(f"INTERVAL {hours} HOURS") >= F.col("moment.trans_datetime")
+        return pairs.filter(near).select("moment.txn_id", F.col("before.txn_id").alias("linked"))
+
+    roots = smallest_reachable(neighbours("cc_num").union(neighbours("merchant")))
+    return frauds.join(roots.withColumnRenamed("node", "txn_id"), "txn_id", "left").select(
+        F.coalesce("root", "txn_id").alias("incident_id"), *frauds.columns)
+
+
+def incident_summary(members: DataFrame) -> DataFrame:
+    """One row per incident: how many frauds, cards and merchants, the amount, and when it began and ended."""
+    return members.groupBy("incident_id").agg(
+        F.count(F.lit(1)).alias("frauds"), F.count_distinct("cc_num").alias("cards"),
+        F.count_distinct("merchant").alias("merchants"), F.coalesce(F.sum("amt"), F.lit(0.0)).alias("amount"),
+        F.min("trans_datetime").alias("first_at"), F.max("trans_datetime").alias("last_at"))

@@ -32,6 +32,18 @@ def small_or_none(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataF
     return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, crowd: int, size: str = "n") -> DataFrame:
+    """Inner join of ``rows`` with their key's row in ``totals``, whose ``size`` says how many rows the key has.
+
+    Keys with over ``crowd`` rows would each fill a task.  There are at most
+    (rows / ``crowd``) of them, so theirs are broadcast and the others joined
+    by shuffle.  ``totals`` is read several times.
+    """
+    crowded = F.broadcast(totals.filter(F.col(size) > crowd))
+    others = rows.join(crowded.select(key), key, "left_anti").join(totals.filter(F.col(size) <= crowd), key)
+    return others.unionByName(rows.join(crowded, key))
+
+
 def join_lookup(
     df: DataFrame,
     lookup: DataFrame,

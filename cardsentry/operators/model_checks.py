@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,3 +82,33 @@ def feature_drift(rows: DataFrame, features: list) -> DataFrame:
     gap = F.abs(F.try_divide("train_so_far", "train_rows") - F.try_divide("test_so_far", "test_rows"))
     drift = along.join(F.broadcast(totals), "feature").groupBy("feature").agg(F.max(gap).alias("drift"))
     return totals.join(drift, "feature", "left").select("feature", "train_mean", "test_mean", "drift")
+
+
+#: Redraws behind an F1 margin, and the seed that makes it repeatable.
+REDRAWS, REDRAW_SEED = 20_000, 42
+
+
+def f1_margins(pred: DataFrame) -> DataFrame:
+    """F1 of rules and model and the model's gain in percent, each with the range of 95% of all redraws.
+
+    A redraw takes as many labelled rows with replacement.  The metrics depend
+    only on how many rows have each combination of label and verdicts, and
+    these eight counts of a redraw follow a multinomial distribution: one
+    aggregate over the table is all the redraws need.
+    """
+    fraud, verdicts = F.col("is_fraud") == 1, [F.col(c) == 1 for _, c in APPROACHES]
+    cell = sum((F.coalesce(c, F.lit(False)).cast("int") * (1 << i) for i, c in enumerate([fraud, *verdicts])), F.lit(0))
+    found = dict(pred.filter(F.col("is_fraud").isNotNull()).groupBy(cell).count().collect())
+    counts = np.array([found.get(i, 0) for i in range(8)])
+
+    def metrics(cells: np.ndarray) -> np.ndarray:
+        has = lambda *bits: cells[..., [i for i in range(8) if all(i >> b & 1 for b in bits)]].sum(-1).astype(float)
+        rules, ml = (2 * has(0, b) / np.maximum(has(0) + has(b), 1) for b in (1, 2))
+        return np.stack([rules, ml, np.where(rules == 0, 0, (ml - rules) / np.where(rules == 0, 1, rules) * 100)])
+
+    values = metrics(counts)
+    redraws = metrics(np.random.default_rng(REDRAW_SEED).multinomial(counts.sum(), counts / max(counts.sum(), 1), REDRAWS)
+                      if counts.sum() else counts[None])
+    lower, upper = np.quantile(redraws, [0.025, 0.975], axis=1)
+    rows = [(name, *map(float, row)) for name, *row in zip(("rules_f1", "ml_f1", "gain_pct"), values, lower, upper)]
+    return pred.sparkSession.createDataFrame(rows, "metric string, value double, lower double, upper double")

@@ -66,18 +66,24 @@ def key_buckets(key: Column, bits: int = 16) -> list:
     return [F.shiftright(key, bits)]
 
 
-def running_sums(table: DataFrame, group: str, order: str, values: list) -> DataFrame:
-    """Add ``<value>_so_far``: sums within ``group`` up to and including the row, by ``order``.
+def running(table: DataFrame, group: str, order: str, values: list, merge=F.sum, suffix: str = "_so_far") -> DataFrame:
+    """Add ``<value><suffix>``: ``merge`` (``F.sum``, ``F.min`` or ``F.max``) within ``group`` up to the row, by ``order``.
 
     ``table`` has one row per (group, order).  Rows are range-partitioned and
-    kept on shared storage, each partition is summed, and the few partition
-    sums give every partition its start, so no group is scanned by one task.
+    kept on shared storage, each partition is merged, and the few partition
+    results give every partition its start, so no group is scanned by one task.
     """
     shared_dir(table.sparkSession)
     ranged = table.repartitionByRange(group, order).withColumn("_part", F.spark_partition_id()).checkpoint()
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = ranged.groupBy(group, "_part").agg(*[F.sum(v).alias(v) for v in values]).select(
-        group, "_part", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_before_{v}") for v in values])
+    starts = ranged.groupBy(group, "_part").agg(*[merge(v).alias(v) for v in values]).select(
+        group, "_part", *[merge(v).over(earlier).alias(f"_before_{v}") for v in values])
     within = Window.partitionBy(group, "_part").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = ranged.join(starts, [group, "_part"])
-    return summed.select(*table.columns, *[(F.col(f"_before_{v}") + F.sum(v).over(within)).alias(f"{v}_so_far") for v in values])
+    joined = {F.sum: lambda a, b: F.coalesce(a, F.lit(0)) + b, F.min: F.least, F.max: F.greatest}[merge]
+    return ranged.join(starts, [group, "_part"]).select(
+        *table.columns, *[joined(F.col(f"_before_{v}"), merge(v).over(within)).alias(f"{v}{suffix}") for v in values])
+
+
+def running_sums(table: DataFrame, group: str, order: str, values: list) -> DataFrame:
+    """``running`` with sums."""
+    return running(table, group, order, values)

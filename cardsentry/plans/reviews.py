@@ -7,13 +7,15 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsentry.functions.columns import risk_level
 from cardsentry.operators import classifier as clf
 from cardsentry.operators import features as feat
-from cardsentry.operators import investigations, model_checks, reports, rules
+from cardsentry.operators import calibration, explanations, investigations, model_checks, reports, rules
 from cardsentry.operators.oversampling import NEIGHBOURS
+from cardsentry.operators.spending import spending_shifts as find_spending_shifts
 from cardsentry.operators.split import time_positions
 from cardsentry.plans import queries
-from cardsentry.plans.model_job import scored_rows, split_rows, write_balanced
+from cardsentry.plans.model_job import batch_predictions, fit_batch, held_out_input, scored_rows, split_rows, write_balanced
 from cardsentry.sources.predictions import read_predictions, write_predictions
 from cardsentry.sources.storage import new_output
 
@@ -58,6 +60,49 @@ def case_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigations.case_files(found.select("request_id", "txn_id"), rows)
 
 
+def fraud_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frauds that hang together through cards or merchants, as incidents; every fraud's incident is written."""
+    path = f"{new_output(spark, 'incidents', data_dir)}/members"
+    investigations.incident_members(queries.transactions(spark, data_dir)).write.parquet(path)
+    return investigations.incident_summary(spark.read.parquet(path))
+
+
+def spending_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a card's spending rose and stayed high, which rules on single amounts miss."""
+    return find_spending_shifts(queries.transactions(spark, data_dir))
+
+
+def f1_gain_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F1 of both approaches and the gain, with how far the choice of tested transactions may move them."""
+    return model_checks.f1_margins(queries.stand_in_predictions(spark, data_dir))
+
+
+def verdict_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every feature pushed each test transaction's fraud score up or down."""
+    run = fit_batch(spark, data_dir)
+    explainer = explanations.load_explainer(spark, run.path("model"), run.model)
+    return explanations.explain(held_out_input(spark, data_dir, run), run.model, explainer, run.features)
+
+
+def calibrated_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's probabilities corrected by the first half of the test period, with the risk levels they give.
+
+    Writes the correction, for scores to come, the corrected rows, and the
+    squared errors before and after on the other half.
+    """
+    base = new_output(spark, "calibration", data_dir)
+    scored = batch_predictions(spark, data_dir).select("txn_id", "row_idx", "is_fraud", "ml_probability")
+    scored = scored.withColumn("is_calibration", F.col("row_idx") < scored.count() // 2)
+    calibration.fit_correction(scored.filter("is_calibration")).coalesce(1).write.parquet(f"{base}/correction")
+    correction = spark.read.parquet(f"{base}/correction")
+    rows = scored.withColumn("calibrated_probability", calibration.corrected(correction))
+    rows.withColumn("calibrated_risk_level", risk_level("calibrated_probability")).write.parquet(f"{base}/rows")
+    rows = spark.read.parquet(f"{base}/rows")
+    calibration.squared_errors(rows.filter("not is_calibration")).coalesce(1).write.parquet(f"{base}/errors")
+    return rows.select("txn_id", "row_idx", "is_fraud", "is_calibration", "ml_probability", "calibrated_probability",
+                       "calibrated_risk_level")
+
+
 FOLDS = 4
 
 
