@@ -91,22 +91,21 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, key: str = "doc_i
             F.when(F.col("step") == -1, 1).alias("row"),
             F.when(same, F.struct((F.col("at") - 1).alias("first"), (F.col("at") + F.col("size") - 2).alias("last"))).alias("span"),
         ))
-    merged = F.expr("""
-        aggregate(array_sort(spans), cast(array() as array<struct<first:int,last:int>>), (done, s) ->
-            if(size(done) > 0 and s.first <= done[size(done) - 1].last + 1,
-               concat(slice(done, 1, size(done) - 1), array(named_struct(
-                   'first', done[size(done) - 1].first, 'last', greatest(done[size(done) - 1].last, s.last)))),
-               concat(done, array(s))))""")
+    # Hit words in order; a span starts at each whose predecessor is not hit and ends at each whose successor is not.
+    hit_words = F.array_sort(F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"])))))
+    starts = F.array_except("hit", F.transform("hit", lambda at: at + 1))
+    ends = F.array_except("hit", F.transform("hit", lambda at: at - 1))
     return (
         reduce(DataFrame.unionByName, found)
         .groupBy("key", "digest")
         .agg(F.max("n_words").cast("long").alias("n_words"), F.sum("row").cast("int").alias("rows"),
              F.collect_set("span").alias("spans"),
              F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
-        .withColumn("spans", merged)
+        .withColumn("hit", hit_words)
+        .withColumn("spans", F.arrays_zip(starts.alias("first"), ends.alias("last")))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("rows"))))
         .select(F.col("key").alias(key), "digest", "n_words",
-                F.expr("aggregate(spans, 0L, (n, s) -> n + s.last - s.first + 1)").alias("n_hit"), "items", "spans")
+                F.size("hit").cast("long").alias("n_hit"), "items", "spans")
     )
 
 

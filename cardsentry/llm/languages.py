@@ -7,8 +7,9 @@ say little, and let it change where a text switches.  Forward-backward gives
 every word its language probabilities; a document's language is the one with
 most of their sum.
 
-The model learns from a bounded sample of labelled documents.  Their passages
-are strung together into switching sequences, so transitions are learned too.
+The model learns from the whole texts of a bounded sample of labelled documents.
+They are cut into stretches and strung together into switching sequences, so
+transitions are learned too.
 """
 
 from __future__ import annotations
@@ -33,9 +34,9 @@ from cardsentry.sources.storage import ship_package
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
-#: Labelled documents drawn for each language, and the characters taken from each of them.
-PER_LANGUAGE, PASSAGE = 400, 1_500
-#: Training sequences, the words in each, and the mean words before the language may change.
+#: Labelled documents drawn for each language.
+PER_LANGUAGE = 120
+#: Training sequences in a step, the words in each, and the mean words before the language may change.
 SEQUENCES, SEQUENCE_WORDS, STRETCH = 2_000, 64, 16
 STEPS, RATE = 80, 0.3
 #: Words labelled together, and word types whose scores a Python process remembers.
@@ -142,34 +143,39 @@ def label_words(likelihood: np.ndarray, sizes: np.ndarray, moves: np.ndarray) ->
     return chance / (chance @ ones)[:, None]
 
 
-def _switching_sequences(passages: list[list[list[str]]], random: np.random.Generator) -> tuple[list[list[str]], np.ndarray]:
-    """Word sequences that change language now and then, with each word's language."""
-    sequences, truth = [], np.zeros((SEQUENCES, SEQUENCE_WORDS), np.int64)
-    for row in range(SEQUENCES):
-        words: list[str] = []
-        while len(words) < SEQUENCE_WORDS:
-            language = int(random.integers(len(passages)))
-            passage = passages[language][random.integers(len(passages[language]))]
-            start = int(random.integers(len(passage)))
-            part = passage[start:start + 1 + int(random.geometric(1 / STRETCH))][:SEQUENCE_WORDS - len(words)]
-            truth[row, len(words):len(words) + len(part)] = language
-            words += part
-        sequences.append(words)
-    return sequences, truth
-
-
-def fit(languages: list[str], passages: list[list[list[str]]], seed: int = 7) -> LanguageModel:
-    """Weights and transitions that make the sequences' languages likely (adaptive gradient steps)."""
-    sequences, truth = _switching_sequences(passages, np.random.default_rng(seed))
-    types = _Types()
-    words = np.array([[types[w] for w in s] for s in sequences])
+def _switching_sequences(texts: list[list[list[str]]], random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, _Types]:
+    """Sequences of all words of all texts that change language now and then, and each word's language.
+
+    Words are given by number.  The last sequence is filled up from the start.
+    """
+    types, stretches = _Types(), []
+    for language, of_language in enumerate(texts):
+        for words in of_language:
+            numbers = np.fromiter(map(types.__getitem__, words), np.int64, len(words))
+            cuts = np.cumsum(random.geometric(1 / STRETCH, len(words)))
+            stretches += [(part, language) for part in np.split(numbers, cuts[cuts < len(words)])]
+    order = random.permutation(len(stretches))
+    words = np.concatenate([stretches[i][0] for i in order])
+    truth = np.concatenate([np.full(len(stretches[i][0]), stretches[i][1]) for i in order])
+    size = -(-len(words) // SEQUENCE_WORDS) * SEQUENCE_WORDS
+    return np.resize(words, size).reshape(-1, SEQUENCE_WORDS), np.resize(truth, size).reshape(-1, SEQUENCE_WORDS), types
+
+
+def fit(languages: list[str], texts: list[list[list[str]]], seed: int = 7) -> LanguageModel:
+    """Weights and transitions that make the sequences' languages likely (adaptive gradient steps).
+
+    Each step takes the next ``SEQUENCES``; there are steps enough for all.
+    """
+    every_word, every_truth, types = _switching_sequences(texts, np.random.default_rng(seed))
     features = _Features(types)
     count = len(languages)
     weights, moves = np.zeros((BUCKETS, count)), np.zeros((count, count))
     squares = [np.full_like(weights, 1e-8), np.full_like(moves, 1e-8)]
-    right = np.eye(count)[truth]
-    right_moves = np.einsum("sti,stj->ij", right[:, :-1], right[:, 1:])
-    for _ in range(STEPS):
+    batches = np.array_split(np.arange(len(every_word)), -(-len(every_word) // SEQUENCES))
+    for number in range(max(STEPS, len(batches))):
+        batch = batches[number % len(batches)]
+        words, right = every_word[batch], np.eye(count)[every_truth[batch]]
+        right_moves = np.einsum("sti,stj->ij", right[:, :-1], right[:, 1:])
         likelihood = _likelihoods(features.scores(weights)[words])
         step = np.exp(moves)
         forward, backward = np.empty_like(likelihood), np.ones_like(likelihood)
@@ -197,28 +203,25 @@ def fit(languages: list[str], passages: list[list[list[str]]], seed: int = 7) ->
 
 
 def learn_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> LanguageModel | None:
-    """A model from about ``PER_LANGUAGE`` documents of each language; None if no text has words.
+    """A model from the whole texts of about ``PER_LANGUAGE`` documents of each language; None if no text has words.
 
-    Rows without a language are not used.  The draw is by a hash of the key,
-    and a passage of ``PASSAGE`` characters is taken at a hashed place.
+    Rows without a language are not used.  The draw is by a hash of the key.
     """
     rows = labelled.filter(F.col(language).isNotNull()).select(
         F.col(language).cast("string").alias("language"), whole_text(text).alias("text"),
         F.pmod(F.xxhash64(F.lit("languages"), key), F.lit(1 << 40)).alias("draw"))
     counts = rows.groupBy("language").agg(F.count("*").alias("n"))
-    place = F.pmod("draw", F.greatest(F.length("text") - PASSAGE, F.lit(1))).cast("int") + 1
     drawn = (
         rows.join(F.broadcast(counts), "language")
         .filter(F.col("draw") * F.col("n") / (1 << 40) < PER_LANGUAGE)
-        .select("language", "draw", F.substr("text", place, F.lit(PASSAGE)).alias("passage"))
-        .orderBy("language", "draw", "passage").toArrow().to_pylist()
+        .select("language", "draw", "text").orderBy("language", "draw", "text").toArrow().to_pylist()
     )
-    passages: dict[str, list[list[str]]] = {}
+    texts: dict[str, list[list[str]]] = {}
     for row in drawn:
-        words = words_of(row["passage"])
+        words = words_of(row["text"])
         if words:
-            passages.setdefault(row["language"], []).append(words)
-    return fit(list(passages), list(passages.values())) if passages else None
+            texts.setdefault(row["language"], []).append(words)
+    return fit(list(texts), list(texts.values())) if texts else None
 
 
 class _Labeller:

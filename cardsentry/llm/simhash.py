@@ -25,8 +25,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardsentry.llm.components import smallest_reachable
 from cardsentry.llm.tables import keyed, saved, table, whole_text, written
+from cardsentry.operators.components import smallest_reachable
+from cardsentry.operators.lookup import join_totals
 from cardsentry.sources.storage import ship_package
 
 SHINGLE = 4
@@ -36,6 +37,8 @@ HASH_SEED = 42
 LONG_LIST = 2_000
 #: Distinct fingerprints up to which three bytes make a selective index key; more take four.
 THREE_BYTES = 1 << 26
+#: Rows of a fingerprint, an index list or a group that one task may hold; at scale, this part of all.
+CROWD, MOST_CROWDS = 1_000, 100_000
 #: Shingles hashed at a time.
 CHUNK = 1 << 16
 
@@ -104,17 +107,19 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """
     if not 0 <= max_bits <= 4:
         raise ValueError("fingerprints further apart than four bits may share too few bytes for this index")
-    size = 3 if prints.count() <= THREE_BYTES else 4
+    count = prints.count()
+    size = 3 if count <= THREE_BYTES else 4
     masks = [_signed(sum(255 << 8 * p for p in some)) for some in index_positions(size)]
     listed = prints.select("fp", F.posexplode(F.array(*[F.col("fp").bitwiseAND(F.lit(m)) for m in masks])).alias("at", "bytes"))
-    lengths = listed.groupBy("at", "bytes").agg(F.count("*").alias("n")).filter("n > 1")
-    entries = saved(listed.join(lengths, ["at", "bytes"]))
+    listed = listed.select("fp", F.struct("at", "bytes").alias("list"))
+    lengths = saved(listed.groupBy("list").agg(F.count("*").alias("n")).filter("n > 1"))
+    entries = saved(join_totals(listed, lengths, "list", _crowd(count * len(masks))))
 
     short = entries.filter(F.col("n") <= LONG_LIST)
     difference = F.col("a").bitwiseXOR(F.col("b"))
     pairs = (
-        short.select("at", "bytes", F.col("fp").alias("a"))
-        .join(short.select("at", "bytes", F.col("fp").alias("b")), ["at", "bytes"])
+        short.select("list", F.col("fp").alias("a"))
+        .join(short.select("list", F.col("fp").alias("b")), "list")
         .filter(F.col("a") < F.col("b"))
         .filter(_shared_bytes(difference) >= 8 - max_bits)
         .filter(F.bit_count(difference) <= max_bits)
@@ -131,13 +136,18 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return pairs.unionByName(through.distinct())
 
 
+def _crowd(rows: int) -> int:
+    return max(CROWD, rows // MOST_CROWDS)
+
+
 def _grouped(hashed: DataFrame, max_bits: int) -> DataFrame:
-    """For each fingerprint the ``first`` row of its group: smallest key, nulls last, then smallest digest."""
+    """For each fingerprint its ``copies`` and the ``first`` row of its group: smallest key, nulls last, then smallest digest."""
     first = F.struct(F.col("key").isNull().alias("unnamed"), "key", "digest")
-    copies = saved(hashed.groupBy("fp").agg(F.min(first).alias("first")))
-    roots = smallest_reachable(near_links(copies.select("fp"), max_bits))
-    rooted = copies.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    return rooted.select("fp", "root").join(rooted.groupBy("root").agg(F.min("first").alias("first")), "root")
+    prints = saved(hashed.groupBy("fp").agg(F.min(first).alias("first"), F.count("*").alias("copies")))
+    roots = smallest_reachable(near_links(prints.select("fp"), max_bits))
+    rooted = saved(prints.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp")))
+    groups = saved(rooted.groupBy("root").agg(F.min("first").alias("first"), F.count("*").alias("n")))
+    return join_totals(rooted.select("fp", "root", "copies"), groups, "root", _crowd(rooted.count()))
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
@@ -151,7 +161,8 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     empty result.  Only the key and the text are read.
     """
     hashed = written(fingerprints(documents, key, text, shingle))
-    return hashed.join(_grouped(hashed, max_bits), "fp").select(
+    groups = saved(_grouped(hashed, max_bits))
+    return join_totals(hashed, groups.select("fp", "first", "copies"), "fp", _crowd(hashed.count()), "copies").select(
         F.col("key").alias(key), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         F.col("first.key").alias("component_id"))
 

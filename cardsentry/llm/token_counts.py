@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import sha1
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,9 +22,9 @@ from cardsentry.llm.tables import keyed, table, whole_text, written
 from cardsentry.sources.storage import ship_package
 
 TOKEN_LIMIT = 512
-#: Frequent pre-tokens that are broadcast, and the longest that may be among them.
+#: Frequent pre-tokens that are broadcast; those longer than ``NAMED_CHARS`` by their digest, which is longer than that.
 FREQUENT = 500_000
-FREQUENT_CHARS = 32
+NAMED_CHARS = 32
 
 
 def piece_counts(documents: DataFrame, source: str, text: str = "text") -> DataFrame:
@@ -80,8 +81,9 @@ def token_counts(documents: DataFrame, source: str, key: str = "doc_id", text: s
     spark = documents.sparkSession
     ship_package(spark)
     pieces = written(piece_counts(documents, source, text))
-    often = (_frequency_step() >= _frequent_from(pieces)) & (F.length("piece") <= FREQUENT_CHARS)
-    frequent = pieces.filter(often).select("piece", "ids").toArrow()
+    often = _frequency_step() >= _frequent_from(pieces)
+    name = F.when(F.length("piece") <= NAMED_CHARS, F.col("piece")).otherwise(F.sha1(F.col("piece").cast("binary")))
+    frequent = pieces.filter(often).select(name.alias("piece"), "ids").toArrow()
     head = spark.sparkContext.broadcast(dict(zip(frequent["piece"].to_pylist(), frequent["ids"].to_pylist())))
     coder = spark.sparkContext.broadcast(source)
     columns = ["key", "digest", "n_bytes", "piece", "n"]
@@ -94,7 +96,7 @@ def token_counts(documents: DataFrame, source: str, key: str = "doc_id", text: s
             for i, value in enumerate(batch.column(3)):
                 total = 0
                 for piece, n in Counter(split(value.as_py())).items():
-                    ids = known(piece)
+                    ids = known(piece if len(piece) <= NAMED_CHARS else sha1(piece.encode("utf-8", "surrogatepass")).hexdigest())
                     if ids is None:
                         rows.append(i)
                         rare.append(piece)
@@ -112,9 +114,9 @@ def token_counts(documents: DataFrame, source: str, key: str = "doc_id", text: s
     narrow = documents.select(
         F.col(key).alias("key"), F.xxhash64(text).alias("digest"), F.octet_length(whole).cast("long").alias("n_bytes"), whole)
     parts = narrow.mapInArrow(summed, keyed(narrow, "digest long, n_bytes long, piece string, n long"))
-    # Rows without a rare pre-token meet no piece; their digest spreads them over the join's tasks.
+    # Rows without a rare pre-token meet no piece; a hash of key and text spreads them over the join's tasks.
     rest = pieces.filter(~often).select(F.col("piece").alias("_at"), "ids")
-    joined = parts.withColumn("_at", F.coalesce("piece", F.col("digest").cast("string"))).join(rest, "_at", "left")
+    joined = parts.withColumn("_at", F.coalesce("piece", F.xxhash64("key", "digest").cast("string"))).join(rest, "_at", "left")
     return (
         joined.groupBy("key", "digest")
         .agg(F.max("n_bytes").alias("n_bytes"), F.count("n_bytes").alias("copies"),

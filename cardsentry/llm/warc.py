@@ -38,6 +38,18 @@ PAGE, REVISIT_PROFILE = "urn:x-page:", "http://netpreserve.org/warc/1.1/revisit/
 PRINTABLE = "".join(map(chr, range(33, 127)))
 
 
+#: Spark's names for storage that the file library knows by another name.
+SCHEMES = {"s3a://": "s3://", "s3n://": "s3://", "dbfs:/": "file:///dbfs/"}
+
+
+def storage_address(uri: str) -> str:
+    """``uri`` as the file library that tasks read and write packages with understands it."""
+    for scheme, known in SCHEMES.items():
+        if uri.startswith(scheme):
+            return known + uri[len(scheme):].lstrip("/")
+    return uri
+
+
 def _record(page: str | None, url: str | None, payload: bytes, digest: str, first: str | None, date: str) -> bytes:
     """One WARC record; ``first`` is the page a revisit refers to."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -69,7 +81,7 @@ class _PackageWriter:
     def __init__(self, folder: str, date: str):
         self.uri = f"{folder}/{uuid.uuid4().hex}.wacz"
         self.date = date
-        files, path = fs.FileSystem.from_uri(self.uri)
+        files, path = fs.FileSystem.from_uri(storage_address(self.uri))
         files.create_dir(path.rpartition("/")[0], recursive=True)
         self.file = files.open_output_stream(path)
         self.zip = zipfile.ZipFile(self.file, "w", zipfile.ZIP_STORED)
@@ -191,7 +203,7 @@ def read_packages(packages: DataFrame, with_payload: bool = False) -> DataFrame:
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in (value.as_py() for batch in batches for value in batch.column(0)):
-            files, path = fs.FileSystem.from_uri(uri)
+            files, path = fs.FileSystem.from_uri(storage_address(uri))
             with files.open_input_file(path) as file:
                 package = ZipPackage(file)
                 entries = index_entries(package)
