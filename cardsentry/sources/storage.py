@@ -20,7 +20,11 @@ APP_FOLDER = "cardsentry"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, created only when none is set."""
+    """The session's checkpoint folder; only a local session without one gets a new folder.
+
+    On a cluster a folder of one machine would leave the others without its
+    files, so there ``spark.checkpoint.dir`` must name a shared one.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
     if configured:
@@ -30,6 +34,9 @@ def shared_dir(spark: SparkSession) -> str:
         return configured
     if current:
         return current
+    master = spark.conf.get("spark.master", "local")
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="cardsentry-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
