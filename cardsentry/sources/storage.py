@@ -66,7 +66,11 @@ def new_output(spark: SparkSession, kind: str, source: str | None = None) -> str
 
 def newest_output(spark: SparkSession, kind: str, source: str | None = None, table: str = "") -> str | None:
     """The latest run's finished ``table`` under ``output_location``, None if there is none."""
-    folder = output_location(spark, kind, source)
+    return newest_table(spark, output_location(spark, kind, source), table)
+
+
+def newest_table(spark: SparkSession, folder: str, table: str = "") -> str | None:
+    """The finished ``table`` in the last of ``folder``'s subfolders by name, None if there is none."""
     if not path_exists(spark, folder):
         return None
     files, path = _file_system(spark, folder)

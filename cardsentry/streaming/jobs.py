@@ -11,15 +11,16 @@ doubles anything.
   once arrivals are more than 24 hours past its end, and its alert is
   emitted then, exactly once.
 * ``rule_scoring``      keeps the rule-scored transaction table current.  A
-  micro-batch rescores the cards it brings rows for and appends a new version
-  of each row whose values changed; a reader takes the newest version per
-  ``txn_id``.  What the changes add to or take from a day's counters is
-  appended with them, so late rows move the counters of their own day.
+  state for every card (``card_state``) finds the rows whose values change, and
+  a micro-batch appends a new version of each; a reader takes the newest
+  version per ``txn_id``.  What the changes add to or take from a day's counters
+  is appended with them, so late rows move the counters of their own day.
+  ``compact_scored`` gathers the newest versions, so that readers need not go
+  through all earlier ones.
 * ``model_scoring``     scores each arriving transaction once with the saved
   model, on features from the rows that arrived before it and itself.
 
-Redelivered transactions are dropped by the stream's own state (one id each;
-a RocksDB state store suits large streams).  Every micro-batch writes its own
+Redelivered transactions are dropped by the stream's own state.  Every micro-batch writes its own
 ``batch_id`` partitions, so repeating one after a failure replaces what it
 wrote before.
 """
@@ -37,7 +38,8 @@ from cardsentry.operators import features as feat
 from cardsentry.operators import rules
 from cardsentry.operators.events import with_event_time
 from cardsentry.operators.positions import running_sums
-from cardsentry.sources.storage import path_exists, ship_package
+from cardsentry.sources.storage import newest_table, path_exists, ship_package
+from cardsentry.streaming.card_state import rule_versions
 
 ARRIVAL_LIMIT_HOURS = 24
 ALERT_THRESHOLD = 5
@@ -109,8 +111,8 @@ class RuleStateTables:
     """Locations of the rule-scoring state."""
 
     def __init__(self, state_dir: str):
-        self.txns = f"{state_dir}/transactions"
         self.scored = f"{state_dir}/scored"
+        self.compacted = f"{state_dir}/compacted"
         self.kpi_changes = f"{state_dir}/daily_changes"
 
 
@@ -135,56 +137,73 @@ def _newest(versions: DataFrame) -> DataFrame:
 
 _KPI_COLUMNS = ("transactions", "frauds", "flagged", "flagged_frauds")
 _VERSION_COLUMNS = ("cc_num", "trans_datetime", "is_fraud", *RULE_STREAM_COLUMNS[1:])
-_TXN_COLUMNS = ("txn_id", "cc_num", "trans_datetime", "hour", "amt", "category", "is_fraud")
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
-def _counted(rows: DataFrame, sign: int) -> DataFrame:
-    fraud, flagged = F.col("is_fraud") == 1, F.col("rule_based_prediction") == 1
-    tests = (F.lit(True), fraud, flagged, fraud & flagged)
-    return rows.select(F.to_date("trans_datetime").alias("event_date"),
-                       *[F.when(t, sign).otherwise(0).alias(c) for c, t in zip(_KPI_COLUMNS, tests)])
+def _counter_changes(versions: DataFrame) -> DataFrame:
+    """What new versions add to the counters of their days."""
+    new, fraud = F.col("was_flagged").isNull().cast("int"), F.coalesce((F.col("is_fraud") == 1).cast("int"), F.lit(0))
+    flagged = F.col("rule_based_prediction") - F.coalesce("was_flagged", F.lit(0))
+    changes = dict(zip(_KPI_COLUMNS, (new, new * fraud, flagged, flagged * fraud)))
+    return versions.groupBy(F.to_date("trans_datetime").alias("event_date")).agg(*[F.sum(c).alias(n) for n, c in changes.items()])
 
 
 def rule_scoring_batch(tables: RuleStateTables):
-    """The foreachBatch function of the rule-scoring stream; its input holds no redeliveries."""
+    """The foreachBatch function of the rule-scoring stream, whose rows are new versions."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        _write_batch(with_event_time(batch).select(*_TXN_COLUMNS).sortWithinPartitions("cc_num"), tables.txns, batch_id)
-        new = spark.read.parquet(f"{tables.txns}/batch_id={batch_id}")
-        cards = new.select("cc_num").distinct()
-        of_cards = lambda rows: rows.join(cards, rows["cc_num"].eqNullSafe(cards["cc_num"]), "left_semi")
-        # Rows without a card depend on no other row, so only the new ones are scored.
-        earlier = _before(spark, tables.txns, batch_id, new.schema).drop("batch_id").filter(F.col("cc_num").isNotNull())
-        current = rules.apply_rules(of_cards(earlier).unionByName(new)).select("txn_id", *_VERSION_COLUMNS)
-        versions = _before(spark, tables.scored, batch_id, current.schema).filter(F.col("cc_num").isNotNull())
-        known = _newest(of_cards(versions))
-        changed = current.join(
-            known.select("txn_id", F.struct(*_VERSION_COLUMNS).alias("_old")), "txn_id", "left"
-        ).filter(~F.struct(*_VERSION_COLUMNS).eqNullSafe(F.col("_old")))
-        _write_batch(changed.select("txn_id", *_VERSION_COLUMNS), tables.scored, batch_id)
-        written = spark.read.parquet(f"{tables.scored}/batch_id={batch_id}")
-        replaced = known.join(written.select("txn_id"), "txn_id", "left_semi")
-        days = _counted(written, 1).unionByName(_counted(replaced, -1)).groupBy("event_date").agg(
-            *[F.sum(c).alias(c) for c in _KPI_COLUMNS])
-        _write_batch(days, tables.kpi_changes, batch_id)
+        _write_batch(batch, tables.scored, batch_id)
+        # Read back: computing the batch a second time would go through the cards' state again.
+        written = batch.sparkSession.read.schema(batch.schema).parquet(f"{tables.scored}/batch_id={batch_id}")
+        _write_batch(_counter_changes(written), tables.kpi_changes, batch_id)
 
     return process
 
 
-def _run(stream: DataFrame, process, checkpoint: str, available_now: bool):
-    writer = stream.dropDuplicates(["txn_id"]).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+def _start(stream: DataFrame, process, checkpoint: str, available_now: bool):
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).outputMode("update")
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def run_rule_scoring(stream: DataFrame, state_dir: str, checkpoint: str, available_now: bool = True):
-    """Keep the scored table and the daily counters current; returns the query."""
-    return _run(stream, rule_scoring_batch(RuleStateTables(state_dir)), checkpoint, available_now)
+    """Keep the scored table and the daily counters current; returns the query.
+
+    The cards' state needs the RocksDB store, which is set for this query only.
+    """
+    spark = stream.sparkSession
+    ship_package(spark)
+    store = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return _start(rule_versions(stream), rule_scoring_batch(RuleStateTables(state_dir)), checkpoint, available_now)
+    finally:
+        spark.conf.set(STATE_STORE, store) if store else spark.conf.unset(STATE_STORE)
+
+
+def _scored_versions(spark: SparkSession, tables: RuleStateTables) -> DataFrame:
+    """The newest compacted table and every version written since."""
+    versions = spark.read.parquet(tables.scored).select("txn_id", *_VERSION_COLUMNS, F.col("batch_id").cast("bigint"))
+    path = newest_table(spark, tables.compacted)
+    if path is None:
+        return versions
+    compacted = spark.read.parquet(path)
+    through = int(path.rpartition("=")[2])
+    return versions.filter(F.col("batch_id") > through).unionByName(compacted.withColumn("batch_id", F.lit(through).cast("bigint")))
 
 
 def read_scored(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current rule-scored transaction table."""
-    return _newest(spark.read.parquet(RuleStateTables(state_dir).scored))
+    return _newest(_scored_versions(spark, RuleStateTables(state_dir)))
+
+
+def compact_scored(spark: SparkSession, state_dir: str) -> None:
+    """Write the current table once, for readers to start from; run it now and then, while no batch is running."""
+    tables = RuleStateTables(state_dir)
+    versions = _scored_versions(spark, tables)
+    last = versions.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        _newest(versions).write.mode("overwrite").parquet(f"{tables.compacted}/through={last:012d}")
 
 
 def read_daily_kpis(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -280,7 +299,7 @@ def model_scoring_batch(model, features: list, state_dir: str):
 def run_model_scoring(stream: DataFrame, model, features: list, state_dir: str, checkpoint: str,
                       available_now: bool = True):
     """Score arriving transactions with a loaded model; returns the query."""
-    return _run(stream, model_scoring_batch(model, features, state_dir), checkpoint, available_now)
+    return _start(stream.dropDuplicates(["txn_id"]), model_scoring_batch(model, features, state_dir), checkpoint, available_now)
 
 
 def read_model_scores(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -69,6 +69,31 @@ def test_rule_scores_follow_the_stream(spark, tmp_path):
     versions = spark.read.parquet(jobs.RuleStateTables(state).scored)
     last = versions.agg(F.max("batch_id")).first()[0]
     assert {r["cc_num"] for r in versions.filter(F.col("batch_id") == last).collect()} == {2}
+    # A compacted table reads the same, also with versions that come after it.
+    before = {tuple(r) for r in current.collect()}
+    jobs.compact_scored(spark, state)
+    assert {tuple(r) for r in jobs.read_scored(spark, state).select(*jobs.RULE_STREAM_COLUMNS).collect()} == before
+    frame(spark, [txn(card=1, amt=0.5, txn_id=501)]).write.mode("append").parquet(landing)
+    jobs.run_rule_scoring(spark.readStream.schema(stream.schema).parquet(landing), state, checkpoint).awaitTermination()
+    assert jobs.read_scored(spark, state).count() == 122
+
+
+def test_a_moving_mean_changes_only_amounts_between_the_limits(spark, tmp_path):
+    """One card's mean falls and rises; each batch writes new versions of exactly the rows whose verdict changes."""
+    r = random.Random(7)
+    landing, state, checkpoint = (f"{tmp_path}/{n}" for n in ("landing", "state", "checkpoint"))
+    arrived, verdicts = [], {}
+    for batch in range(5):
+        part = [txn(f"2025-01-{batch + 1:02d} {i % 24:02d}:{i:02d}:00", card=1, amt=round(r.lognormvariate(3 + batch % 2, 1), 2),
+                    txn_id=batch * 100 + i) for i in range(40)]
+        arrived += part
+        frame(spark, part).coalesce(1).write.mode("append").parquet(landing)
+        jobs.run_rule_scoring(spark.readStream.schema(frame(spark, part).schema).parquet(landing), state, checkpoint).awaitTermination()
+        expected = {x["txn_id"]: tuple(x) for x in rules.apply_rules(frame(spark, arrived)).select(*jobs.RULE_STREAM_COLUMNS).collect()}
+        versions = spark.read.parquet(f"{jobs.RuleStateTables(state).scored}/batch_id={batch}")
+        assert {x["txn_id"]: tuple(x) for x in versions.select(*jobs.RULE_STREAM_COLUMNS).collect()} == {
+            i: row for i, row in expected.items() if verdicts.get(i) != row}
+        verdicts = expected
 
 
 def test_each_arrival_is_scored_once(spark, tmp_path):
