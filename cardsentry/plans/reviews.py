@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardsentry.functions.columns import risk_level
 from cardsentry.operators import classifier as clf
 from cardsentry.operators import features as feat
-from cardsentry.operators import calibration, explanations, investigations, model_checks, reports, rules
+from cardsentry.operators import calibration, explanations, investigations, model_checks, reports, rule_search, rules
 from cardsentry.operators.oversampling import NEIGHBOURS
 from cardsentry.operators.spending import spending_shifts as find_spending_shifts
 from cardsentry.operators.split import time_positions
@@ -77,6 +77,32 @@ def f1_gain_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_checks.f1_margins(queries.stand_in_predictions(spark, data_dir))
 
 
+def learned_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five rules learned from the training period, and what each catches first, then and afterwards.
+
+    Writes the rules' precision, recall and F1 on the test period, beside those of the hand-set rules.
+    """
+    base = new_output(spark, "learned_rules", data_dir)
+    rows = split_rows(spark, data_dir).filter("is_fraud is not null")
+    steps = rule_search.percentile_steps(rows.filter("split = 'train'"))
+    rule_search.cells(rows, steps, keys=["split"]).write.parquet(f"{base}/cells")
+    cells = spark.read.parquet(f"{base}/cells")
+    learned = rule_search.learn_rules(cells.filter("split = 'train'"), steps)
+
+    tested = rows.filter("split = 'test'").withColumn("learned_prediction", rule_search.flagged_by_any(learned))
+    approaches = [("learned_rules", "learned_prediction"), ("rules", "rule_based_prediction")]
+    reports.classification_metrics(reports.confusion_matrix(tested, approaches)).write.parquet(f"{base}/test_metrics")
+
+    caught = lambda what, split: F.coalesce(F.sum(F.when(F.col("split") == split, F.col(what))), F.lit(0))
+    counts = cells.groupBy(rule_search.first_rule(learned).alias("rule")).agg(
+        caught("rows", "train").alias("flagged"), caught("frauds", "train").alias("frauds"),
+        caught("rows", "test").alias("test_flagged"), caught("frauds", "test").alias("test_frauds"))
+    listed = spark.createDataFrame(
+        [(number, *rule.values()) for number, rule in enumerate(learned, 1)],
+        "rule int, category string, min_amt double, min_ratio double, min_count bigint, from_hour int, to_hour int")
+    return listed.join(counts, "rule")
+
+
 def verdict_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far every feature pushed each test transaction's fraud score up or down."""
     run = fit_batch(spark, data_dir)
