@@ -97,13 +97,16 @@ def _caught(grid: np.ndarray, with_hours: bool) -> np.ndarray:
     return np.concatenate([everything, until[:, :, start + (end - start) % HOURS + 1] - until[:, :, start]], axis=2)
 
 
-def best_of_set(table: pd.DataFrame, steps: dict, all_frauds: int) -> tuple | None:
+def best_of_set(table: pd.DataFrame, steps: dict, all_frauds: int, to_beat: float = 0.0) -> tuple | None:
     """The rule with the highest F1 among those on the columns that ``table`` knows, as ``RULE_FIELDS`` and F1.
 
     ``table`` has one category or none.  Hourly counts are tried upwards, each
     time without the cells that no longer meet the condition, until even a
-    rule without false alarms could not win.
+    rule without false alarms would fall short of ``to_beat`` or the best so far.
     """
+    short = lambda left: not left or 2 * left / (left + all_frauds) < to_beat
+    if short(int(table["frauds"].sum())):
+        return None
     category = table["category"].iloc[0]
     category = None if pd.isna(category) else category
     known = [steps[c] if table[c].notna().any() else [] for c in STEPPED]
@@ -126,8 +129,7 @@ def best_of_set(table: pd.DataFrame, steps: dict, all_frauds: int) -> tuple | No
         if gone is not None:
             fewer = grids(counts == gone)
             rows, frauds = rows - fewer[0], frauds - fewer[1]
-        left = frauds.sum()
-        if best and 2 * left / (left + all_frauds) < -best[0]:
+        if short(frauds.sum()):
             break
         f1 = 2 * _caught(frauds, with_hours) / (_caught(rows, with_hours) + all_frauds)
         if category is None and least is None:
@@ -135,6 +137,7 @@ def best_of_set(table: pd.DataFrame, steps: dict, all_frauds: int) -> tuple | No
         amount, ratio, span = map(int, np.unravel_index(np.argmax(f1), f1.shape))
         found = (-float(f1[amount, ratio, span]), amount, ratio, least or 0, span)
         best = min(best, found) if best else found
+        to_beat = max(to_beat, -best[0])
     score, amount, ratio, least, span = best
     if score == 0:
         return None
@@ -149,21 +152,29 @@ def best_rule(table: DataFrame, steps: dict) -> dict | None:
     if not all_frauds:
         return None
     ship_package(table.sparkSession)
-    # Fewer conditions are rules of these sets too, with a condition left out.
-    sets = [list(s) for s in combinations(CONDITIONED, MOST_CONDITIONS)]
-    summed = table.groupingSets(sets, *CONDITIONED).agg(
-        F.sum("rows").alias("rows"), F.sum("frauds").alias("frauds"), F.grouping_id().alias("conditions"),
-        F.grouping("category").alias("any_category"))
-    summed = summed.filter((F.col("any_category") == 1) | F.col("category").isNotNull())
-
-    def search(part: pd.DataFrame) -> pd.DataFrame:
-        found = best_of_set(part, steps, all_frauds) if part["frauds"].any() else None
-        frame = pd.DataFrame([found] if found else [], columns=[*RULE_FIELDS, "f1"])
-        return frame.astype({c: "Int64" for c in RULE_FIELDS[3:]})
-
-    found = summed.groupBy("conditions", "category").applyInPandas(search, _RULE_SCHEMA)
-    top = found.orderBy(F.desc("f1"), *[F.asc_nulls_first(c) for c in RULE_FIELDS]).first()
-    return {c: top[c] for c in RULE_FIELDS} if top else None
+
+    def top_rule(fixed: list, to_beat: float):
+        # Rules with fewer conditions belong to these sets too, with a condition left out.
+        sets = [[*fixed, *some] for some in combinations(CONDITIONED[1:], MOST_CONDITIONS - len(fixed))]
+        summed = table.groupingSets(sets, *CONDITIONED).agg(
+            F.sum("rows").alias("rows"), F.sum("frauds").alias("frauds"), F.grouping_id().alias("conditions"))
+        for column in fixed:
+            summed = summed.filter(F.col(column).isNotNull())
+
+        def search(part: pd.DataFrame) -> pd.DataFrame:
+            found = best_of_set(part, steps, all_frauds, to_beat)
+            frame = pd.DataFrame([found] if found else [], columns=[*RULE_FIELDS, "f1"])
+            return frame.astype({c: "Int64" for c in RULE_FIELDS[3:]})
+
+        found = summed.groupBy("conditions", "category").applyInPandas(search, _RULE_SCHEMA)
+        return found.orderBy(F.desc("f1"), *[F.asc_nulls_first(c) for c in RULE_FIELDS]).first()
+
+    # What rules for any category reach rules out most single categories at once.
+    general = top_rule([], 0.0)
+    special = top_rule(["category"], general["f1"] if general else 0.0)
+    if special and (not general or special["f1"] > general["f1"]):
+        general = special
+    return {c: general[c] for c in RULE_FIELDS} if general else None
 
 
 def learn_rules(table: DataFrame, steps: dict, most: int = 5) -> list:

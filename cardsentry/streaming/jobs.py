@@ -36,8 +36,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from cardsentry.operators import classifier as clf
 from cardsentry.operators import features as feat
 from cardsentry.operators import rules
+from cardsentry.operators.arrivals import arrival_features
 from cardsentry.operators.events import with_event_time
-from cardsentry.operators.positions import running_sums
 from cardsentry.sources.storage import newest_table, path_exists, ship_package
 from cardsentry.streaming.card_state import rule_versions
 
@@ -214,70 +214,6 @@ def read_daily_kpis(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------- model scoring
 
-_SUMS = ("rows", "amounts", "sum", "squares")
-
-
-def _contributions(weight) -> list:
-    """What a row adds to its card's running statistics, if ``weight`` is 1."""
-    amount = F.coalesce(F.col("amt"), F.lit(0.0))
-    return [weight.alias("rows"), (weight * F.col("amt").isNotNull().cast("int")).alias("amounts"),
-            (weight * amount).alias("sum"), (weight * amount * amount).alias("squares")]
-
-
-def arrival_features(new: DataFrame, history: DataFrame) -> DataFrame:
-    """Model features of each new row, from the rows that arrived before it and itself.
-
-    A card's earlier arrivals count as far as they come earlier in event time.
-    The new rows of a card are halved by arrival again and again, and on each
-    level the later half looks up running sums over the earlier half in time
-    order; with one more such look-up in the history, every earlier arrival is
-    met exactly once.  The work grows with n log n, also for a very busy card.
-    """
-    timed = new.filter(F.col("trans_datetime").isNotNull())
-    arrival, moment = F.struct("ingested_at", "txn_id"), F.struct("trans_datetime", "txn_id")
-    carded = timed.filter(F.col("cc_num").isNotNull()).select(
-        "cc_num", "amt", "txn_id", moment.alias("moment"), arrival.alias("arrival"), F.lit(1).alias("one"))
-    ranked = running_sums(carded, "cc_num", "arrival", ["one"]).withColumn("rank", F.col("one_so_far") - 1)
-    levels = int(ranked.agg(F.max("rank")).first()[0] or 0).bit_length()
-    level = F.explode(F.expr(f"sequence(-1, {levels - 1})")).alias("level")
-    halves = ranked.select("cc_num", "amt", "moment", "txn_id", "rank", level)
-    earlier_half = (F.col("level") >= 0) & (F.expr("shiftright(rank, greatest(level, 0)) % 2") == 0)
-    block = F.when(F.col("level") < 0, F.lit(0)).otherwise(F.expr("shiftright(rank, greatest(level, 0) + 1)"))
-    known = history.filter(F.col("trans_datetime").isNotNull()).join(carded.select("cc_num").distinct(), "cc_num", "left_semi")
-    place = lambda level, block: F.struct("cc_num", level.alias("level"), block.cast("bigint").alias("block")).alias("place")
-    points = halves.select(
-        place(F.col("level"), block), "moment", *_contributions(earlier_half.cast("int")), (~earlier_half).alias("asks")
-    ).unionByName(known.select(
-        place(F.lit(-1), F.lit(0)), moment.alias("moment"), *_contributions(F.lit(1)), F.lit(False).alias("asks")))
-    met = running_sums(points, "place", "moment", list(_SUMS)).filter("asks").groupBy(F.col("moment.txn_id").alias("txn_id")).agg(
-        *[F.sum(f"{c}_so_far").alias(f"_{c}") for c in _SUMS])
-
-    rows = with_event_time(timed).join(met, "txn_id", "left")
-    has_card, amount = F.col("cc_num").isNotNull(), F.coalesce(F.col("amt"), F.lit(0.0))
-    count = F.col("_amounts") + F.col("amt").isNotNull().cast("int")
-    total, squares = F.col("_sum") + amount, F.col("_squares") + amount * amount
-    spread = F.sqrt(F.greatest(squares - total * total / count, F.lit(0.0)) / (count - 1))
-    rows = rows.withColumns({
-        "txn_count_total": F.when(has_card, F.col("_rows") + 1).cast("int"),
-        "avg_amount_expanding": F.when(has_card & (count > 0), total / count),
-        "std_amount_expanding": F.when(has_card & (count > 1), spread).otherwise(F.lit(0.0)),
-    }).drop(*[f"_{c}" for c in _SUMS])
-    rows = feat.with_holder_features(feat.with_card_features(feat.with_time_features(rows)))
-
-    # Shares of a row's state and category among all arrivals up to it, rows without a time included.
-    everything = new.select("txn_id", arrival.alias("arrival"), F.lit(1).alias("one"), *feat.FREQUENCY_ENCODED)
-    order = running_sums(everything.withColumn("all", F.lit(0)), "all", "arrival", ["one"]).select(
-        "txn_id", (F.col("one_so_far") + history.count()).alias("_arrived"))
-    rows = rows.join(order, "txn_id")
-    for c in feat.FREQUENCY_ENCODED:
-        seen = running_sums(everything.filter(F.col(c).isNotNull()), c, "arrival", ["one"])
-        before = history.groupBy(F.col(c).alias("_value")).agg(F.count(F.lit(1)).alias("_before"))
-        seen = seen.join(before, seen[c] == before["_value"], "left").select(
-            "txn_id", (F.col("one_so_far") + F.coalesce("_before", F.lit(0))).alias("_n"))
-        rows = rows.join(seen, "txn_id", "left").withColumn(f"{c}_frequency", F.col("_n") / F.col("_arrived")).drop("_n")
-    return rows.drop("_arrived")
-
-
 _HISTORY_COLUMNS = ("txn_id", "cc_num", "trans_datetime", "amt", *feat.FREQUENCY_ENCODED)
 
 
@@ -290,7 +226,8 @@ def model_scoring_batch(model, features: list, state_dir: str):
         _write_batch(with_event_time(batch), arrived, batch_id)
         new = spark.read.parquet(f"{arrived}/batch_id={batch_id}")
         history = _before(spark, arrived, batch_id, new.schema).select(*_HISTORY_COLUMNS)
-        prepared = feat.prepare_for_ml(arrival_features(new, history), features)
+        timed = arrival_features(new, history).filter("trans_datetime is not null")
+        prepared = feat.prepare_for_ml(timed, features)
         _write_batch(clf.score(model, prepared, ["txn_id"]), f"{state_dir}/scores", batch_id)
 
     return process

@@ -11,6 +11,7 @@ from rows import frame, txn
 
 from cardsentry.operators import features as feat
 from cardsentry.operators import profiles, rules
+from cardsentry.operators.arrivals import arrival_features
 from cardsentry.operators.events import with_event_time
 from cardsentry.streaming import jobs
 
@@ -30,12 +31,10 @@ def test_features_use_earlier_arrivals_only(spark):
     rows = sorted(_arriving(60), key=lambda x: (x["ingested_at"], x["txn_id"]))
     old, new = rows[:25], rows[25:]
     history = with_event_time(frame(spark, old)).select(*jobs._HISTORY_COLUMNS)
-    found = feat.prepare_for_ml(jobs.arrival_features(with_event_time(frame(spark, new)), history), feat.MODEL_FEATURES)
+    found = feat.prepare_for_ml(arrival_features(with_event_time(frame(spark, new)), history), feat.MODEL_FEATURES)
     found = {r["txn_id"]: r for r in found.collect()}
-    assert set(found) == {r["txn_id"] for r in new if r["trans_date_trans_time"] != "bad"}
+    assert set(found) == {r["txn_id"] for r in new}
     for i in range(25, 60, 4):
-        if rows[i]["txn_id"] not in found:
-            continue
         alone = feat.prepare_for_ml(feat.engineer_features(frame(spark, rows[:i + 1])), feat.MODEL_FEATURES)
         expected = alone.filter(F.col("txn_id") == rows[i]["txn_id"]).first()
         assert found[rows[i]["txn_id"]].asDict() == pytest.approx(expected.asDict(), abs=1e-6)
