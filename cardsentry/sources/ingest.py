@@ -13,7 +13,12 @@ appends their new transactions and only then records the files as
 committed.  A run that stops before the commit is simply repeated: rows
 already in the clean or quarantine table are recognised by ``txn_id`` and not
 added again.  Only the clean table's partitions of the arriving event dates
-are read for that.
+and the quarantine's of the arriving ids are read for that.
+
+New files are looked for among the rows that arrived since the last committed
+file first came, so a run does not go through the history of deliveries.  Only
+a run that finds none there looks at all of them, in case a file was added
+with an earlier arrival.
 """
 
 from __future__ import annotations
@@ -80,19 +85,26 @@ def write_ingest(deliveries: DataFrame, clean_path: str, quarantine_path: str) -
 
 # ------------------------------------------------------------ incremental
 
-def _committed_files(spark: SparkSession, log_path: str) -> DataFrame | None:
-    if not path_exists(spark, log_path):
-        return None
-    return spark.read.parquet(log_path).select("export_file")
+_LOG_SCHEMA = "export_file string, first_arrival timestamp_ntz, committed_at timestamp"
+#: The quarantine has one partition for each 2^24 consecutive ids.
+ID_RANGE_BITS = 24
+
 
+def pending_files(deliveries: DataFrame, committed: DataFrame | None = None, since=None) -> DataFrame:
+    """Files not yet ``committed`` with rows that arrived at ``since`` or later, and their earliest arrival."""
+    arrived = deliveries if since is None else deliveries.filter(F.col("ingested_at") >= F.lit(since))
+    files = arrived.groupBy("export_file").agg(F.min("ingested_at").cast("timestamp_ntz").alias("first_arrival"))
+    return files if committed is None else files.join(committed, "export_file", "left_anti")
 
-def pending_files(spark: SparkSession, deliveries: DataFrame, log_path: str) -> DataFrame:
-    """Files not yet committed, with their earliest arrival."""
-    files = deliveries.groupBy("export_file").agg(F.min("ingested_at").alias("first_arrival"))
-    done = _committed_files(spark, log_path)
-    if done is not None:
-        files = files.join(done, "export_file", "left_anti")
-    return files
+
+def _next_files(spark: SparkSession, deliveries: DataFrame, log_path: str, max_files: int) -> list:
+    """The next uncommitted files, as (name, earliest arrival)."""
+    first = lambda files: [tuple(r) for r in files.orderBy("first_arrival", "export_file").limit(max_files).collect()]
+    if not path_exists(spark, log_path):
+        return first(pending_files(deliveries))
+    committed = spark.read.schema(_LOG_SCHEMA).parquet(log_path)
+    since = committed.agg(F.max("first_arrival")).first()[0]
+    return first(pending_files(deliveries, committed, since)) or first(pending_files(deliveries, committed))
 
 
 def ingest_increment(spark: SparkSession, deliveries: DataFrame, state_dir: str, max_files: int = 1000,
@@ -103,29 +115,25 @@ def ingest_increment(spark: SparkSession, deliveries: DataFrame, state_dir: str,
     what a run that stops between the two steps leaves behind.
     """
     clean_path, quarantine_path, log_path = (f"{state_dir}/clean", f"{state_dir}/quarantine", f"{state_dir}/committed")
-    batch = [
-        r["export_file"]
-        for r in pending_files(spark, deliveries, log_path)
-        .orderBy("first_arrival", "export_file")
-        .limit(max_files)
-        .collect()
-    ]
+    batch = _next_files(spark, deliveries, log_path, max_files)
     if not batch:
         return 0
     # Literal names reach the scan, which skips row groups of other files.
-    new_clean, new_bad = ingest(deliveries.filter(F.col("export_file").isin(batch)))
+    new_clean, new_bad = ingest(deliveries.filter(F.col("export_file").isin([name for name, _ in batch])))
+    new_bad = new_bad.withColumn("id_range", F.shiftright("txn_id", ID_RANGE_BITS))
     if path_exists(spark, clean_path):
         dates = [r["event_date"] for r in new_clean.select("event_date").distinct().collect()]
         seen = spark.read.schema(new_clean.schema).parquet(clean_path).filter(F.col("event_date").isin(dates))
         new_clean = new_clean.join(seen.select("event_date", "txn_id"), ["event_date", "txn_id"], "left_anti")
     if path_exists(spark, quarantine_path):
-        seen_bad = spark.read.schema(new_bad.schema).parquet(quarantine_path).select("txn_id")
-        new_bad = new_bad.join(seen_bad, "txn_id", "left_anti")
+        ranges = [r["id_range"] for r in new_bad.select("id_range").distinct().collect()]
+        seen_bad = spark.read.schema(new_bad.schema).parquet(quarantine_path).filter(F.col("id_range").isin(ranges))
+        new_bad = new_bad.join(seen_bad.select("id_range", "txn_id"), ["id_range", "txn_id"], "left_anti")
     # Rows now valid but quarantined earlier cannot occur: copies are identical.
     clustered_by(new_clean, "event_date", "txn_id").write.mode("append").partitionBy("event_date").parquet(clean_path)
-    new_bad.write.mode("append").parquet(quarantine_path)
+    clustered_by(new_bad, "id_range", "txn_id").write.mode("append").partitionBy("id_range").parquet(quarantine_path)
     if commit:
-        spark.createDataFrame([(f,) for f in batch], "export_file string").withColumn(
+        spark.createDataFrame(batch, "export_file string, first_arrival timestamp_ntz").withColumn(
             "committed_at", F.current_timestamp()
         ).write.mode("append").parquet(log_path)
     return len(batch)

@@ -189,6 +189,21 @@ def test_incremental_ingest_may_begin_with_a_file_of_rejects(spark, tmp_path, ca
     assert "PartitionFilters: [isnotnull(event_date" in capsys.readouterr().out
 
 
+def test_incremental_ingest_finds_files_added_with_an_earlier_arrival(spark, tmp_path):
+    day = lambda d: datetime.datetime(2025, 1, d)
+    rows = [txn(txn_id=1, export_file="b.csv", ingested_at=day(5)), txn("bad", txn_id=2, export_file="b.csv", ingested_at=day(6))]
+    late = [txn(txn_id=3, export_file="a.csv", ingested_at=day(1)), txn(txn_id=4, export_file="a.csv", ingested_at=day(7))]
+    earlier = [txn(txn_id=5, export_file="c.csv", ingested_at=day(2)), dict(rows[1], export_file="c.csv", ingested_at=day(3))]
+    state, arrived = str(tmp_path / "state"), []
+    for more in (rows, late, earlier):
+        arrived += more
+        ingest.ingest_all(spark, frame(spark, arrived), state)
+    ids = lambda table: sorted(r["txn_id"] for r in spark.read.parquet(f"{state}/{table}").collect())
+    assert ids("clean") == [1, 3, 4, 5] and ids("quarantine") == [2]
+    recent = ingest.pending_files(frame(spark, arrived), since=day(5)).collect()
+    assert {r["export_file"] for r in recent} == {"a.csv", "b.csv"}
+
+
 # ------------------------------------------------------- SMOTE and scaling
 
 FEATS = ["f1", "f2", "f3"]
