@@ -111,3 +111,40 @@ def test_each_arrival_is_scored_once(spark, tmp_path):
         jobs.run_model_scoring(stream, model, features, state, checkpoint).awaitTermination()
     ids = [r["txn_id"] for r in jobs.read_model_scores(spark, state).collect()]
     assert sorted(ids) == [r["txn_id"] for r in rows if r["trans_date_trans_time"] != "bad"]
+
+
+class _HeldState:
+    """What Spark's group state offers, kept in memory."""
+
+    exists = hasTimedOut = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def setTimeoutTimestamp(self, when):
+        self.final = when
+
+    def getCurrentWatermarkMs(self):
+        return self.now
+
+    def remove(self):
+        self.exists = False
+
+
+def test_cards_of_a_day_share_a_state_that_gives_each_hour_when_it_is_final():
+    import pandas as pd
+
+    day, state = datetime.date(2025, 1, 6), _HeldState()
+    for cards in ([1] * 4 + [2] * 5, [1] * 3 + [3] * 6):
+        early = pd.DataFrame({"cc_num": cards, "hour": 9, "deadline_ms": 90})
+        late = pd.DataFrame({"cc_num": [2] * 3, "hour": 10, "deadline_ms": 100})
+        assert not list(jobs._alert_state_fn((day, 0), [early, late], state))
+    assert state.final == 90
+    state.hasTimedOut = True
+    given = []
+    for state.now in (91, 101):
+        (alerts,) = jobs._alert_state_fn((day, 0), [], state)
+        given.append(sorted(alerts.itertuples(index=False, name=None)))
+    nine, ten = datetime.datetime(2025, 1, 6, 9), datetime.datetime(2025, 1, 6, 10)
+    assert given == [[(1, nine, 7), (3, nine, 6)], [(2, ten, 6)]]
+    assert state.final == 100 and not state.exists
