@@ -95,6 +95,20 @@ def test_outputs_outlive_later_runs_and_follow_their_input(spark, tmp_path):
     assert model_job.class_balance_query(spark, str(tmp_path)).first()["rows_before"] == 70
 
 
+def test_features_are_kept_without_the_other_delivered_columns(spark, tmp_path):
+    from cardsentry.plans import model_job
+
+    sent = [txn(f"2025-01-{1 + i:02d} 10:00:00", txn_id=i, merchant=f"Shop {i}") for i in range(10)]
+    frame(spark, sent + sent[:3]).write.parquet(f"{tmp_path}/card_txns.parquet")
+    rows = model_job.split_rows(spark, str(tmp_path))
+    assert {(r["txn_id"], r["merchant"], r["split"]) for r in rows.collect()} == {
+        (i, f"Shop {i}", "train" if i < 7 else "test") for i in range(10)}
+    assert rows.count() == 10
+    # Only queries that use the other columns read the transactions again.
+    again = lambda df: any("card_txns" in name for name in df.inputFiles())
+    assert again(rows.select("merchant")) and not again(rows.select("txn_id", "split", "age", *rules.RULE_NAMES))
+
+
 def test_backtest_folds_grow(spark, sf001):
     folds = reviews.walk_forward_backtest(spark, sf001, trees=1).orderBy("fold").toPandas()
     blocks = [folds["train_rows"][0], *folds["test_rows"]]
