@@ -155,3 +155,13 @@ def test_lookup_matches_python_integer_parsing(spark, sf001):
         status, idx = _python_status(requests[r["request_id"]], n)
         assert (r["status"], r["row_idx"]) == (status, idx), requests[r["request_id"]]
         assert r["txn_id"] == (by_idx[idx] if idx is not None else None)
+
+
+def test_training_rows_fill_the_cores_evenly(spark):
+    from cardsentry.operators.classifier import evenly_spread
+
+    cores = spark.sparkContext.defaultParallelism
+    uneven = spark.range(0, 9000, 1, cores + 1).filter("id < 500 or id > 4000")
+    sizes = evenly_spread(uneven).rdd.glom().map(len).collect()
+    assert len(sizes) == cores and sum(sizes) == uneven.count()
+    assert max(sizes) < 1.1 * min(sizes)
