@@ -148,3 +148,14 @@ def test_cards_of_a_day_share_a_state_that_gives_each_hour_when_it_is_final():
     nine, ten = datetime.datetime(2025, 1, 6, 9), datetime.datetime(2025, 1, 6, 10)
     assert given == [[(1, nine, 7), (3, nine, 6)], [(2, ten, 6)]]
     assert state.final == 100 and not state.exists
+
+
+def test_a_row_without_a_card_moves_the_arrival_clock(spark, tmp_path):
+    at = lambda day: datetime.datetime(2025, 1, day, 11)
+    sent = [txn("2025-01-06 10:00:00", txn_id=i, ingested_at=at(6)) for i in range(6)]
+    landing, alerts = f"{tmp_path}/landing", f"{tmp_path}/alerts"
+    for part in (sent, [txn(card=None, txn_id=9, ingested_at=at(9))]):
+        frame(spark, part).coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(frame(spark, part).schema).parquet(landing)
+        jobs.run_card_hour_alerts(stream, alerts, f"{tmp_path}/checkpoint").awaitTermination()
+    assert [tuple(r) for r in spark.read.parquet(alerts).collect()] == [(1, datetime.datetime(2025, 1, 6, 10), 6)]
