@@ -1,6 +1,7 @@
 """Queries that review the verdicts, and scoring of uploads file by file."""
 
 import datetime
+import os
 
 import pytest
 from comparing import assert_same_rows
@@ -34,6 +35,25 @@ def test_ranking_and_drift_examples(spark):
     assert {r["drift"] for r in model_checks.feature_drift(rows.filter("split = 'train'"), ["a", "b"]).collect()} == {None}
 
 
+def test_drift_is_exact_without_keeping_every_value(spark):
+    import numpy as np
+
+    random = np.random.default_rng(7)
+    rows = [(("train", "test")[i % 3 == 0], float(v), float(n)) for i, (v, n) in enumerate(
+        zip(random.normal(size=6000), random.integers(-3, 3, 6000)))]
+    rows += [("test", 0.25, 1.0)] * 40
+    kept = lambda: {os.path.join(d, f) for d, _, files in os.walk(checkpoints) for f in files}
+    checkpoints = spark.conf.get("spark.checkpoint.dir")
+    before = kept()
+    found = model_checks.feature_drift(spark.createDataFrame(rows, "split string, a double, b double"), ["a", "b"]).collect()
+    assert not kept() - before
+    for place, row in enumerate(found, 1):
+        train, test = (np.sort([r[place] for r in rows if r[0] == split]) for split in ("train", "test"))
+        values = np.unique([r[place] for r in rows])
+        shares = [np.searchsorted(side, values, "right") / len(side) for side in (train, test)]
+        assert row["drift"] == np.abs(shares[0] - shares[1]).max()
+
+
 def test_drift_and_outcomes_match_pandas(spark, sf001):
     import numpy as np
 
