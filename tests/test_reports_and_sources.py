@@ -238,6 +238,25 @@ def test_smote_counts_and_geometry(spark):
         assert ok
 
 
+def test_smote_moves_its_draws_once(spark, capsys):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        smote(_train(spark, 100, 10), FEATS).explain()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    steps = [(len(line) - len(line.lstrip(" :+-")), line) for line in capsys.readouterr().out.splitlines()]
+    place = next(i for i, (_, line) in enumerate(steps) if "Range (" in line)
+    depth, moved = steps[place][0], 0
+    for indent, line in reversed(steps[:place]):
+        if indent < depth:
+            depth, moved = indent, moved + ("Exchange" in line)
+    assert moved == 1
+
+
 def test_smote_needs_six_minority_rows(spark):
     with pytest.raises(NotEnoughMinorityRows):
         smote(_train(spark, 100, 5), FEATS)
