@@ -2,12 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
-from cardsentry.operators.boosting import fit_boosted_trees
+from cardsentry.operators.boosting import CODE_BITS, fields_of, fit_boosted_trees
 
 FEATURES = ["a", "b", "c", "constant"]
 
@@ -33,3 +34,13 @@ def test_same_model_as_spark_ml(spark, rows):
     labelled = vectors.withColumn("y", vectors.y.cast("double"))
     assert ours.evaluateEachIteration(labelled) == pytest.approx(theirs.evaluateEachIteration(labelled), abs=1e-9)
     assert ours.featureImportances.toArray() == pytest.approx(theirs.featureImportances.toArray(), abs=1e-9)
+
+
+def test_features_are_counted_together():
+    """Features share codes without touching each other's bits, so a level needs fewer passes than there are features."""
+    ends = [np.arange(n - 1) for n in (32, 24, 7, 2, 2, 2, 32, 32, 1)]
+    fields = fields_of(ends)
+    taken = [(f.code, bit) for f in fields for bit in range(f.shift, f.shift + f.bits)]
+    assert len(taken) == len(set(taken)) and max(bit for _, bit in taken) < CODE_BITS
+    assert all(1 << f.bits > len(e) for f, e in zip(fields, ends))
+    assert len({f.code for f in fields}) == 3
