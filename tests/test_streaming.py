@@ -5,6 +5,7 @@ import glob
 import os
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from rows import frame, txn
@@ -13,7 +14,7 @@ from cardsentry.operators import features as feat
 from cardsentry.operators import profiles, rules
 from cardsentry.operators.arrivals import arrival_features
 from cardsentry.operators.events import with_event_time
-from cardsentry.streaming import jobs
+from cardsentry.streaming import card_state, jobs
 
 
 def _arriving(count, seed=0):
@@ -95,6 +96,61 @@ def test_a_moving_mean_changes_only_amounts_between_the_limits(spark, tmp_path):
         verdicts = expected
 
 
+class _States:
+    """Stands in for Spark's states and counts the accesses."""
+
+    def __init__(self):
+        self.values, self.accesses = {}, 0
+
+    def getMapState(self, name, *_):
+        return _State(self, name)
+
+    getValueState = getMapState
+
+
+class _State:
+    def __init__(self, all_states, name):
+        self.all_states, self.held = all_states, all_states.values.setdefault(name, {})
+
+    def _count(self, result):
+        self.all_states.accesses += 1
+        return result
+
+    def get(self):
+        return self._count(self.held.get("value"))
+
+    def update(self, value):
+        self._count(self.held.update(value=value))
+
+    def keys(self):
+        return self._count(iter(list(self.held)))
+
+    def containsKey(self, key):
+        return self._count(key in self.held)
+
+    def getValue(self, key):
+        return self._count(self.held[key])
+
+    def updateValue(self, key, value):
+        self._count(self.held.update({key: value}))
+
+
+def test_a_small_card_takes_two_accesses_and_a_large_one_gives_the_same():
+    r = random.Random(3)
+    found, accesses = [], []
+    batches = [pd.DataFrame({
+        "txn_id": range(40 * b, 40 * b + 40), "amt": [round(r.lognormvariate(3 + b % 2, 1), 2) for _ in range(40)], "is_fraud": 0,
+        "trans_datetime": [pd.Timestamp(2025, 1, b + 1, r.randint(0, 23)) for _ in range(40)],
+        **{name: 0 for name in card_state.STATIC_RULES}}) for b in range(5)]
+    for small_card in (1000, 100, 0):
+        states, card = _States(), card_state.CardRules(small_card=small_card)
+        card.init(states)
+        found.append([{tuple(v) for v in pd.concat(card.handleInputRows((1, True), iter([b]), None)).fillna(-1).to_numpy()} for b in batches])
+        accesses.append(states.accesses)
+    assert found[0] == found[1] == found[2]
+    assert accesses[0] == 2 * len(batches) < accesses[1] < accesses[2]
+
+
 def test_each_arrival_is_scored_once(spark, tmp_path):
     from cardsentry.operators import classifier as clf
 
