@@ -78,6 +78,19 @@ def test_rule_scores_follow_the_stream(spark, tmp_path):
     assert jobs.read_scored(spark, state).count() == 122
 
 
+def test_rule_state_has_no_more_parts_than_cores(spark, tmp_path):
+    frame(spark, [txn(card=1, txn_id=1)]).write.parquet(f"{tmp_path}/landing")
+    stream, before = spark.readStream.schema(frame(spark, [txn()]).schema).parquet(f"{tmp_path}/landing"), spark.conf.get(jobs.STATE_PARTS)
+    spark.conf.set(jobs.STATE_PARTS, "50")
+    try:
+        jobs.run_rule_scoring(stream, f"{tmp_path}/state", f"{tmp_path}/checkpoint").awaitTermination()
+        assert spark.conf.get(jobs.STATE_PARTS) == "50"
+    finally:
+        spark.conf.set(jobs.STATE_PARTS, before)
+    parts = [p for p in os.listdir(f"{tmp_path}/checkpoint/state/0") if p.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism
+
+
 def test_a_moving_mean_changes_only_amounts_between_the_limits(spark, tmp_path):
     """One card's mean falls and rises; each batch writes new versions of exactly the rows whose verdict changes."""
     r = random.Random(7)
